@@ -40,10 +40,12 @@ def with_arrival_watermark(rows: DataFrame, params: FleetParams = DEFAULT_PARAMS
     in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
     ranked = (bucketed
               .withColumn("_before_in_bucket",
-                          F.max(time_col).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))))
+                          F.max(time_col).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("_bucket_max", F.max(time_col).over(Window.partitionBy("_bucket"))))
     # One row per bucket; the running maximum over buckets runs on that small
-    # table only.  Taking it from ``ranked`` reuses the shuffle by bucket.
-    per_bucket = ranked.groupBy("_bucket").agg(F.max(time_col).alias("_bmax"))
+    # table only.  Taking the bucket maximum from the windowed rows lets both
+    # branches share one shuffle of the input (the scan and parse run once).
+    per_bucket = ranked.groupBy("_bucket").agg(F.max("_bucket_max").alias("_bmax"))
     prefix = per_bucket.select(
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket")
@@ -54,7 +56,7 @@ def with_arrival_watermark(rows: DataFrame, params: FleetParams = DEFAULT_PARAMS
     seen = F.greatest(F.lit(0).cast("bigint"), F.col("_before_bucket"),
                       F.col("_before_in_bucket"), carried)
     return (joined.withColumn("watermark", seen - F.lit(params.delay_ms))
-            .drop("_bucket", "_before_in_bucket", "_before_bucket"))
+            .drop("_bucket", "_before_in_bucket", "_bucket_max", "_before_bucket"))
 
 
 def classify_lateness(rows_with_watermark: DataFrame,

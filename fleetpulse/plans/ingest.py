@@ -18,33 +18,35 @@ from fleetpulse.plans import inputs
 # number members keep their literal text.
 DECODED_MESSAGES_SQL = r"""
 SELECT arrival_seq, payload,
-       CASE WHEN payload IS NULL OR NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'not_json'
-            WHEN coalesce(NOT ((json_type(payload, '$.devId') = 'VARCHAR' AND json_extract_string(payload, '$.devId') <> '')
-                      OR json_type(payload, '$.devId') IN ('BIGINT', 'UBIGINT', 'DOUBLE')), TRUE) THEN 'no_device'
-            WHEN (CASE WHEN json_type(payload, '$.t') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(payload, '$.t')::VARCHAR AS BIGINT)
-                       WHEN json_type(payload, '$.t') = 'VARCHAR' AND regexp_full_match(json_extract_string(payload, '$.t'), '[+-]?[0-9]+')
-                            THEN TRY_CAST(json_extract_string(payload, '$.t') AS BIGINT) END) IS NULL THEN 'bad_time'
+       CASE WHEN jp IS NULL THEN 'not_json'
+            WHEN coalesce(NOT ((json_type(jp, '$.devId') = 'VARCHAR' AND json_extract_string(jp, '$.devId') <> '')
+                      OR json_type(jp, '$.devId') IN ('BIGINT', 'UBIGINT', 'DOUBLE')), TRUE) THEN 'no_device'
+            WHEN (CASE WHEN json_type(jp, '$.t') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(jp, '$.t')::VARCHAR AS BIGINT)
+                       WHEN json_type(jp, '$.t') = 'VARCHAR' AND regexp_full_match(json_extract_string(jp, '$.t'), '[+-]?[0-9]+')
+                            THEN TRY_CAST(json_extract_string(jp, '$.t') AS BIGINT) END) IS NULL THEN 'bad_time'
        END AS reason,
-       CASE WHEN json_type(payload, '$.devId') = 'VARCHAR' THEN json_extract_string(payload, '$.devId')
-            WHEN json_type(payload, '$.devId') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-            THEN coalesce(nullif(regexp_extract(payload, '"devId"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)', 1), ''),
-                          json_extract(payload, '$.devId')::VARCHAR) END AS dev_id,
+       CASE WHEN json_type(jp, '$.devId') = 'VARCHAR' THEN json_extract_string(jp, '$.devId')
+            WHEN json_type(jp, '$.devId') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN coalesce(nullif(regexp_extract(jp, '"devId"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)', 1), ''),
+                          json_extract(jp, '$.devId')::VARCHAR) END AS dev_id,
        {sId} AS sensor_id, {metric} AS metric, {v} AS v, {unit} AS unit,
-       CASE WHEN json_type(payload, '$.t') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(payload, '$.t')::VARCHAR AS BIGINT)
-            WHEN json_type(payload, '$.t') = 'VARCHAR' AND regexp_full_match(json_extract_string(payload, '$.t'), '[+-]?[0-9]+')
-            THEN TRY_CAST(json_extract_string(payload, '$.t') AS BIGINT) END AS t
-FROM device_messages
+       CASE WHEN json_type(jp, '$.t') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(jp, '$.t')::VARCHAR AS BIGINT)
+            WHEN json_type(jp, '$.t') = 'VARCHAR' AND regexp_full_match(json_extract_string(jp, '$.t'), '[+-]?[0-9]+')
+            THEN TRY_CAST(json_extract_string(jp, '$.t') AS BIGINT) END AS t
+FROM (SELECT arrival_seq, payload,
+             CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS jp
+      FROM device_messages)
 """
 
 
 def _member_sql(key: str) -> str:
     number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
-    return (f"CASE WHEN json_type(payload, '$.{key}') = 'VARCHAR' THEN json_extract_string(payload, '$.{key}') "
-            f"WHEN json_type(payload, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
-            f"THEN coalesce(nullif(regexp_extract(payload, '\"{key}\"\\s*:\\s*{number}', 1), ''), "
-            f"json_extract(payload, '$.{key}')::VARCHAR) "
-            f"WHEN json_type(payload, '$.{key}') = 'NULL' THEN NULL "
-            f"ELSE json_extract(payload, '$.{key}')::VARCHAR END")
+    return (f"CASE WHEN json_type(jp, '$.{key}') = 'VARCHAR' THEN json_extract_string(jp, '$.{key}') "
+            f"WHEN json_type(jp, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN coalesce(nullif(regexp_extract(jp, '\"{key}\"\\s*:\\s*{number}', 1), ''), "
+            f"json_extract(jp, '$.{key}')::VARCHAR) "
+            f"WHEN json_type(jp, '$.{key}') = 'NULL' THEN NULL "
+            f"ELSE json_extract(jp, '$.{key}')::VARCHAR END")
 
 
 DECODED_MESSAGES_SQL = DECODED_MESSAGES_SQL.format(

@@ -38,6 +38,12 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(v) -> bool:
+    if v is None or v is pd.NaT or v is pd.NA:
+        return True
+    return isinstance(v, float) and math.isnan(v)
+
+
 def _sort_key(value):
     if value is None or (isinstance(value, float) and math.isnan(value)):
         return (0, "")
@@ -48,8 +54,7 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     df = _normalise(df)[columns]
     rows = []
     for rec in df.itertuples(index=False, name=None):
-        rows.append(tuple(None if (v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)))
-                          else v for v in rec))
+        rows.append(tuple(None if _is_null(v) else v for v in rec))
     return sorted(rows, key=lambda r: tuple(_sort_key(v) for v in r))
 
 
