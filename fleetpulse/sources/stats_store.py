@@ -36,12 +36,18 @@ def read_stats(spark: SparkSession, *paths: str) -> DataFrame:
     return out
 
 
+def newest_order(columns: list[str]) -> list[str]:
+    """Field order deciding the newest row of a window: revision, then
+    written_at, then the remaining values (a deterministic tie-break)."""
+    return ["revision", "written_at"] + [c for c in columns
+                                         if c not in ("revision", "written_at", "window_start")]
+
+
 def newest_revision(stored: DataFrame) -> DataFrame:
     """One row per window_start: the largest revision, then the latest
     written_at; remaining ties are broken by the row's values, so the
     choice is deterministic.  One aggregation with partial aggregation."""
-    order = ["revision", "written_at"] + [c for c in stored.columns
-                                          if c not in ("revision", "written_at", "window_start")]
+    order = newest_order(stored.columns)
     best = F.max(F.struct(*order)).alias("_best")
     return (stored.groupBy("window_start").agg(best)
             .select("window_start", *[F.col(f"_best.{c}").alias(c) for c in order])
