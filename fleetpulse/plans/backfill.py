@@ -10,13 +10,14 @@ windows containing them; a device already counted is counted again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetpulse.config import DEFAULT_PARAMS, FleetParams
 from fleetpulse.functions.rates import fault_rate, online_rate
 from fleetpulse.functions.time import parse_bound
 from fleetpulse.operators.dedup import counts_by_instant, device_instants
-from fleetpulse.operators.heartbeats import heartbeats
+from fleetpulse.functions.windows import with_windows
+from fleetpulse.operators.heartbeats import heartbeats, is_fault
 from fleetpulse.operators.range_join import range_join
 from fleetpulse.operators.windows import (
     device_window_status, fleet_window_counts, merge_device_windows, with_rates)
@@ -25,6 +26,7 @@ from fleetpulse.plans.health import FLOOR_MINUTE, MERGED_STORED_DEVICE_WINDOWS_S
 from fleetpulse.plans.ingest import ACCEPTED_LINES_SQL
 from fleetpulse.plans.store import STATS_FULL_SCAN_SQL
 from fleetpulse.session import new_run_dir
+from fleetpulse.sources.late_lines import accepted_lines
 from fleetpulse.sources import stats_store as store
 from fleetpulse.sources.device_window_store import (
     DEVICE_WINDOW_COLUMNS, read_device_windows, replace_store)
@@ -224,3 +226,79 @@ def backfill_stats_additive(spark: SparkSession, tables_dir: str,
     revised = store.with_next_revision(added, stored)
     store.append_stats(store.to_stored_rows(revised), f"{run}/window_stats", write_id="backfill")
     return store.read_stats(spark, f"{run}/window_stats").select(*STATS_COLUMNS)
+
+
+def backfill_stats_rounds(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """Late files applied one after another (file names ascending) as
+    successive exact repairs, starting from the stored device windows.
+
+    Replayed in one distributed pass rather than one job per file: round k
+    is the k-th file; per (device, window) the first round that put the
+    device online and the first that marked it faulty are found, and a
+    running sum per window over rounds gives the counts after every round
+    that touched it.  The job writes each round's device-window increment
+    (round 0 is the stored table, so the merged state after round k is the
+    union of rounds 0..k) and one statistics revision per touched window
+    and round.  Rerunning rewrites the same partitions.  Returns the final
+    statistics with revision = the number of rounds that touched the window.
+    """
+    run = out_dir or new_run_dir(spark, "backfill_stats_rounds")
+    lines = inputs.late_lines(spark, tables_dir)
+    files = lines.select("file_name").distinct()
+    rounds = files.select("file_name", F.row_number().over(
+        Window.orderBy("file_name")).cast("int").alias("round"))
+    late = heartbeats(accepted_lines(lines), params).join(F.broadcast(rounds), "file_name")
+    flagged = late.select("round", "dev_id", "t", is_fault(params).alias("_fault"))
+    per_round = (with_windows(flagged, "t", params)
+                 .groupBy("round", "dev_id", "window_start")
+                 .agg(F.bool_or("_fault").alias("is_faulty")))
+    (per_round.withColumn("window_end", F.col("window_start") + F.lit(params.window_ms))
+     .write.mode("overwrite").partitionBy("round").parquet(f"{run}/device_window_increments"))
+    increments = spark.read.parquet(f"{run}/device_window_increments")
+    base = (inputs.device_windows(spark, tables_dir)
+            .select("dev_id", "window_start",
+                    F.coalesce(F.col("is_faulty"), F.lit(False)).alias("is_faulty"))
+            .withColumn("round", F.lit(0)))
+    rows = base.unionByName(increments.select("dev_id", "window_start", "is_faulty", "round"))
+    firsts = (rows.groupBy("dev_id", "window_start")
+              .agg(F.min("round").alias("first_online"),
+                   F.min(F.when(F.col("is_faulty"), F.col("round"))).alias("first_fault")))
+    arrivals = (firsts.select("window_start", F.col("first_online").alias("round"),
+                              F.lit(1).alias("_on"), F.lit(0).alias("_f"))
+                .unionByName(firsts.where(F.col("first_fault").isNotNull())
+                             .select("window_start", F.col("first_fault").alias("round"),
+                                     F.lit(0).alias("_on"), F.lit(1).alias("_f"))))
+    touched = (increments.select("window_start", "round").distinct()
+               .unionByName(base.select("window_start", "round").distinct())
+               .withColumn("_touch", F.lit(1)))
+    events = (arrivals.withColumn("_touch", F.lit(0))
+              .unionByName(touched.withColumn("_on", F.lit(0)).withColumn("_f", F.lit(0)))
+              .groupBy("window_start", "round")
+              .agg(F.sum("_on").alias("_on"), F.sum("_f").alias("_f"),
+                   F.max("_touch").alias("_touch")))
+    upto = Window.partitionBy("window_start").orderBy("round").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    restated = (events
+                .withColumn("online_count", F.sum("_on").over(upto).cast("bigint"))
+                .withColumn("fault_count", F.sum("_f").over(upto).cast("bigint"))
+                .withColumn("revision", (F.sum("_touch").over(upto)
+                                         - F.max(F.when(F.col("round") == 0, 1).otherwise(0))
+                                         .over(upto)).cast("int"))
+                .where(F.col("_touch") == 1))
+    written = _rates_per_round(restated, params)
+    stored = (store.to_stored_rows(written, keep=("round",))
+              .withColumn("write_id", F.format_string("r%06d", F.col("round"))).drop("round"))
+    path = f"{run}/window_stats"
+    stored.write.mode("overwrite").partitionBy("stat_date", "write_id").parquet(path)
+    return store.full_scan(spark, path).select(*STATS_COLUMNS, "revision")
+
+
+def _rates_per_round(restated: DataFrame, params: FleetParams) -> DataFrame:
+    """Statistics columns plus revision and round for each restated row."""
+    return (restated
+            .withColumn("fleet_size", F.lit(params.fleet_size).cast("bigint"))
+            .withColumn("online_rate", online_rate(F.col("online_count"), F.col("fleet_size")))
+            .withColumn("fault_rate", fault_rate(F.col("fault_count"), F.col("online_count")))
+            .withColumn("window_end", F.col("window_start") + F.lit(params.window_ms))
+            .select(*STATS_COLUMNS, "revision", "round"))

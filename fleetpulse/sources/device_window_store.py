@@ -4,9 +4,8 @@ Rows ``(dev_id, window_start, window_end, is_faulty)`` say a device was
 online in a window and whether it reported a fault.  Exact repair merges
 late heartbeats into it as sets.  The store may be read from several
 locations (a base table plus folders of merged increments); readers merge
-them with ``merge_device_windows``.  Increments are partitioned by
-window_start and write_id and written with dynamic partition overwrite, so a
-retried write replaces its own partitions only.
+them with ``merge_device_windows``.  Each increment is one ``write_id=...``
+folder; a retried write replaces its own folder only.
 """
 
 from __future__ import annotations
@@ -30,6 +29,8 @@ def replace_store(rows: DataFrame, target_path: str) -> None:
 
 
 def append_increment(rows: DataFrame, store_path: str, write_id: str) -> None:
-    (rows.select(*DEVICE_WINDOW_COLUMNS).withColumn("write_id", F.lit(write_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("window_start", "write_id").parquet(store_path))
+    """Write one increment into its own ``write_id=...`` folder, sorted by
+    window so readers of a few windows skip most row groups.  Rewriting the
+    same write_id replaces it, so a retried batch is idempotent."""
+    (rows.select(*DEVICE_WINDOW_COLUMNS).sortWithinPartitions("window_start")
+     .write.mode("overwrite").parquet(f"{store_path.rstrip('/')}/write_id={write_id}"))

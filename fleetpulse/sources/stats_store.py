@@ -91,12 +91,13 @@ def with_next_revision(incoming: DataFrame, stored: DataFrame) -> DataFrame:
             .drop("_prev"))
 
 
-def to_stored_rows(stats: DataFrame, written_at=None) -> DataFrame:
-    """Statistics rows (with revision) in the stored layout."""
+def to_stored_rows(stats: DataFrame, written_at=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Statistics rows (with revision) in the stored layout, plus the
+    ``keep`` columns."""
     ts = F.current_timestamp() if written_at is None else written_at
     return (stats.withColumn("written_at", ts)
             .withColumn("stat_date", utc_date_of_ms(F.col("window_start")))
-            .select(*STORED_STATS_COLUMNS))
+            .select(*STORED_STATS_COLUMNS, *keep))
 
 
 def append_stats(stored_rows: DataFrame, store_path: str, write_id: str | None = None) -> str:

@@ -1,0 +1,96 @@
+"""Incremental exact repair of window statistics from late files.
+
+State lives in a work folder:
+
+* ``device_windows/``  device-window increments, one ``write_id=...`` folder
+  per applied batch
+* ``window_stats/``    restated statistics, partitioned by stat_date and
+  write_id; revision 0 is the statement of the starting store
+* ``applied/``         one marker per finished batch, for resuming
+
+Applying a batch merges its late heartbeats into the device-window state as
+sets and restates only the windows it touches, from the starting store plus
+all increments of those windows.  Every write is keyed by the batch id and
+replaces its own partitions, so a batch re-executed after a failure, a file
+delivered twice, or a restart changes no count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from fleetpulse.config import DEFAULT_PARAMS, FleetParams
+from fleetpulse.operators.windows import (
+    device_window_status, fleet_window_counts, merge_device_windows, with_rates)
+from fleetpulse.sources import stats_store as store
+from fleetpulse.sources.device_window_store import DEVICE_WINDOW_COLUMNS, append_increment
+from fleetpulse.sources.late_lines import accepted_lines
+from fleetpulse.streaming import fsutil
+
+BASE_WRITE_ID = "base"
+
+
+def batch_write_id(batch_id: int) -> str:
+    return f"b{int(batch_id):012d}"
+
+
+class IncrementalRepair:
+    def __init__(self, spark: SparkSession, base_device_windows: DataFrame, work_dir: str,
+                 params: FleetParams = DEFAULT_PARAMS):
+        self.spark = spark
+        self.base = base_device_windows.select(*DEVICE_WINDOW_COLUMNS)
+        self.work_dir = work_dir.rstrip("/")
+        self.params = params
+        self.increments = f"{self.work_dir}/device_windows"
+        self.stats = f"{self.work_dir}/window_stats"
+        self.applied = f"{self.work_dir}/applied"
+
+    # -- state -------------------------------------------------------------
+    def start(self) -> None:
+        """State the starting store once (revision 0 of every window)."""
+        if fsutil.exists(self.spark, f"{self.applied}/{BASE_WRITE_ID}"):
+            return
+        counts = fleet_window_counts(merge_device_windows(self.base, self.params), self.params)
+        stated = with_rates(counts, self.params).withColumn("revision", F.lit(0))
+        store.append_stats(store.to_stored_rows(stated), self.stats, write_id=BASE_WRITE_ID)
+        fsutil.touch(self.spark, f"{self.applied}/{BASE_WRITE_ID}")
+
+    def is_applied(self, batch_id: int) -> bool:
+        return fsutil.exists(self.spark, f"{self.applied}/{batch_write_id(batch_id)}")
+
+    def _increment_rows(self) -> DataFrame:
+        if not fsutil.exists(self.spark, self.increments):
+            return self.base.limit(0)
+        return self.spark.read.parquet(self.increments).select(*DEVICE_WINDOW_COLUMNS)
+
+    # -- one batch ---------------------------------------------------------
+    def apply(self, late_lines: DataFrame, batch_id: int) -> None:
+        """Merge one batch of raw late lines (file_name, line_no, line)."""
+        wid = batch_write_id(batch_id)
+        late = accepted_lines(late_lines)
+        touched = device_window_status(late, self.params).select(*DEVICE_WINDOW_COLUMNS)
+        append_increment(touched, self.increments, wid)
+        affected = (self.spark.read.parquet(f"{self.increments}/write_id={wid}")
+                    .select("window_start").distinct())
+        rows = (self.base.join(affected, "window_start", "left_semi")
+                .unionByName(self._increment_rows().join(affected, "window_start", "left_semi")))
+        restated = with_rates(fleet_window_counts(merge_device_windows(rows, self.params), self.params),
+                              self.params)
+        revised = store.with_next_revision(restated, self._earlier_stats(wid))
+        store.append_stats(store.to_stored_rows(revised), self.stats, write_id=wid)
+        fsutil.touch(self.spark, f"{self.applied}/{wid}")
+
+    def _earlier_stats(self, wid: str) -> DataFrame:
+        """Stored statistics written by other batches (a retried batch must
+        not count its own earlier attempt)."""
+        return (self.spark.read.parquet(self.stats).where(F.col("write_id") != F.lit(wid))
+                .select(*store.STORE_VALUE_COLUMNS, "stat_date"))
+
+    # -- readers -----------------------------------------------------------
+    def current_stats(self) -> DataFrame:
+        """What readers see: the newest revision of every window."""
+        return store.full_scan(self.spark, self.stats)
+
+    def device_windows(self) -> DataFrame:
+        """The merged per-device window status."""
+        return merge_device_windows(self.base.unionByName(self._increment_rows()), self.params)
