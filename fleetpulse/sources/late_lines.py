@@ -54,7 +54,7 @@ def read_late_text(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read whole and split into numbered lines; late files are
     written one per micro-batch and task, so each stays small."""
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.option("wholetext", "true").text(path).where(F.col("value") != "")
     return (files
             .select(F.col("_metadata.file_path").alias("file_name"),
                     F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)))
