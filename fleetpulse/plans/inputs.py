@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.sources.late_lines import accepted_lines, rejected_lines
 from fleetpulse.sources.messages import accepted_messages, rejected_messages
-from fleetpulse.sources.tables import read_table
+from fleetpulse.sources.tables import read_table, spread
 
 
 def raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,11 +17,11 @@ def messages(spark: SparkSession, tables_dir: str, extra_cols: list[str] | None
     """Accepted telemetry messages (arrival_seq and the six fields)."""
     raw = raw_messages(spark, tables_dir)
     cols = ["arrival_seq", "payload"] + list(extra_cols or [])
-    return accepted_messages(raw.select(*cols), extra_cols)
+    return accepted_messages(spread(raw.select(*cols)), extra_cols)
 
 
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rejected_messages(raw_messages(spark, tables_dir).select("arrival_seq", "payload"))
+    return rejected_messages(spread(raw_messages(spark, tables_dir).select("arrival_seq", "payload")))
 
 
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

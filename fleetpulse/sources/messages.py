@@ -67,15 +67,26 @@ def decode_messages(raw: DataFrame, payload_col: str = "payload") -> DataFrame:
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
               .when(~F.coalesce(has_device, F.lit(False)), F.lit(NO_DEVICE))
               .when(t_value.isNull(), F.lit(BAD_TIME)))
-    return (parsed
-            .withColumn("dev_id", dev_text)
-            .withColumn("sensor_id", member_text(payload, "sId", j["sId"]))
-            .withColumn("metric", member_text(payload, "metric", j["metric"]))
-            .withColumn("v", member_text(payload, "v", j["v"]))
-            .withColumn("unit", member_text(payload, "unit", j["unit"]))
-            .withColumn("t", t_value)
-            .withColumn("reason", reason)
-            .drop("_j"))
+    decoded = (parsed
+               .withColumn("dev_id", dev_text)
+               .withColumn("sensor_id", member_text(payload, "sId", j["sId"]))
+               .withColumn("metric", member_text(payload, "metric", j["metric"]))
+               .withColumn("v", member_text(payload, "v", j["v"]))
+               .withColumn("unit", member_text(payload, "unit", j["unit"]))
+               .withColumn("t", t_value)
+               .withColumn("reason", reason)
+               .drop("_j"))
+    return parse_once(decoded)
+
+
+def parse_once(df: DataFrame) -> DataFrame:
+    """Fence the decoded columns behind a one-row generator.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions, which would copy ``from_json`` into every later predicate
+    and parse each payload again.  A filter cannot move below a generator
+    whose output it reads, so the payload is parsed exactly once."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def accepted_messages(raw: DataFrame, extra_cols: list[str] | None = None) -> DataFrame:

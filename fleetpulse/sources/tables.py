@@ -30,3 +30,18 @@ def stream_path(path: str) -> str:
         parent, name = os.path.split(path.rstrip("/"))
         return f"{parent}/{{{name}}}"
     return path
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism before
+    CPU-heavy per-row work (JSON decoding).
+
+    A large file stored as one Parquet row group is read by a single task;
+    a round-robin repartition lets every core decode.  Inputs that already
+    arrive in enough partitions (the normal case at scale) are left as they
+    are, so this adds no shuffle there."""
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -42,6 +42,7 @@ from fleetpulse.operators.windows import fleet_window_counts, merge_device_windo
 from fleetpulse.schemas import STATS, STATS_COLUMNS, TELEMETRY_FIELDS
 from fleetpulse.sources import stats_store as store
 from fleetpulse.sources.messages import MESSAGE_FIELDS, REJECT_FIELDS, decode_messages
+from fleetpulse.sources.tables import spread
 from fleetpulse.streaming import fsutil
 
 ALL_OUTPUTS = frozenset({
@@ -115,7 +116,8 @@ class FleetStreamJob:
     def process_batch(self, raw: DataFrame, batch_id: int) -> None:
         params = self.params
         before = self._state_before(batch_id)
-        decoded = decode_messages(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_messages(spread(raw.select("arrival_seq", "payload"))).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
             self._write(decoded.where(F.col("reason").isNotNull()).select(*REJECT_FIELDS),
                         "rejects", batch_id)

@@ -21,7 +21,7 @@ from fleetpulse.plans import inputs
 from fleetpulse.schemas import STATS_COLUMNS
 from fleetpulse.session import new_run_dir
 from fleetpulse.sources.messages import MESSAGE_FIELDS, REJECT_FIELDS, decode_messages
-from fleetpulse.sources.tables import table_path
+from fleetpulse.sources.tables import spread, table_path
 from fleetpulse.streaming import fsutil
 from fleetpulse.streaming.fleet_stream import FleetStreamJob, batch_id_text
 from fleetpulse.streaming.repair import IncrementalRepair
@@ -129,7 +129,7 @@ def run_archive(spark: SparkSession, messages: DataFrame, work_dir: str) -> Data
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         wid = batch_id_text(batch_id)
-        decoded = decode_messages(batch).persist()
+        decoded = decode_messages(spread(batch)).persist()
         try:
             (decoded.where(F.col("reason").isNull())
              .select("arrival_seq", "topic_partition", "partition_offset", *MESSAGE_FIELDS[1:])
