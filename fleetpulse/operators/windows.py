@@ -93,21 +93,24 @@ def faulty_devices_per_window(telemetry: DataFrame, params: FleetParams = DEFAUL
 
 
 def approx_fleet_counts(telemetry: DataFrame, params: FleetParams = DEFAULT_PARAMS,
-                        rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of online and faulty devices per window.
+                        lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of online and faulty devices per window.
 
     One shuffle of mergeable sketches per window instead of the two exact
     aggregations; meant for fleets where exact distinct counts are too
-    costly.  The relative standard deviation ``rsd`` defaults to 1%.
-    Duplicated messages do not change a sketch."""
+    costly.  Apache DataSketches HLL sketches with 2^14 buckets (about 0.8%
+    relative standard error) stay in a compact exact list for small
+    windows, so small counts come out exact.  Duplicated messages do not
+    change a sketch."""
     rows = (heartbeats(telemetry, params)
             .where(F.col("dev_id").isNotNull() & F.col("t").isNotNull())
             .select("dev_id", "t", is_fault(params).alias("_fault")))
     windowed = with_windows(rows, "t", params)
+    online = F.hll_sketch_agg("dev_id", lg_config_k)
+    faulty = F.hll_sketch_agg(F.when(F.col("_fault"), F.col("dev_id")), lg_config_k)
     return (windowed.groupBy("window_start")
-            .agg(F.approx_count_distinct("dev_id", rsd).cast("double").alias("approx_online"),
-                 F.approx_count_distinct(F.when(F.col("_fault"), F.col("dev_id")), rsd)
-                 .cast("double").alias("approx_fault")))
+            .agg(F.hll_sketch_estimate(online).cast("double").alias("approx_online"),
+                 F.hll_sketch_estimate(faulty).cast("double").alias("approx_fault")))
 
 
 def device_fault_window_counts(device_windows: DataFrame) -> DataFrame:

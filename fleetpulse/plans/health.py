@@ -154,9 +154,9 @@ def fleet_health_all_sources(spark: SparkSession, tables_dir: str,
 
 
 def fleet_online_approx(spark: SparkSession, tables_dir: str,
-                        params: FleetParams = DEFAULT_PARAMS, rsd: float = 0.01) -> DataFrame:
-    """Approximate online and faulty device counts per window (HyperLogLog++)."""
-    return approx_fleet_counts(inputs.messages(spark, tables_dir), params, rsd)
+                        params: FleetParams = DEFAULT_PARAMS, lg_config_k: int = 14) -> DataFrame:
+    """Approximate online and faulty device counts per window (HLL sketches)."""
+    return approx_fleet_counts(inputs.messages(spark, tables_dir), params, lg_config_k)
 
 
 def fleet_counts_fork_join(spark: SparkSession, tables_dir: str,
