@@ -16,7 +16,7 @@ from fleetpulse.plans import inputs
 from fleetpulse.plans.ingest import ACCEPTED_LINES_SQL, ACCEPTED_MESSAGES_SQL
 from fleetpulse.session import new_run_dir
 from fleetpulse.sources.device_window_store import read_device_windows, replace_store
-from fleetpulse.sources.tables import read_table
+from fleetpulse.sources.tables import materialize, read_table
 
 # Reference SQL pieces: exact floor division and the device-window status of
 # a heartbeat set ``hb(dev_id, t, v)``.
@@ -165,10 +165,13 @@ def fleet_counts_fork_join(spark: SparkSession, tables_dir: str,
     window start (and on event time within the join tolerance) into rates.
     Windows without a faulty device give no row.
 
-    Both branches derive from one device-window status, so Spark reuses its
-    shuffle, and both totals come out partitioned by window_start, so the
-    join adds no exchange of its own."""
-    status = status_of(inputs.messages(spark, tables_dir), params)
+    Both branches read one device-window status.  Catalyst prunes the two
+    branches differently, so they would not share a shuffle and the raw
+    messages would be parsed twice; the status (one row per device and
+    window, far smaller than the messages) is therefore written once to the
+    shared checkpoint folder and both branches read it."""
+    status = materialize(status_of(inputs.messages(spark, tables_dir), params),
+                         "fleet_counts_fork_join")
     online = counts_of(status, params).select(
         "window_start", F.col("window_end").alias("_online_end"), "online_count")
     faulty = counts_of(status.where(F.col("is_faulty")), params).select(

@@ -9,6 +9,9 @@ from fleetpulse.sources.messages import accepted_messages, rejected_messages
 from fleetpulse.sources.tables import read_table, spread
 
 
+MESSAGE_COLUMNS = ("arrival_seq", "dev_id", "sensor_id", "metric", "v", "unit", "t")
+
+
 def raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "device_messages")
 

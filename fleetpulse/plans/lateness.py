@@ -14,6 +14,7 @@ from fleetpulse.operators.watermark import (
 from fleetpulse.plans import inputs
 from fleetpulse.plans.health import FLOOR_MINUTE
 from fleetpulse.plans.ingest import ACCEPTED_MESSAGES_SQL
+from fleetpulse.sources.tables import materialize
 
 EVENT_TIME_WATERMARK_SQL = f"""
 SELECT arrival_seq, t,
@@ -63,12 +64,22 @@ FROM dw GROUP BY window_start
 """
 
 
+def decoded_for_watermark(spark: SparkSession, tables_dir: str, columns: list[str],
+                          label: str) -> DataFrame:
+    """Accepted messages with the given columns, written once.
+
+    The arrival watermark reads its input twice (per-bucket maxima and the
+    running maximum inside buckets); writing the few decoded columns once is
+    cheaper than decoding every JSON payload twice."""
+    return materialize(inputs.messages(spark, tables_dir).select(*columns), label)
+
+
 def event_time_watermark(spark: SparkSession, tables_dir: str,
                          params: FleetParams = DEFAULT_PARAMS,
                          bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """The watermark each accepted message saw on arrival (every metric
     counts, in arrival_seq order)."""
-    msgs = inputs.messages(spark, tables_dir).select("arrival_seq", "t")
+    msgs = decoded_for_watermark(spark, tables_dir, ["arrival_seq", "t"], "event_time_watermark")
     return (with_arrival_watermark(msgs, params, bucket_span=bucket_span)
             .select("arrival_seq", "t", "watermark"))
 
@@ -78,7 +89,8 @@ def late_data_split(spark: SparkSession, tables_dir: str,
                     bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Every accepted heartbeat with how many of its windows had closed when
     it arrived; is_late means all of them."""
-    msgs = inputs.messages(spark, tables_dir).select("arrival_seq", "dev_id", "metric", "v", "t")
+    msgs = decoded_for_watermark(spark, tables_dir, ["arrival_seq", "dev_id", "metric", "v", "t"],
+                                 "late_data_split")
     return (classify(msgs, params, bucket_span)
             .select("arrival_seq", "dev_id", "v", "t", "watermark", "missed_windows", "is_late"))
 
@@ -87,7 +99,7 @@ def late_side_output(spark: SparkSession, tables_dir: str,
                      params: FleetParams = DEFAULT_PARAMS,
                      bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Heartbeats that arrived after all their windows had closed."""
-    msgs = inputs.messages(spark, tables_dir)
+    msgs = decoded_for_watermark(spark, tables_dir, list(inputs.MESSAGE_COLUMNS), "late_side_output")
     return (classify(msgs, params, bucket_span).where(F.col("is_late"))
             .select("arrival_seq", "dev_id", "sensor_id", "metric", "v", "unit", "t"))
 
@@ -123,7 +135,8 @@ def late_impact_by_window(spark: SparkSession, tables_dir: str,
                           bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Per window: complete counts next to on-time counts, i.e. what a
     backfill must repair."""
-    msgs = inputs.messages(spark, tables_dir).select("arrival_seq", "dev_id", "metric", "v", "t")
+    msgs = decoded_for_watermark(spark, tables_dir, ["arrival_seq", "dev_id", "metric", "v", "t"],
+                                 "late_impact_by_window")
     status = on_time_device_windows(classify(msgs, params, bucket_span), params)
     return (status.groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("online_all"),

@@ -45,3 +45,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back.
+
+    Used where one expensive input feeds two branches of a plan that Catalyst
+    cannot share (it prunes the branches differently): the decoded columns
+    are written once, compressed and columnar, instead of decoding every
+    payload twice.  The written table also cuts the lineage, so a lost
+    executor does not force a re-decode."""
+    from fleetpulse.session import new_run_dir
+
+    path = f"{new_run_dir(df.sparkSession, label)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
