@@ -195,3 +195,24 @@ def test_stream_dedup_removes_copies(spark, message_parts, tmp_path):
     out = jobs.run_message_dedup(spark, message_file_stream(spark, str(folder), 1), str(tmp_path / "dedup"))
     keys = ["dev_id", "sensor_id", "metric", "v", "unit", "t"]
     assert out.groupBy(*keys).count().where("count > 1").count() == 0
+
+
+def test_native_stream_golden_replay(spark, tmp_path):
+    """Spark's own watermark filters late rows with the previous batch's
+    watermark, so the message that moves event time is delivered twice."""
+    import pyarrow as pa
+    from fleetpulse.streaming.native import run_native_fleet_stream
+    folder = tmp_path / "native"
+    folder.mkdir()
+    rows = [r for r in GOLDEN if r[0] <= 7] + [GOLDEN[6]] + [r for r in GOLDEN if r[0] > 7]
+    rows.append((13, "d9", "s1", "temp", "1", "C", 2_000_000, None))
+    for i, row in enumerate(rows):
+        table = pa.table({"arrival_seq": [i + 1], "topic_partition": pa.array([0], pa.int32()),
+                          "partition_offset": [i + 1],
+                          "received_at": pa.array([0], pa.timestamp("us", tz="UTC")),
+                          "message_key": [row[1]], "payload": [golden_payload(row)]})
+        path = str(folder / f"m-{i:03d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    stats = run_native_fleet_stream(spark, message_file_stream(spark, str(folder), 1), str(tmp_path / "w"))
+    assert counts_by_window(stats) == ON_TIME
