@@ -11,23 +11,27 @@ not miss (see ``fleetpulse.operators.watermark``).  It runs as
 2. give every accepted message the watermark it saw, carrying the largest
    event time of earlier batches forward
 3. heartbeats: late side output (missed all windows), late capture (missed
-   any; Parquet plus comma-separated files for backfill), and pending
-   per-device window rows for the windows they did not miss
-4. advance the watermark W = max(0, largest t) - delay; every pending
-   window with window_end <= W is final (any later heartbeat would miss
-   it), so it is emitted exactly once: its device windows to the device
-   store and its statistics to the statistics store as revision 0
-
-Outputs and state live under one work folder.  Every write is keyed by the
-batch id and replaces only what that batch wrote, and the carried state of
-batch N is read from the progress record of batch N - 1, so a batch that
-Spark re-executes after a failure or restart produces the same files.
+   any; Parquet plus comma-separated files for backfill), and per-device
+   window rows for the windows they did not miss
+4. merge those rows into the open-window state (one row per device and
+   open window, written as a snapshot per batch)
+5. advance the watermark W = max(0, largest t) - delay; every open window
+   with window_end <= W is final (any later heartbeat would miss it), so it
+   is emitted exactly once: its device windows to the device store and its
+   statistics to the statistics store as revision 0, and it leaves the state
+
+The state a batch reads is the snapshot of the batch before it, so its size
+is bounded by devices times open windows and no batch lists the folders of
+older batches.  Every write is keyed by the batch id and replaces only what
+that batch wrote, and the carried maximum of batch N comes from the progress
+record of batch N - 1, so a batch that Spark re-executes after a failure or
+restart produces the same files.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -51,17 +55,19 @@ ALL_OUTPUTS = frozenset({
 
 @dataclass
 class CarriedState:
-    """What a batch needs from the batches before it."""
+    """What a batch needs from the batches before it: the largest accepted
+    event time so far and the batch whose open-window snapshot is current
+    (None when no window is open)."""
     max_t: int | None = None
-    open_windows: list[int] = field(default_factory=list)
+    state_batch: int | None = None
 
     def to_json(self) -> str:
-        return json.dumps({"max_t": self.max_t, "open_windows": sorted(self.open_windows)})
+        return json.dumps({"max_t": self.max_t, "state_batch": self.state_batch})
 
     @staticmethod
     def from_json(text: str) -> "CarriedState":
         data = json.loads(text)
-        return CarriedState(data["max_t"], list(data["open_windows"]))
+        return CarriedState(data["max_t"], data.get("state_batch"))
 
 
 def batch_id_text(batch_id: int) -> str:
@@ -128,7 +134,8 @@ class FleetStreamJob:
             beats = classify_lateness(marked.where(is_heartbeat(params)), params).persist(
                 StorageLevel.MEMORY_AND_DISK)
             try:
-                touched = self._batch_heartbeats(beats, batch_id)
+                self._side_outputs(beats, batch_id)
+                self._write(self._counting_rows(beats), "pending", batch_id)
             finally:
                 beats.unpersist()
         finally:
@@ -137,34 +144,60 @@ class FleetStreamJob:
         candidates = [m for m in (before.max_t, batch_max) if m is not None]
         max_t = max(candidates) if candidates else None
         watermark = max(0, max_t if max_t is not None else 0) - params.delay_ms
-        open_windows = sorted(set(before.open_windows) | set(touched))
-        closing = [w for w in open_windows if w + params.window_ms <= watermark]
-        if closing:
-            self._close_windows(closing, batch_id)
-        if "running_totals" in self.outputs and touched:
-            self._running_totals(touched, batch_id)
-        self._record_state(batch_id, CarriedState(max_t, [w for w in open_windows if w not in closing]))
-
-    def _batch_heartbeats(self, beats: DataFrame, batch_id: int) -> list[int]:
-        """Side outputs of the batch's heartbeats and their pending windows.
-        Returns the window starts that received counting heartbeats."""
-        params = self.params
-        n = params.windows_per_event
+        state_batch = self._advance_windows(before.state_batch, batch_id, watermark)
+        self._record_state(batch_id, CarriedState(max_t, state_batch))
+
+    def _side_outputs(self, beats: DataFrame, batch_id: int) -> None:
+        n = self.params.windows_per_event
         if "late" in self.outputs:
             self._write(beats.where(F.col("missed_windows") == n).select(*MESSAGE_FIELDS),
                         "late", batch_id)
         if "capture" in self.outputs:
             self._capture(beats.where(F.col("missed_windows") >= 1), batch_id)
+
+    def _counting_rows(self, beats: DataFrame) -> DataFrame:
+        """Per (window, device) of this batch, for the windows the heartbeats
+        did not miss: online, and faulty if any of them reports a fault."""
+        params = self.params
         rows = (beats.where(F.col("dev_id").isNotNull())
                 .select("dev_id", "t", "watermark", is_fault(params).alias("_fault")))
         counting = (with_windows(rows, "t", params)
                     .where(~window_missed(F.col("window_end"), F.col("watermark"))))
-        pending = (counting.groupBy("window_start", "dev_id")
-                   .agg(F.bool_or("_fault").alias("is_faulty"))
-                   .sortWithinPartitions("window_start"))
-        self._write(pending, "pending", batch_id)
-        written = self.spark.read.parquet(self.path(f"pending/write_id={batch_id_text(batch_id)}"))
-        return [r[0] for r in written.select("window_start").distinct().collect()]
+        return (counting.groupBy("window_start", "dev_id")
+                .agg(F.bool_or("_fault").alias("is_faulty")))
+
+    def _advance_windows(self, state_batch: int | None, batch_id: int, watermark: int) -> int | None:
+        """Merge the batch's rows into the open-window state, emit the windows
+        the watermark has passed and write the rest as the new snapshot.
+        Returns the batch id of the current snapshot."""
+        params = self.params
+        cols = ["window_start", "dev_id", "is_faulty"]
+        new_rows = self._read(f"pending/write_id={batch_id_text(batch_id)}").select(*cols)
+        rows = new_rows
+        if state_batch is not None:
+            rows = self._read(f"open/write_id={batch_id_text(state_batch)}").select(*cols).unionByName(rows)
+        merged = merge_device_windows(rows, params).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            closes = (F.col("window_start") + F.lit(params.window_ms)) <= F.lit(watermark)
+            closing = merged.where(closes)
+            if "device_windows" in self.outputs:
+                self._write(closing, "device_windows", batch_id)
+            if "stats" in self.outputs:
+                stats = with_rates(fleet_window_counts(closing, params), params).withColumn(
+                    "revision", F.lit(0))
+                store.append_stats(store.to_stored_rows(stats), self.path("window_stats"),
+                                   write_id=batch_id_text(batch_id))
+            if "fork_join" in self.outputs:
+                self._write(self._fork_join(closing), "fork_join", batch_id)
+            if "running_totals" in self.outputs:
+                touched = new_rows.select("window_start").distinct()
+                totals = (fleet_window_counts(merged.join(touched, "window_start", "left_semi"), params)
+                          .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")))
+                self._write(totals, "running_totals", batch_id)
+            self._write(merged.where(~closes).select(*cols), "open", batch_id)
+        finally:
+            merged.unpersist()
+        return batch_id
 
     def _capture(self, missed: DataFrame, batch_id: int) -> None:
         """Heartbeats that missed any window: a Parquet record with
@@ -185,24 +218,6 @@ class FleetStreamJob:
         self._write(recorded.where(F.col("_unwritable")).select(*MESSAGE_FIELDS, "missed_windows"),
                     "capture_rejects", batch_id)
 
-    def _pending_rows(self, windows: list[int]) -> DataFrame:
-        return (self.spark.read.parquet(self.path("pending"))
-                .where(F.col("window_start").isin(windows))
-                .select("dev_id", "window_start", "is_faulty"))
-
-    def _close_windows(self, closing: list[int], batch_id: int) -> None:
-        params = self.params
-        merged = merge_device_windows(self._pending_rows(closing), params)
-        if "device_windows" in self.outputs:
-            self._write(merged, "device_windows", batch_id)
-        counts = fleet_window_counts(merged, params)
-        if "stats" in self.outputs:
-            stats = with_rates(counts, params).withColumn("revision", F.lit(0))
-            store.append_stats(store.to_stored_rows(stats), self.path("window_stats"),
-                               write_id=batch_id_text(batch_id))
-        if "fork_join" in self.outputs:
-            self._write(self._fork_join(merged), "fork_join", batch_id)
-
     def _fork_join(self, merged: DataFrame) -> DataFrame:
         """Online and faulty totals of closed windows computed as two
         branches and inner-joined on window start with the event-time
@@ -222,14 +237,6 @@ class FleetStreamJob:
             (F.col("online_count") / F.lit(float(params.fleet_size))).alias("online_rate"),
             (F.col("fault_count") / F.col("online_count").cast("double")).alias("fault_rate"))
 
-    def _running_totals(self, touched: list[int], batch_id: int) -> None:
-        """Updated distinct-device totals of the windows this batch touched,
-        one row per window and batch."""
-        merged = merge_device_windows(self._pending_rows(touched), self.params)
-        totals = (fleet_window_counts(merged, self.params)
-                  .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")))
-        self._write(totals, "running_totals", batch_id)
-
     # -- running -----------------------------------------------------------
     def run(self, messages: DataFrame, available_now: bool = True,
             processing_time: str | None = None):
