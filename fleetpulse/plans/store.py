@@ -15,7 +15,6 @@ from fleetpulse.session import new_run_dir
 from fleetpulse.sources import stats_store as store
 from fleetpulse.sources.cells import export_cells, import_cells
 from fleetpulse.sources.tables import read_table
-from fleetpulse.schemas import STORED_STATS_COLUMNS
 
 CURRENT_ORDER_SQL = ("revision DESC, written_at DESC, online_rate DESC NULLS LAST, fault_rate DESC NULLS LAST, "
                      "online_count DESC NULLS LAST, fault_count DESC NULLS LAST, fleet_size DESC NULLS LAST, "

@@ -4,13 +4,12 @@ Rows ``(dev_id, window_start, window_end, is_faulty)`` say a device was
 online in a window and whether it reported a fault.  Exact repair merges
 late heartbeats into it as sets.  The store may be read from several
 locations (a base table plus folders of merged increments); readers merge
-them with ``merge_device_windows``.  Each increment is one ``write_id=...``
-folder; a retried write replaces its own folder only.
+them with ``merge_device_windows``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 DEVICE_WINDOW_COLUMNS = ["dev_id", "window_start", "window_end", "is_faulty"]
 
@@ -26,11 +25,3 @@ def read_device_windows(spark: SparkSession, *paths: str) -> DataFrame:
 def replace_store(rows: DataFrame, target_path: str) -> None:
     """Write a complete store to a new location (never over the old one)."""
     rows.select(*DEVICE_WINDOW_COLUMNS).write.mode("errorifexists").parquet(target_path)
-
-
-def append_increment(rows: DataFrame, store_path: str, write_id: str) -> None:
-    """Write one increment into its own ``write_id=...`` folder, sorted by
-    window so readers of a few windows skip most row groups.  Rewriting the
-    same write_id replaces it, so a retried batch is idempotent."""
-    (rows.select(*DEVICE_WINDOW_COLUMNS).sortWithinPartitions("window_start")
-     .write.mode("overwrite").parquet(f"{store_path.rstrip('/')}/write_id={write_id}"))

@@ -37,7 +37,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetpulse.config import DEFAULT_PARAMS, FleetParams
-from fleetpulse.functions.time import utc_date_of_ms
 from fleetpulse.functions.windows import window_missed, with_windows
 from fleetpulse.operators.heartbeats import is_fault, is_heartbeat
 from fleetpulse.operators.watermark import (
@@ -313,7 +312,3 @@ class FleetStreamJob:
 
 _MESSAGE_SCHEMA = ("arrival_seq bigint, dev_id string, sensor_id string, metric string, v string, "
                    "unit string, t bigint")
-
-
-def utc_event_date(t_col: str = "t"):
-    return utc_date_of_ms(F.col(t_col))

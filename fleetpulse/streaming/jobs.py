@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetpulse.config import DEFAULT_PARAMS, FleetParams
 from fleetpulse.functions.time import utc_date_of_ms
-from fleetpulse.operators.heartbeats import is_heartbeat, is_fault
 from fleetpulse.operators.watermark import DEFAULT_BUCKET_SPAN
 from fleetpulse.plans import inputs
 from fleetpulse.schemas import STATS_COLUMNS

@@ -2,15 +2,17 @@
 
 State lives in a work folder:
 
-* ``device_windows/``  device-window increments, one ``write_id=...`` folder
-  per applied batch
+* ``device_windows/``  device-window increments, ``day=<UTC date of the
+  window>/write_id=<batch>``
 * ``window_stats/``    restated statistics, partitioned by stat_date and
   write_id; revision 0 is the statement of the starting store
 * ``applied/``         one marker per finished batch, for resuming
 
 Applying a batch merges its late heartbeats into the device-window state as
 sets and restates only the windows it touches, from the starting store plus
-all increments of those windows.  Every write is keyed by the batch id and
+all increments of those windows.  Only the day folders the batch touches are
+read, so the work per batch does not grow with the number of earlier
+batches.  Every write is keyed by the batch id and
 replaces its own partitions, so a batch re-executed after a failure, a file
 delivered twice, or a restart changes no count.
 """
@@ -23,7 +25,8 @@ from fleetpulse.config import DEFAULT_PARAMS, FleetParams
 from fleetpulse.operators.windows import (
     device_window_status, fleet_window_counts, merge_device_windows, with_rates)
 from fleetpulse.sources import stats_store as store
-from fleetpulse.sources.device_window_store import DEVICE_WINDOW_COLUMNS, append_increment
+from fleetpulse.functions.time import utc_date_of_ms
+from fleetpulse.sources.device_window_store import DEVICE_WINDOW_COLUMNS
 from fleetpulse.sources.late_lines import accepted_lines
 from fleetpulse.streaming import fsutil
 
@@ -58,33 +61,60 @@ class IncrementalRepair:
     def is_applied(self, batch_id: int) -> bool:
         return fsutil.exists(self.spark, f"{self.applied}/{batch_write_id(batch_id)}")
 
-    def _increment_rows(self) -> DataFrame:
+    def _increment_rows(self, days: list[str] | None = None) -> DataFrame:
+        """Increments of all days, or of the given UTC days only."""
         if not fsutil.exists(self.spark, self.increments):
             return self.base.limit(0)
-        return self.spark.read.parquet(self.increments).select(*DEVICE_WINDOW_COLUMNS)
+        if days is None:
+            return self.spark.read.parquet(self.increments).select(*DEVICE_WINDOW_COLUMNS)
+        paths = [f"{self.increments}/day={d}" for d in days
+                 if fsutil.exists(self.spark, f"{self.increments}/day={d}")]
+        if not paths:
+            return self.base.limit(0)
+        return (self.spark.read.option("basePath", self.increments).parquet(*paths)
+                .select(*DEVICE_WINDOW_COLUMNS))
 
     # -- one batch ---------------------------------------------------------
     def apply(self, late_lines: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw late lines (file_name, line_no, line)."""
         wid = batch_write_id(batch_id)
         late = accepted_lines(late_lines)
-        touched = device_window_status(late, self.params).select(*DEVICE_WINDOW_COLUMNS)
-        append_increment(touched, self.increments, wid)
-        affected = (self.spark.read.parquet(f"{self.increments}/write_id={wid}")
-                    .select("window_start").distinct())
+        touched = (device_window_status(late, self.params).select(*DEVICE_WINDOW_COLUMNS)
+                   .withColumn("day", utc_date_of_ms(F.col("window_start")).cast("string")))
+        (touched.withColumn("write_id", F.lit(wid))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "write_id").parquet(self.increments))
+        mine = self._batch_increment(wid)
+        days = sorted({r["day"] for r in mine.select("day").distinct().collect()})
+        affected = mine.select("window_start").distinct()
         rows = (self.base.join(affected, "window_start", "left_semi")
-                .unionByName(self._increment_rows().join(affected, "window_start", "left_semi")))
+                .unionByName(self._increment_rows(days).join(affected, "window_start", "left_semi")))
         restated = with_rates(fleet_window_counts(merge_device_windows(rows, self.params), self.params),
                               self.params)
-        revised = store.with_next_revision(restated, self._earlier_stats(wid))
+        revised = store.with_next_revision(restated, self._earlier_stats(wid, days))
         store.append_stats(store.to_stored_rows(revised), self.stats, write_id=wid)
         fsutil.touch(self.spark, f"{self.applied}/{wid}")
 
-    def _earlier_stats(self, wid: str) -> DataFrame:
-        """Stored statistics written by other batches (a retried batch must
-        not count its own earlier attempt)."""
-        return (self.spark.read.parquet(self.stats).where(F.col("write_id") != F.lit(wid))
-                .select(*store.STORE_VALUE_COLUMNS, "stat_date"))
+    def _batch_increment(self, wid: str) -> DataFrame:
+        """This batch's increment rows with their day."""
+        days = [n for n in fsutil.list_names(self.spark, self.increments) if n.startswith("day=")]
+        paths = [f"{self.increments}/{d}/write_id={wid}" for d in days
+                 if fsutil.exists(self.spark, f"{self.increments}/{d}/write_id={wid}")]
+        if not paths:
+            return self.spark.createDataFrame([], "window_start bigint, day string")
+        return (self.spark.read.option("basePath", self.increments).parquet(*paths)
+                .select("window_start", F.col("day").cast("string").alias("day")))
+
+    def _earlier_stats(self, wid: str, days: list[str]) -> DataFrame:
+        """Stored statistics of the given days written by other batches (a
+        retried batch must not count its own earlier attempt)."""
+        paths = [f"{self.stats}/stat_date={d}" for d in days
+                 if fsutil.exists(self.spark, f"{self.stats}/stat_date={d}")]
+        if not paths:
+            return self.spark.createDataFrame([], store.STORED_STATS)
+        return (self.spark.read.option("basePath", self.stats).parquet(*paths)
+                .where(F.col("write_id") != F.lit(wid))
+                .select(*store.STORE_VALUE_COLUMNS, F.col("stat_date").cast("date").alias("stat_date")))
 
     # -- readers -----------------------------------------------------------
     def current_stats(self) -> DataFrame:
