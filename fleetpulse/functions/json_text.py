@@ -36,8 +36,19 @@ def member_text(payload: Column, key: str, parsed: Column) -> Column:
     """
     raw = raw_number_text(payload, key)
     same_number = (raw != "") & (raw.try_cast("double") == parsed.try_cast("double"))
-    looks_numeric = parsed.rlike(r"^-?[0-9]")
-    return F.when(looks_numeric & same_number, raw).otherwise(parsed)
+    # Nested so the regular expression is only evaluated behind the cheap
+    # test (a flat AND would let common-subexpression elimination hoist it).
+    return F.when(may_be_reformatted(parsed),
+                  F.when(same_number, raw).otherwise(parsed)).otherwise(parsed)
+
+
+def may_be_reformatted(parsed: Column) -> Column:
+    """Whether Spark's text for a number could differ from its literal.
+
+    Integers come back digit for digit, so only the double form (``3.3``,
+    ``100.0``, ``1.0E-7``) and ``0`` (which ``-0`` becomes) need the raw
+    payload; everything else skips the regular expression."""
+    return parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") | (parsed == "0")
 
 
 def variant_type(v: Column) -> Column:

@@ -125,3 +125,12 @@ def test_redelivery_dedup_keeps_fleet_health(spark, odd_dir):
     msgs = inputs.messages(spark, odd_dir)
     a = fleet_stats(msgs).exceptAll(fleet_stats(first_arrivals(msgs)))
     assert a.count() == 0
+
+
+def test_negative_zero_keeps_its_literal(spark):
+    # made-up payloads
+    raw = spark.createDataFrame([(1, '{"devId":"a","v":-0,"t":1}'), (2, '{"devId":"a","v":"0","t":1}'),
+                                 (3, '{"devId":"a","v":-1.50,"t":1}'), (4, '{"devId":"a","v":1E+2,"t":1}')],
+                                "arrival_seq bigint, payload string")
+    got = {r["arrival_seq"]: r["v"] for r in decode_messages(raw).collect()}
+    assert got == {1: "-0", 2: "0", 3: "-1.50", 4: "1E+2"}
