@@ -248,7 +248,8 @@ def backfill_stats_rounds(spark: SparkSession, tables_dir: str, out_dir: str | N
     files = lines.select("file_name").distinct()
     rounds = files.select("file_name", F.row_number().over(
         Window.orderBy("file_name")).cast("int").alias("round"))
-    late = heartbeats(accepted_lines(lines), params).join(F.broadcast(rounds), "file_name")
+    # One row per file; AQE broadcasts it when its measured size allows.
+    late = heartbeats(accepted_lines(lines), params).join(rounds, "file_name")
     flagged = late.select("round", "dev_id", "t", is_fault(params).alias("_fault"))
     per_round = (with_windows(flagged, "t", params)
                  .groupBy("round", "dev_id", "window_start")
