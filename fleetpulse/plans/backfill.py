@@ -185,14 +185,17 @@ def backfill_stats_exact(spark: SparkSession, tables_dir: str, lo: int | None =
     run = out_dir or new_run_dir(spark, "backfill_stats_exact")
     stored_windows = inputs.device_windows(spark, tables_dir)
     late = inputs.late_messages(spark, tables_dir)
-    merged = merge_late_into(stored_windows, late, params)
+    in_range = F.lit(True)
     if lo is not None:
-        merged = merged.where(F.col("window_start") >= F.lit(lo))
+        in_range = in_range & (F.col("window_start") >= F.lit(lo))
     if hi is not None:
-        merged = merged.where(F.col("window_start") < F.lit(hi))
-    replace_store(merged, f"{run}/device_windows")
-    repaired = with_rates(fleet_window_counts(read_device_windows(spark, f"{run}/device_windows"), params),
-                          params)
+        in_range = in_range & (F.col("window_start") < F.lit(hi))
+    merged = merge_late_into(stored_windows, late, params).where(in_range)
+    # The new store: merged windows in range, other stored rows unchanged.
+    untouched = stored_windows.select(*DEVICE_WINDOW_COLUMNS).where(~in_range)
+    replace_store(merged.unionByName(untouched), f"{run}/device_windows")
+    repaired_windows = read_device_windows(spark, f"{run}/device_windows").where(in_range)
+    repaired = with_rates(fleet_window_counts(repaired_windows, params), params)
     existing = store.read_stats(spark, inputs.stats_path(tables_dir))
     revised = store.with_next_revision(repaired, existing)
     store.append_stats(store.to_stored_rows(revised), f"{run}/window_stats", write_id="backfill")

@@ -114,3 +114,19 @@ def test_additive_is_stored_plus_increments(spark, odd_dir):
                       (F.col("fault_count") + F.coalesce("late_faulty", F.lit(0))).alias("f")))
     got = added.select("window_start", F.col("online_count").alias("o"), F.col("fault_count").alias("f"))
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
+def test_bounded_exact_repair_keeps_other_windows(spark, odd_dir, tmp_path):
+    lo, hi = 1772413200000, 1772418600000
+    out = str(tmp_path / "bounded")
+    stats = backfill.backfill_stats_exact(spark, odd_dir, lo=lo, hi=hi, out_dir=out)
+    assert stats.where(f"window_start < {lo} OR window_start >= {hi}").count() == 0
+    full = backfill.backfill_stats_exact(spark, odd_dir, out_dir=str(tmp_path / "full"))
+    inside = full.where(f"window_start >= {lo} AND window_start < {hi}")
+    assert stats.exceptAll(inside).count() == 0 and inside.exceptAll(stats).count() == 0
+    stored = spark.read.parquet(f"{odd_dir}/device_windows.parquet")
+    written = spark.read.parquet(f"{out}/device_windows")
+    outside = f"window_start < {lo} OR window_start >= {hi}"
+    cols = ["dev_id", "window_start", "window_end", "is_faulty"]
+    assert written.where(outside).exceptAll(stored.where(outside).select(*cols)).count() == 0
+    assert stored.where(outside).select(*cols).exceptAll(written.where(outside)).count() == 0
