@@ -216,3 +216,31 @@ def test_native_stream_golden_replay(spark, tmp_path):
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
     stats = run_native_fleet_stream(spark, message_file_stream(spark, str(folder), 1), str(tmp_path / "w"))
     assert counts_by_window(stats) == ON_TIME
+
+
+class _FailOnce(FleetStreamJob):
+    """Fails the second micro-batch once, after its pending rows and side
+    outputs are written but before its windows are advanced."""
+    failed = False
+
+    def _advance_windows(self, state_batch, batch_id, watermark):
+        if batch_id == 1 and not _FailOnce.failed:
+            _FailOnce.failed = True
+            raise RuntimeError("injected failure")
+        return super()._advance_windows(state_batch, batch_id, watermark)
+
+
+def test_fleet_stream_recovers_from_a_failed_batch(spark, message_parts, tmp_path):
+    _, paths = message_parts
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _feed(paths, str(folder), 4)
+    work = str(tmp_path / "work")
+    with pytest.raises(Exception):
+        _FailOnce(spark, work, bucket_span=1 << 10).run(message_file_stream(spark, str(folder), 1))
+    job = FleetStreamJob(spark, work, bucket_span=1 << 10)
+    job.run(message_file_stream(spark, str(folder), 1))
+    con = _duck_over(str(folder), "device_messages")
+    assert_same_rows(job.stats(), con, jobs.STREAM_RESULT_SQL["fleet_health_stream"])
+    assert_same_rows(job.captured(), con, jobs.STREAM_RESULT_SQL["late_data_capture_stream"])
+    assert job.stats().groupBy("window_start").count().where("count > 1").count() == 0
