@@ -18,7 +18,7 @@ from fleetpulse.session import new_run_dir
 from fleetpulse.sources.device_window_store import read_device_windows, replace_store
 from fleetpulse.sources.tables import materialize, read_table
 
-# Reference SQL pieces: exact floor division and the device-window status of
+# DuckDB statement pieces: exact floor division and the device-window status of
 # a heartbeat set ``hb(dev_id, t, v)``.
 FLOOR_MINUTE = "((t - (((t % 60000) + 60000) % 60000)) // 60000)"
 

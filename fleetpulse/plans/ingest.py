@@ -12,7 +12,7 @@ from fleetpulse.operators.quality import count_reasons
 from fleetpulse.operators.windows import sliding_windows as assign_windows
 from fleetpulse.plans import inputs
 
-# DuckDB reference for accepted and rejected messages over the raw
+# DuckDB statement of accepted and rejected messages over the raw
 # ``device_messages`` table: one JSON object, devId a non-empty string or a
 # number, t an integer (JSON integer or digit string) within 64 bits;
 # number members keep their literal text.
@@ -61,7 +61,7 @@ REJECTED_MESSAGES_SQL = f"""
 SELECT arrival_seq, payload, reason FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL
 """
 
-# DuckDB reference for decoded late lines over the ``late_lines`` table.
+# DuckDB statement of decoded late lines over the ``late_lines`` table.
 DECODED_LINES_SQL = r"""
 SELECT file_name, line_no, line,
        CASE WHEN len(string_split(line, ',')) < 6 THEN 'too_short'

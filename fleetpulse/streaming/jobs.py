@@ -213,7 +213,7 @@ def backfill_stats_stream(spark: SparkSession, tables_dir: str,
     return repair.current_stats().select(*STATS_COLUMNS)
 
 
-def _reference_sql() -> dict[str, str]:
+def _expected_sql() -> dict[str, str]:
     """DuckDB statements of the final results, over the raw tables."""
     from fleetpulse.plans.backfill import BACKFILL_STATS_EXACT_SQL
     from fleetpulse.plans.health import FLOOR_MINUTE
@@ -267,7 +267,7 @@ def _reference_sql() -> dict[str, str]:
     }
 
 
-STREAM_RESULT_SQL = _reference_sql()
+STREAM_RESULT_SQL = _expected_sql()
 FLEET_HEALTH_STREAM_SQL = STREAM_RESULT_SQL["fleet_health_stream"]
 DEVICE_WINDOW_STATUS_STREAM_SQL = STREAM_RESULT_SQL["device_window_status_stream"]
 ONLINE_FAULT_JOIN_STREAM_SQL = STREAM_RESULT_SQL["online_fault_join_stream"]

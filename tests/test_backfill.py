@@ -91,7 +91,7 @@ def test_golden_additive_repair(spark):
     ("backfill_stats_additive", backfill.BACKFILL_STATS_ADDITIVE_SQL),
     ("backfill_stats_rounds", backfill.BACKFILL_STATS_ROUNDS_SQL),
 ])
-def test_against_reference(spark, odd_dir, name, sql):
+def test_against_duckdb(spark, odd_dir, name, sql):
     assert_same_rows(getattr(backfill, name)(spark, odd_dir), duck(odd_dir), sql)
 
 

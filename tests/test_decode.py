@@ -105,7 +105,7 @@ def test_late_lines(spark):
     ("filter_faults", ingest.FAULT_HEARTBEATS_SQL),
     ("sliding_windows", ingest.SLIDING_WINDOWS_SQL),
 ])
-def test_against_reference(spark, odd_dir, name, sql):
+def test_against_duckdb(spark, odd_dir, name, sql):
     assert_same_rows(getattr(ingest, name)(spark, odd_dir), duck(odd_dir), sql)
 
 

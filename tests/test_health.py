@@ -69,7 +69,7 @@ def test_fault_count_never_exceeds_online(spark, odd_dir):
     ("fleet_health_events_view", health.FLEET_HEALTH_EVENTS_VIEW_SQL),
 ])
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_against_reference(spark, data_root, name, sql, scale):
+def test_against_duckdb(spark, data_root, name, sql, scale):
     tables = f"{data_root}/{scale}"
     assert_same_rows(getattr(health, name)(spark, tables), duck(tables), sql)
 

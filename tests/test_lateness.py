@@ -46,7 +46,7 @@ def test_watermark_never_decreases(spark, odd_dir):
     ("late_impact_by_window", lateness.LATE_IMPACT_BY_WINDOW_SQL),
 ])
 @pytest.mark.parametrize("span", [1 << 22, 1 << 12])
-def test_against_reference(spark, odd_dir, name, sql, span):
+def test_against_duckdb(spark, odd_dir, name, sql, span):
     assert_same_rows(getattr(lateness, name)(spark, odd_dir, bucket_span=span), duck(odd_dir), sql)
 
 

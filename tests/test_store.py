@@ -25,7 +25,7 @@ from tests.compare import assert_same_rows, duck
     ("fleet_rates", store.FLEET_RATES_SQL),
     ("fleet_rates_truncated", store.FLEET_RATES_TRUNCATED_SQL),
 ])
-def test_against_reference(spark, odd_dir, name, sql):
+def test_against_duckdb(spark, odd_dir, name, sql):
     assert_same_rows(getattr(store, name)(spark, odd_dir), duck(odd_dir), sql)
 
 
