@@ -17,9 +17,6 @@ from pyspark.sql import Column, functions as F
 # A JSON number literal (RFC 8259 grammar).
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
-_NUMERIC_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-_INTEGRAL_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
 
 def raw_number_text(payload: Column, key: str) -> Column:
     """The literal text of a number held by member ``key`` ('' if none)."""
@@ -49,24 +46,3 @@ def may_be_reformatted(parsed: Column) -> Column:
     ``100.0``, ``1.0E-7``) and ``0`` (which ``-0`` becomes) need the raw
     payload; everything else skips the regular expression."""
     return parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") | (parsed == "0")
-
-
-def variant_type(v: Column) -> Column:
-    """Type name of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), ..."""
-    return F.schema_of_variant(v)
-
-
-def is_numeric_type(type_name: Column) -> Column:
-    return type_name.isin(*_NUMERIC_VARIANT_TYPES) | type_name.startswith("DECIMAL")
-
-
-def is_integral_type(type_name: Column) -> Column:
-    return type_name.isin(*_INTEGRAL_VARIANT_TYPES)
-
-
-def variant_as_text(payload: Column, key: str, v: Column) -> Column:
-    """A string member's value, or a number member's JSON text, else null."""
-    kind = variant_type(v)
-    as_string = F.try_variant_get(v, "$", "string")
-    return (F.when(kind == "STRING", as_string)
-            .when(is_numeric_type(kind), member_text(payload, key, as_string)))

@@ -12,16 +12,16 @@ RAW_MESSAGE = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
-# The six keys of a telemetry payload.  devId and t are read as VARIANT so
-# that their JSON type (string, integer, decimal, ...) stays visible; the
-# other members are read as text.  _corrupt_record flags unparsable input.
+# The six keys of a telemetry payload, all read as text: a string member
+# gives its value, any other member its JSON text as Spark writes it (2 as
+# "2", 2.0 as "2.0", true as "true").  _corrupt_record flags unparsable input.
 PAYLOAD = T.StructType([
-    T.StructField("devId", T.VariantType()),
+    T.StructField("devId", T.StringType()),
     T.StructField("sId", T.StringType()),
     T.StructField("metric", T.StringType()),
     T.StructField("v", T.StringType()),
     T.StructField("unit", T.StringType()),
-    T.StructField("t", T.VariantType()),
+    T.StructField("t", T.StringType()),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 

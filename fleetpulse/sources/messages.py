@@ -15,11 +15,12 @@ needs both should persist it (or run inside ``foreachBatch``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetpulse.functions.integers import strict_long
-from fleetpulse.functions.json_text import (
-    is_integral_type, is_numeric_type, member_text, variant_as_text, variant_type)
+from fleetpulse.functions.json_text import member_text
 from fleetpulse.schemas import PAYLOAD
 
 # Jackson options that make Spark's JSON reader strict about syntax.
@@ -52,18 +53,25 @@ def decode_messages(raw: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add the six telemetry fields and ``reason`` (null when accepted).
 
     All input columns are kept, so callers can carry arrival_seq, offsets or
-    receive times along."""
+    receive times along.
+
+    Every member is read as text.  ``t`` is accepted when that text is an
+    optional sign and digits within 64 bits: a JSON integer prints as its
+    digits while a float prints with a point or exponent (``1000.0``), and
+    booleans, objects and arrays print as other text, so the one pattern
+    accepts exactly JSON integers and digit strings.  ``devId`` is rejected
+    when empty or null, and when it prints as ``true``, ``false``, an object
+    or an array unless the payload holds it as a quoted string."""
     payload = F.col(payload_col)
     parsed = raw.withColumn("_j", F.from_json(payload, PAYLOAD, JSON_OPTIONS))
     j = F.col("_j")
-    dev_type = variant_type(j["devId"])
-    t_type = variant_type(j["t"])
-    dev_text = variant_as_text(payload, "devId", j["devId"])
-    t_value = (F.when(is_integral_type(t_type), F.try_variant_get(j["t"], "$", "bigint"))
-               .when(t_type == "STRING", strict_long(F.try_variant_get(j["t"], "$", "string"))))
+    dev_text = member_text(payload, "devId", j["devId"])
+    t_value = strict_long(j["t"])
     is_object = (j.isNotNull() & j["_corrupt_record"].isNull()
                  & _looks_like_one_object(payload))
-    has_device = ((dev_type == "STRING") & (dev_text != "")) | is_numeric_type(dev_type)
+    has_device = (dev_text.isNotNull() & (dev_text != "")
+                  & F.when(_prints_like_non_scalar(dev_text), _holds_string(payload, "devId"))
+                  .otherwise(F.lit(True)))
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
               .when(~F.coalesce(has_device, F.lit(False)), F.lit(NO_DEVICE))
               .when(t_value.isNull(), F.lit(BAD_TIME)))
@@ -79,6 +87,16 @@ def decode_messages(raw: DataFrame, payload_col: str = "payload") -> DataFrame:
     return parse_once(decoded)
 
 
+def _prints_like_non_scalar(text: Column) -> Column:
+    """Text Spark gives a boolean, object or array member."""
+    return text.isin("true", "false") | text.startswith("{") | text.startswith("[")
+
+
+def _holds_string(payload: Column, key: str) -> Column:
+    """Whether the payload holds member ``key`` as a quoted string."""
+    return payload.rlike(r'"' + re.escape(key) + r'"\s*:\s*"')
+
+
 def parse_once(df: DataFrame) -> DataFrame:
     """Fence the decoded columns behind a one-row generator.
 
