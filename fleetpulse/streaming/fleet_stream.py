@@ -74,6 +74,15 @@ def batch_id_text(batch_id: int) -> str:
 
 
 class FleetStreamJob:
+    """The fleet-health stream over one work folder.
+
+    ``outputs`` selects what is written besides the open-window state:
+    ``stats`` (revision 0 of the statistics store), ``device_windows``
+    (closed per-device windows), ``late`` (side output), ``capture`` (late
+    records and comma-separated files), ``fork_join`` (two-branch rates) and
+    ``running_totals`` (updated totals per touched window and batch).
+    """
+
     def __init__(self, spark: SparkSession, work_dir: str, params: FleetParams = DEFAULT_PARAMS,
                  outputs: frozenset[str] = ALL_OUTPUTS, bucket_span: int = DEFAULT_BUCKET_SPAN):
         unknown = set(outputs) - ALL_OUTPUTS
