@@ -55,8 +55,7 @@ def fleet_health_stream(spark: SparkSession, tables_dir: str,
                         params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
     """Per closed window: online and faulty device counts and rates from the
     message stream, each window emitted once (revision 0 of the store)."""
-    job = _fleet_job(spark, tables_dir, "fleet_health_stream",
-                     {"stats", "late", "device_windows"}, params)
+    job = _fleet_job(spark, tables_dir, "fleet_health_stream", {"stats", "late"}, params)
     return job.stats()
 
 
