@@ -197,11 +197,14 @@ def device_window_status(spark: SparkSession, tables_dir: str,
 
 def online_devices_per_window(spark: SparkSession, tables_dir: str,
                               params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """Final number of distinct online devices per sliding window."""
     return online_totals(inputs.messages(spark, tables_dir), params)
 
 
 def faulty_devices_per_window(spark: SparkSession, tables_dir: str,
                               params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """Final number of distinct devices reporting a fault per sliding window;
+    windows without a fault give no row."""
     return faulty_totals(inputs.messages(spark, tables_dir), params)
 
 

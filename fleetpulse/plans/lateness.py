@@ -64,7 +64,7 @@ FROM dw GROUP BY window_start
 """
 
 
-def decoded_for_watermark(spark: SparkSession, tables_dir: str, columns: list[str],
+def _decoded_for_watermark(spark: SparkSession, tables_dir: str, columns: list[str],
                           label: str) -> DataFrame:
     """Accepted messages with the given columns, written once.
 
@@ -79,7 +79,7 @@ def event_time_watermark(spark: SparkSession, tables_dir: str,
                          bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """The watermark each accepted message saw on arrival (every metric
     counts, in arrival_seq order)."""
-    msgs = decoded_for_watermark(spark, tables_dir, ["arrival_seq", "t"], "event_time_watermark")
+    msgs = _decoded_for_watermark(spark, tables_dir, ["arrival_seq", "t"], "event_time_watermark")
     return (with_arrival_watermark(msgs, params, bucket_span=bucket_span)
             .select("arrival_seq", "t", "watermark"))
 
@@ -89,7 +89,7 @@ def late_data_split(spark: SparkSession, tables_dir: str,
                     bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Every accepted heartbeat with how many of its windows had closed when
     it arrived; is_late means all of them."""
-    msgs = decoded_for_watermark(spark, tables_dir, ["arrival_seq", "dev_id", "metric", "v", "t"],
+    msgs = _decoded_for_watermark(spark, tables_dir, ["arrival_seq", "dev_id", "metric", "v", "t"],
                                  "late_data_split")
     return (classify(msgs, params, bucket_span)
             .select("arrival_seq", "dev_id", "v", "t", "watermark", "missed_windows", "is_late"))
@@ -99,7 +99,7 @@ def late_side_output(spark: SparkSession, tables_dir: str,
                      params: FleetParams = DEFAULT_PARAMS,
                      bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Heartbeats that arrived after all their windows had closed."""
-    msgs = decoded_for_watermark(spark, tables_dir, list(inputs.MESSAGE_COLUMNS), "late_side_output")
+    msgs = _decoded_for_watermark(spark, tables_dir, list(inputs.MESSAGE_COLUMNS), "late_side_output")
     return (classify(msgs, params, bucket_span).where(F.col("is_late"))
             .select("arrival_seq", "dev_id", "sensor_id", "metric", "v", "unit", "t"))
 
@@ -135,7 +135,7 @@ def late_impact_by_window(spark: SparkSession, tables_dir: str,
                           bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Per window: complete counts next to on-time counts, i.e. what a
     backfill must repair."""
-    msgs = decoded_for_watermark(spark, tables_dir, ["arrival_seq", "dev_id", "metric", "v", "t"],
+    msgs = _decoded_for_watermark(spark, tables_dir, ["arrival_seq", "dev_id", "metric", "v", "t"],
                                  "late_impact_by_window")
     status = on_time_device_windows(classify(msgs, params, bucket_span), params)
     return (status.groupBy("window_start")
