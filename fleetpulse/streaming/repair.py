@@ -87,7 +87,11 @@ class IncrementalRepair:
         mine = self._batch_increment(wid)
         days = sorted({r["day"] for r in mine.select("day").distinct().collect()})
         affected = mine.select("window_start").distinct()
-        rows = (self.base.join(affected, "window_start", "left_semi")
+        # The touched range as a plain predicate lets the scan of the starting
+        # store skip row groups before the semi join.
+        lo, hi = mine.agg(F.min("window_start"), F.max("window_start")).first()
+        base = self.base if lo is None else self.base.where(F.col("window_start").between(lo, hi))
+        rows = (base.join(affected, "window_start", "left_semi")
                 .unionByName(self._increment_rows(days).join(affected, "window_start", "left_semi")))
         restated = with_rates(fleet_window_counts(merge_device_windows(rows, self.params), self.params),
                               self.params)
