@@ -60,8 +60,17 @@ def _feed(paths, folder, upto):
             os.utime(target, (stat.st_mtime, stat.st_mtime))
 
 
-def test_fleet_stream_batches_and_restart(spark, message_parts, tmp_path):
-    folder, paths = message_parts
+@pytest.fixture(scope="module")
+def odd_message_parts(odd_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd_messages"))
+    table = pq.read_table(f"{odd_dir}/device_messages.parquet")
+    staged = str(tmp_path_factory.mktemp("odd_staged"))
+    return folder, _write_parts(table, staged, 4, "arrival_seq")
+
+
+@pytest.mark.parametrize("parts", ["message_parts", "odd_message_parts"])
+def test_fleet_stream_batches_and_restart(spark, request, parts, tmp_path):
+    folder, paths = request.getfixturevalue(parts)
     work = str(tmp_path / "fleet")
     _feed(paths, folder, 2)
     FleetStreamJob(spark, work, bucket_span=1 << 10).run(message_file_stream(spark, folder, 1))
