@@ -26,17 +26,35 @@ from fleetpulse.functions.integers import floor_to_multiple
 from fleetpulse.functions.windows import missed_window_count
 from fleetpulse.operators.heartbeats import is_heartbeat
 
-# Contiguous arrival_seq values per bucket.  A bucket is sorted by one task;
-# the number of buckets (rows of the prefix table) is the span divided by it.
-DEFAULT_BUCKET_SPAN = 1 << 22
+# ``bucket_span`` is the number of contiguous arrival_seq values per
+# bucket.  None chooses it from the data: about TARGET_BUCKET_ROWS rows per
+# bucket (one task sorts a bucket), and never more than MAX_BUCKETS buckets,
+# which bounds the per-bucket prefix table so it can be broadcast.
+DEFAULT_BUCKET_SPAN = None
+TARGET_BUCKET_ROWS = 1 << 21
+MAX_BUCKETS = 1 << 16
+
+
+def choose_bucket_span(rows: DataFrame, order_col: str = "arrival_seq",
+                       target_rows: int = TARGET_BUCKET_ROWS, max_buckets: int = MAX_BUCKETS) -> int:
+    """A bucket span giving about ``target_rows`` rows per bucket and at most
+    ``max_buckets`` buckets (one small aggregate over the order column)."""
+    lo, hi, n = rows.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
+    if not n:
+        return 1
+    span = int(hi) - int(lo) + 1
+    by_rows = span * target_rows // n
+    by_count = -(-span // max_buckets)
+    return max(1, by_rows, by_count)
 
 
 def with_arrival_watermark(rows: DataFrame, params: FleetParams = DEFAULT_PARAMS,
                            carried_max: Column | int | None = None,
                            order_col: str = "arrival_seq", time_col: str = "t",
-                           bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
+                           bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Add ``watermark``: what each row saw on arrival."""
-    bucketed = rows.withColumn("_bucket", floor_to_multiple(F.col(order_col), bucket_span))
+    span = bucket_span or choose_bucket_span(rows, order_col)
+    bucketed = rows.withColumn("_bucket", floor_to_multiple(F.col(order_col), span))
     in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
     ranked = (bucketed
               .withColumn("_before_in_bucket",
@@ -50,7 +68,9 @@ def with_arrival_watermark(rows: DataFrame, params: FleetParams = DEFAULT_PARAMS
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket")
                             .rowsBetween(Window.unboundedPreceding, -1)).alias("_before_bucket"))
-    joined = ranked.join(prefix, "_bucket", "left")
+    # At most span / bucket_span + 1 rows: bounded by MAX_BUCKETS when the
+    # span is chosen from the data, so broadcasting it is safe.
+    joined = ranked.join(F.broadcast(prefix) if bucket_span is None else prefix, "_bucket", "left")
     carried = F.lit(None).cast("bigint") if carried_max is None else (
         carried_max if isinstance(carried_max, Column) else F.lit(carried_max).cast("bigint"))
     seen = F.greatest(F.lit(0).cast("bigint"), F.col("_before_bucket"),
@@ -70,7 +90,7 @@ def classify_lateness(rows_with_watermark: DataFrame,
 
 
 def late_data_split(messages: DataFrame, params: FleetParams = DEFAULT_PARAMS,
-                    bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
+                    bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Every heartbeat with the watermark it saw and how many of its windows
     it missed.  The watermark is driven by messages of every metric."""
     marked = with_arrival_watermark(messages, params, bucket_span=bucket_span)

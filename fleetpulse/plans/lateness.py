@@ -76,7 +76,7 @@ def _decoded_for_watermark(spark: SparkSession, tables_dir: str, columns: list[s
 
 def event_time_watermark(spark: SparkSession, tables_dir: str,
                          params: FleetParams = DEFAULT_PARAMS,
-                         bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
+                         bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """The watermark each accepted message saw on arrival (every metric
     counts, in arrival_seq order)."""
     msgs = _decoded_for_watermark(spark, tables_dir, ["arrival_seq", "t"], "event_time_watermark")
@@ -86,7 +86,7 @@ def event_time_watermark(spark: SparkSession, tables_dir: str,
 
 def late_data_split(spark: SparkSession, tables_dir: str,
                     params: FleetParams = DEFAULT_PARAMS,
-                    bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
+                    bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Every accepted heartbeat with how many of its windows had closed when
     it arrived; is_late means all of them."""
     msgs = _decoded_for_watermark(spark, tables_dir, ["arrival_seq", "dev_id", "metric", "v", "t"],
@@ -97,7 +97,7 @@ def late_data_split(spark: SparkSession, tables_dir: str,
 
 def late_side_output(spark: SparkSession, tables_dir: str,
                      params: FleetParams = DEFAULT_PARAMS,
-                     bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
+                     bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Heartbeats that arrived after all their windows had closed."""
     msgs = _decoded_for_watermark(spark, tables_dir, list(inputs.MESSAGE_COLUMNS), "late_side_output")
     return (classify(msgs, params, bucket_span).where(F.col("is_late"))
@@ -106,7 +106,7 @@ def late_side_output(spark: SparkSession, tables_dir: str,
 
 def late_rows_by_device(spark: SparkSession, tables_dir: str,
                         params: FleetParams = DEFAULT_PARAMS,
-                        bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
+                        bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Per device: heartbeats, and how many arrived partly or fully late."""
     split = late_data_split(spark, tables_dir, params, bucket_span)
     n = params.windows_per_event
@@ -132,7 +132,7 @@ def on_time_device_windows(classified: DataFrame, params: FleetParams = DEFAULT_
 
 def late_impact_by_window(spark: SparkSession, tables_dir: str,
                           params: FleetParams = DEFAULT_PARAMS,
-                          bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
+                          bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:
     """Per window: complete counts next to on-time counts, i.e. what a
     backfill must repair."""
     msgs = _decoded_for_watermark(spark, tables_dir, ["arrival_seq", "dev_id", "metric", "v", "t"],

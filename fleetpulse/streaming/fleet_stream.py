@@ -84,7 +84,7 @@ class FleetStreamJob:
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, params: FleetParams = DEFAULT_PARAMS,
-                 outputs: frozenset[str] = ALL_OUTPUTS, bucket_span: int = DEFAULT_BUCKET_SPAN):
+                 outputs: frozenset[str] = ALL_OUTPUTS, bucket_span: int | None = DEFAULT_BUCKET_SPAN):
         unknown = set(outputs) - ALL_OUTPUTS
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}")

@@ -37,7 +37,7 @@ def _messages_stream(spark: SparkSession, tables_dir: str, max_files: int | None
 
 def run_fleet_stream(spark: SparkSession, messages: DataFrame, work_dir: str,
                      params: FleetParams = DEFAULT_PARAMS, outputs=None,
-                     bucket_span: int = DEFAULT_BUCKET_SPAN) -> FleetStreamJob:
+                     bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> FleetStreamJob:
     """Run the fleet-health stream over ``messages`` until no input is left."""
     from fleetpulse.streaming.fleet_stream import ALL_OUTPUTS
     job = FleetStreamJob(spark, work_dir, params, outputs or ALL_OUTPUTS, bucket_span)

@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, duck
 from tests.golden import GOLDEN, golden_messages
 
 
-@pytest.mark.parametrize("span", [1 << 22, 2, 4])
+@pytest.mark.parametrize("span", [None, 1 << 22, 2, 4])
 def test_golden_missed_windows(spark, span):
     split = late_data_split(golden_messages(spark), bucket_span=span)
     got = {r["arrival_seq"]: r["missed_windows"] for r in split.collect()}
@@ -45,7 +45,7 @@ def test_watermark_never_decreases(spark, odd_dir):
     ("late_rows_by_device", lateness.LATE_ROWS_BY_DEVICE_SQL),
     ("late_impact_by_window", lateness.LATE_IMPACT_BY_WINDOW_SQL),
 ])
-@pytest.mark.parametrize("span", [1 << 22, 1 << 12])
+@pytest.mark.parametrize("span", [None, 1 << 22, 1 << 12])
 def test_against_duckdb(spark, odd_dir, name, sql, span):
     assert_same_rows(getattr(lateness, name)(spark, odd_dir, bucket_span=span), duck(odd_dir), sql)
 
