@@ -253,3 +253,22 @@ def test_fleet_stream_recovers_from_a_failed_batch(spark, message_parts, tmp_pat
     assert_same_rows(job.stats(), con, jobs.STREAM_RESULT_SQL["fleet_health_stream"])
     assert_same_rows(job.captured(), con, jobs.STREAM_RESULT_SQL["late_data_capture_stream"])
     assert job.stats().groupBy("window_start").count().where("count > 1").count() == 0
+
+
+def test_captured_late_files_stream_into_backfill(spark, small_dir, tmp_path):
+    """The late files the fleet stream writes, read back as a text-file
+    stream by the backfill job, repair the on-time store to the batch
+    answer."""
+    from fleetpulse.plans.health import fleet_health_batch
+    from fleetpulse.streaming.sources import late_text_stream
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "m.parquet").write_bytes(open(f"{small_dir}/device_messages.parquet", "rb").read())
+    fleet = FleetStreamJob(spark, str(tmp_path / "fleet"))
+    fleet.run(message_file_stream(spark, str(folder)))
+    lines = late_text_stream(spark, fleet.late_files_path() + "/*/")
+    repair = jobs.run_backfill_stream(spark, lines, fleet.device_windows(), str(tmp_path / "repair"))
+    cols = ["online_count", "fault_count", "window_start", "window_end"]
+    got = repair.current_stats().select(*cols)
+    want = fleet_health_batch(spark, small_dir).select(*cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
