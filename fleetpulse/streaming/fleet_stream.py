@@ -20,6 +20,11 @@ not miss (see ``fleetpulse.operators.watermark``).  It runs as
    is emitted exactly once: its device windows to the device store and its
    statistics to the statistics store as revision 0, and it leaves the state
 
+Arrival order is the order of micro-batches, and within a batch the order
+of arrival_seq; files must therefore be added to a file source in arrival
+order.  (With Kafka, a batch's rows are ordered by the derived arrival_seq,
+see ``streaming.sources.message_kafka_stream``.)
+
 The state a batch reads is the snapshot of the batch before it, so its size
 is bounded by devices times open windows and no batch lists the folders of
 older batches.  Every write is keyed by the batch id and replaces only what
