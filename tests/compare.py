@@ -25,6 +25,17 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _in_utc(df: pd.DataFrame, session_tz: str) -> pd.DataFrame:
+    """Spark hands timestamps to pandas as naive times in the session time
+    zone; turn them into naive UTC times like DuckDB's."""
+    out = df.copy()
+    for col in out.columns:
+        series = out[col]
+        if pd.api.types.is_datetime64_any_dtype(series) and getattr(series.dt, "tz", None) is None:
+            out[col] = series.dt.tz_localize(session_tz).dt.tz_convert("UTC").dt.tz_localize(None)
+    return out
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for col in out.columns:
@@ -79,7 +90,7 @@ def _same(a, b, tol: float) -> bool:
 def assert_same_rows(spark_df, con, sql: str, tol: float = 1e-9, limit_report: int = 5) -> int:
     """Rows of the Spark DataFrame equal the rows of the DuckDB query
     (as multisets, floats within a relative tolerance).  Returns the count."""
-    got = spark_df.toPandas()
+    got = _in_utc(spark_df.toPandas(), spark_df.sparkSession.conf.get("spark.sql.session.timeZone"))
     want = con.execute(sql).fetchdf()
     columns = list(got.columns)
     assert sorted(columns) == sorted(want.columns), (columns, list(want.columns))
