@@ -272,3 +272,18 @@ def test_captured_late_files_stream_into_backfill(spark, small_dir, tmp_path):
     got = repair.current_stats().select(*cols)
     want = fleet_health_batch(spark, small_dir).select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_memory_sink_preview(spark, message_parts, tmp_path):
+    from fleetpulse.streaming.native import native_fleet_stats
+    from fleetpulse.streaming.sinks import start_sink
+    _, paths = message_parts
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _feed(paths, str(folder), 4)
+    query = start_sink(native_fleet_stats(message_file_stream(spark, str(folder))), "memory",
+                       str(tmp_path / "ck"), query_name="fleet_preview", available_now=True)
+    query.awaitTermination()
+    preview = spark.sql("SELECT * FROM fleet_preview")
+    assert preview.count() > 0
+    assert preview.where("fault_count > online_count").count() == 0
