@@ -176,7 +176,12 @@ def test_backfill_stream_with_repeated_file_and_restart(spark, odd_dir, tmp_path
     con.execute(f"CREATE VIEW device_windows AS SELECT * FROM read_parquet('{odd_dir}/device_windows.parquet')")
     assert_same_rows(repair.current_stats().select("online_rate", "fault_rate", "online_count", "fault_count",
                                                    "fleet_size", "window_start", "window_end"),
-                     con, BACKFILL_STATS_EXACT_SQL.replace("FROM late_lines", "FROM (SELECT DISTINCT * FROM late_lines)"))
+                     con, BACKFILL_STATS_EXACT_SQL)
+    from fleetpulse.plans.backfill import merge_late_into
+    lines = spark.read.parquet(f"{odd_dir}/late_lines.parquet")
+    expected = merge_late_into(base, accepted_lines(lines))
+    merged = repair.device_windows()
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
 
 
 def test_archive_and_source_survive_restart(spark, message_parts, tmp_path):
