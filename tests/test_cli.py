@@ -32,5 +32,5 @@ def test_run_with_arguments(spark, small_dir, capsys):
                      "--arg", "end=2026-03-02 01:00:00"]) == 0
     import duckdb
     want = duckdb.sql(f"SELECT count(DISTINCT window_start) FROM '{small_dir}/window_stats.parquet' "
-                      "WHERE window_start >= 1772409600000 AND window_start < 1772413200000").fetchone()[0]
+                      "WHERE window_start >= 1772409600000 AND window_start < 1772413200000").fetchall()[0][0]
     assert capsys.readouterr().out.strip() == str(want)
