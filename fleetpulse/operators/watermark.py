@@ -10,10 +10,10 @@ that finds a window closed is lost from it ("missed").  Missing all of its
 windows makes it late.
 
 A running maximum over a global order would put every row in one task.
-Instead rows are cut into contiguous arrival_seq buckets: each bucket is
-sorted on its own task for the running maximum inside it, the per-bucket
-maxima (one row per bucket) are turned into an exclusive prefix maximum, and
-that small table is joined back on the bucket id.  A streaming job passes
+Instead rows are cut into contiguous, equal-frequency arrival_seq buckets:
+each bucket is sorted on its own task for the running maximum inside it, the
+per-bucket maxima (one row per bucket) are turned into an exclusive prefix
+maximum, and that small table is joined back on the bucket id.  A streaming job passes
 the maximum carried over from earlier micro-batches as ``carried_max``.
 """
 
@@ -26,35 +26,47 @@ from fleetpulse.functions.integers import floor_to_multiple
 from fleetpulse.functions.windows import missed_window_count
 from fleetpulse.operators.heartbeats import is_heartbeat
 
-# ``bucket_span`` is the number of contiguous arrival_seq values per
-# bucket.  None chooses it from the data: about TARGET_BUCKET_ROWS rows per
-# bucket (one task sorts a bucket), and never more than MAX_BUCKETS buckets,
-# which bounds the per-bucket prefix table so it can be broadcast.
+# ``bucket_span`` is the number of contiguous arrival_seq values per bucket.
+# None (the default) cuts equal-frequency buckets instead: about
+# TARGET_BUCKET_ROWS rows each (one task sorts a bucket) and at most
+# MAX_BUCKETS of them, which bounds the per-bucket prefix table so it can be
+# broadcast.  Equal-frequency buckets stay balanced however unevenly the
+# sequence numbers are spread (gaps, bursts, clock-derived sequences).
 DEFAULT_BUCKET_SPAN = None
 TARGET_BUCKET_ROWS = 1 << 21
 MAX_BUCKETS = 1 << 16
 
 
-def choose_bucket_span(rows: DataFrame, order_col: str = "arrival_seq",
-                       target_rows: int = TARGET_BUCKET_ROWS, max_buckets: int = MAX_BUCKETS) -> int:
-    """A bucket span giving about ``target_rows`` rows per bucket and at most
-    ``max_buckets`` buckets (one small aggregate over the order column)."""
-    lo, hi, n = rows.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    if not n:
-        return 1
-    span = int(hi) - int(lo) + 1
-    by_rows = span * target_rows // n
-    by_count = -(-span // max_buckets)
-    return max(1, by_rows, by_count)
+def with_quantile_buckets(rows: DataFrame, order_col: str = "arrival_seq",
+                          target_rows: int = TARGET_BUCKET_ROWS,
+                          max_buckets: int = MAX_BUCKETS) -> DataFrame:
+    """Add ``_bucket``: contiguous ranges of ``order_col`` holding about
+    ``target_rows`` rows each, numbered in order.
+
+    Splits come from approximate quantiles of the order column (one pass);
+    each row then finds its bucket by binary search in the JVM."""
+    from pyspark.ml.feature import QuantileDiscretizer
+
+    n = rows.agg(F.count(F.lit(1))).first()[0]
+    k = max(1, min(max_buckets, -(-n // target_rows)))
+    if k == 1:
+        return rows.withColumn("_bucket", F.lit(0.0))
+    keyed = rows.withColumn("_seq", F.col(order_col).cast("double"))
+    model = QuantileDiscretizer(numBuckets=k, inputCol="_seq", outputCol="_bucket",
+                                relativeError=min(0.25 / k, 1e-3), handleInvalid="keep").fit(keyed)
+    return model.transform(keyed).drop("_seq")
 
 
 def with_arrival_watermark(rows: DataFrame, params: FleetParams = DEFAULT_PARAMS,
                            carried_max: Column | int | None = None,
                            order_col: str = "arrival_seq", time_col: str = "t",
-                           bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:
+                           bucket_span: int | None = DEFAULT_BUCKET_SPAN,
+                           bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Add ``watermark``: what each row saw on arrival."""
-    span = bucket_span or choose_bucket_span(rows, order_col)
-    bucketed = rows.withColumn("_bucket", floor_to_multiple(F.col(order_col), span))
+    if bucket_span is None:
+        bucketed = with_quantile_buckets(rows, order_col, bucket_rows)
+    else:
+        bucketed = rows.withColumn("_bucket", floor_to_multiple(F.col(order_col), bucket_span))
     in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
     ranked = (bucketed
               .withColumn("_before_in_bucket",
@@ -68,8 +80,8 @@ def with_arrival_watermark(rows: DataFrame, params: FleetParams = DEFAULT_PARAMS
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket")
                             .rowsBetween(Window.unboundedPreceding, -1)).alias("_before_bucket"))
-    # At most span / bucket_span + 1 rows: bounded by MAX_BUCKETS when the
-    # span is chosen from the data, so broadcasting it is safe.
+    # With equal-frequency buckets the table has at most MAX_BUCKETS rows, so
+    # broadcasting it is safe; explicit spans leave the choice to AQE.
     joined = ranked.join(F.broadcast(prefix) if bucket_span is None else prefix, "_bucket", "left")
     carried = F.lit(None).cast("bigint") if carried_max is None else (
         carried_max if isinstance(carried_max, Column) else F.lit(carried_max).cast("bigint"))
@@ -90,8 +102,9 @@ def classify_lateness(rows_with_watermark: DataFrame,
 
 
 def late_data_split(messages: DataFrame, params: FleetParams = DEFAULT_PARAMS,
-                    bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:
+                    bucket_span: int | None = DEFAULT_BUCKET_SPAN,
+                    bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Every heartbeat with the watermark it saw and how many of its windows
     it missed.  The watermark is driven by messages of every metric."""
-    marked = with_arrival_watermark(messages, params, bucket_span=bucket_span)
+    marked = with_arrival_watermark(messages, params, bucket_span=bucket_span, bucket_rows=bucket_rows)
     return classify_lateness(marked.where(is_heartbeat(params)), params)

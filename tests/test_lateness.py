@@ -16,7 +16,7 @@ from tests.golden import GOLDEN, golden_messages
 
 @pytest.mark.parametrize("span", [None, 1 << 22, 2, 4])
 def test_golden_missed_windows(spark, span):
-    split = late_data_split(golden_messages(spark), bucket_span=span)
+    split = late_data_split(golden_messages(spark), bucket_span=span, bucket_rows=3)
     got = {r["arrival_seq"]: r["missed_windows"] for r in split.collect()}
     expected = {r[0]: r[7] for r in GOLDEN if r[7] is not None}
     assert got == expected
@@ -28,7 +28,7 @@ def test_first_arrival_and_far_future(spark):
     # made-up rows: a clock far ahead lifts every later watermark
     df = spark.createDataFrame([(1, 5000), (2, 4_000_000_000_000), (3, 6000), (4, 1000)],
                                "arrival_seq bigint, t bigint")
-    got = {r["arrival_seq"]: r["watermark"] for r in with_arrival_watermark(df, bucket_span=2).collect()}
+    got = {r["arrival_seq"]: r["watermark"] for r in with_arrival_watermark(df, bucket_rows=1).collect()}
     assert got == {1: -10000, 2: -5000, 3: 4_000_000_000_000 - 10000, 4: 4_000_000_000_000 - 10000}
 
 

@@ -54,10 +54,11 @@ def test_merge_is_idempotent_on_stored_windows(spark, odd_dir):
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.integers(0, 10_000), st.integers(-200_000, 2_000_000)),
                 min_size=1, max_size=40, unique_by=lambda r: r[0]),
-       st.sampled_from([1, 3, 64, 1 << 22]))
+       st.sampled_from([1, 3, 64, 1 << 22, None]))
 def test_bucketed_watermark_equals_global_running_max(spark, rows, span):
     df = spark.createDataFrame(rows, "arrival_seq bigint, t bigint")
-    got = {r["arrival_seq"]: r["watermark"] for r in with_arrival_watermark(df, bucket_span=span).collect()}
+    marked = with_arrival_watermark(df, bucket_span=span, bucket_rows=4)
+    got = {r["arrival_seq"]: r["watermark"] for r in marked.collect()}
     seen, expected = None, {}
     for seq, t in sorted(rows):
         expected[seq] = max(0, seen if seen is not None else 0) - 10_000
@@ -78,3 +79,17 @@ def test_range_join_equals_brute_force(spark, points, ranges):
                  for x in range_join(p, "t", r, max_bins=8).collect())
     want = sorted((i, s, e) for i, t in pts for s, e in rng if s <= t < e)
     assert got == want
+
+
+def test_quantile_buckets_are_balanced_and_ordered(spark):
+    from fleetpulse.operators.watermark import with_quantile_buckets
+    # made-up sequence numbers: two dense bursts far apart
+    seqs = list(range(0, 3000)) + list(range(10**12, 10**12 + 3000))
+    df = spark.createDataFrame([(s,) for s in seqs], "arrival_seq bigint")
+    rows = with_quantile_buckets(df, target_rows=500).collect()
+    sizes = {}
+    for r in rows:
+        sizes[r["_bucket"]] = sizes.get(r["_bucket"], 0) + 1
+    assert len(sizes) == 12 and max(sizes.values()) <= 800
+    ordered = sorted(rows, key=lambda r: r["arrival_seq"])
+    assert all(a["_bucket"] <= b["_bucket"] for a, b in zip(ordered, ordered[1:]))
