@@ -13,8 +13,9 @@ A running maximum over a global order would put every row in one task.
 Instead rows are cut into contiguous, equal-frequency arrival_seq buckets:
 each bucket is sorted on its own task for the running maximum inside it, the
 per-bucket maxima (one row per bucket) are turned into an exclusive prefix
-maximum, and that small table is joined back on the bucket id.  A streaming job passes
-the maximum carried over from earlier micro-batches as ``carried_max``.
+maximum, and that small table is joined back on the bucket id.  A streaming
+job passes the maximum carried over from earlier micro-batches as
+``carried_max``.
 """
 
 from __future__ import annotations
