@@ -159,17 +159,24 @@ def telemetry_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
                        new_run_dir(spark, "telemetry_stream_archive"))
 
 
+# How far behind the newest event time a message may arrive and still be
+# kept by the streaming deduplication (deliveries run up to 30 min late).
+DEDUP_HORIZON_MS = 1_800_000
+
+
 def run_message_dedup(spark: SparkSession, messages: DataFrame, work_dir: str,
-                      params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+                      horizon_ms: int = DEDUP_HORIZON_MS) -> DataFrame:
     """Drop redelivered copies (equal six fields) with Spark's
     ``dropDuplicatesWithinWatermark``: state for a message is kept until the
-    event-time watermark passes it, so state stays bounded."""
+    event-time watermark (newest event time minus ``horizon_ms``) passes it,
+    so state stays bounded.  Spark drops messages arriving further behind
+    than the horizon, so it should cover the delivery lateness."""
     decoded = decode_messages(messages).where(F.col("reason").isNull())
     in_range = F.col("t").between(-(1 << 53), 1 << 53)
     deduped = (decoded.select(*MESSAGE_FIELDS)
                .withColumn("event_time", F.when(in_range, F.timestamp_millis(F.col("t"))))
                .where(F.col("event_time").isNotNull())
-               .withWatermark("event_time", f"{params.delay_ms} milliseconds")
+               .withWatermark("event_time", f"{horizon_ms} milliseconds")
                .dropDuplicatesWithinWatermark(MESSAGE_FIELDS[1:]))
     out = f"{work_dir}/messages"
     query = (deduped.select(*MESSAGE_FIELDS).writeStream.format("parquet")
@@ -181,11 +188,11 @@ def run_message_dedup(spark: SparkSession, messages: DataFrame, work_dir: str,
 
 
 def stream_message_dedup(spark: SparkSession, tables_dir: str,
-                         params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+                         horizon_ms: int = DEDUP_HORIZON_MS) -> DataFrame:
     """Streaming removal of redelivered messages, state bounded by the
     watermark."""
     return run_message_dedup(spark, _messages_stream(spark, tables_dir),
-                             new_run_dir(spark, "stream_message_dedup"), params)
+                             new_run_dir(spark, "stream_message_dedup"), horizon_ms)
 
 
 # -- streaming backfill -------------------------------------------------------

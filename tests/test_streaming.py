@@ -292,3 +292,21 @@ def test_memory_sink_preview(spark, message_parts, tmp_path):
     preview = spark.sql("SELECT * FROM fleet_preview")
     assert preview.count() > 0
     assert preview.where("fault_count > online_count").count() == 0
+
+
+def test_stream_dedup_keeps_every_distinct_message_within_the_horizon(spark, message_parts, tmp_path):
+    from fleetpulse.operators.dedup import first_arrivals
+    from fleetpulse.sources.messages import accepted_messages
+    _, paths = message_parts
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _feed(paths, str(folder), 4)
+    out = jobs.run_message_dedup(spark, message_file_stream(spark, str(folder), 1), str(tmp_path / "d"))
+    keys = ["dev_id", "sensor_id", "metric", "v", "unit", "t"]
+    distinct = first_arrivals(accepted_messages(spark.read.parquet(str(folder))))
+    # Far-future clocks move the watermark past everything after them, so
+    # compare only messages from before the first such clock.
+    cutoff = distinct.where("t > 1900000000000").agg(F.min("arrival_seq")).first()[0] or (1 << 62)
+    kept = out.where(F.col("arrival_seq") < cutoff).select(*keys)
+    want = distinct.where(F.col("arrival_seq") < cutoff).select(*keys)
+    assert want.exceptAll(kept).count() == 0
