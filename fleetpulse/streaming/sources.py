@@ -34,7 +34,13 @@ def message_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
-    return raw.select(
+    return kafka_records_to_messages(raw)
+
+
+def kafka_records_to_messages(records: DataFrame) -> DataFrame:
+    """Kafka records (key, value, partition, offset, timestamp) in the
+    raw-message schema, with arrival_seq derived as described above."""
+    return records.select(
         (F.unix_micros("timestamp") * F.lit(1024) + F.col("partition")).alias("arrival_seq"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("partition_offset"),

@@ -310,3 +310,20 @@ def test_stream_dedup_keeps_every_distinct_message_within_the_horizon(spark, mes
     kept = out.where(F.col("arrival_seq") < cutoff).select(*keys)
     want = distinct.where(F.col("arrival_seq") < cutoff).select(*keys)
     assert want.exceptAll(kept).count() == 0
+
+
+def test_kafka_records_map_to_raw_messages(spark):
+    import datetime as dt
+    from fleetpulse.streaming.sources import kafka_records_to_messages
+    # made-up Kafka records in the source's record schema
+    ts = dt.datetime(2026, 3, 2, 0, 0, 1, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame(
+        [(b"dev-1", b'{"devId":"dev-1","t":1}', "t", 3, 17, ts, 0),
+         (None, b"oops", "t", 0, 18, ts, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int")
+    rows = sorted(kafka_records_to_messages(records).collect(), key=lambda r: r["arrival_seq"])
+    assert [r["payload"] for r in rows] == ["oops", '{"devId":"dev-1","t":1}']
+    assert [r["message_key"] for r in rows] == [None, "dev-1"]
+    assert [(r["topic_partition"], r["partition_offset"]) for r in rows] == [(0, 18), (3, 17)]
+    assert rows[1]["arrival_seq"] - rows[0]["arrival_seq"] == 3
