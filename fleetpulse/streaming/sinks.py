@@ -26,12 +26,17 @@ def start_sink(results: DataFrame, fmt: str, checkpoint: str, path: str | None =
     return writer.start()
 
 
-def late_rows_to_kafka(late: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
-    """Publish late heartbeats to a Kafka topic as JSON objects with the
-    message keys (devId, sId, metric, v, unit, t), keyed by device."""
+def as_kafka_records(late: DataFrame) -> DataFrame:
+    """Late heartbeats as Kafka records: key = device id, value = a JSON
+    object with the message keys (devId, sId, metric, v, unit, t)."""
     keys = dict(zip(TELEMETRY_FIELDS, ["devId", "sId", "metric", "v", "unit", "t"]))
     value = F.to_json(F.struct(*[F.col(c).alias(k) for c, k in keys.items()]))
-    return (late.select(F.col("dev_id").cast("string").alias("key"), value.alias("value"))
+    return late.select(F.col("dev_id").cast("string").alias("key"), value.alias("value"))
+
+
+def late_rows_to_kafka(late: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
+    """Publish late heartbeats to a Kafka topic (see ``as_kafka_records``)."""
+    return (as_kafka_records(late)
             .writeStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("topic", topic)

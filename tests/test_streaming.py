@@ -327,3 +327,16 @@ def test_kafka_records_map_to_raw_messages(spark):
     assert [r["message_key"] for r in rows] == [None, "dev-1"]
     assert [(r["topic_partition"], r["partition_offset"]) for r in rows] == [(0, 18), (3, 17)]
     assert rows[1]["arrival_seq"] - rows[0]["arrival_seq"] == 3
+
+
+def test_late_rows_as_kafka_records_decode_back(spark):
+    from fleetpulse.sources.messages import accepted_messages
+    from fleetpulse.streaming.sinks import as_kafka_records
+    from tests.golden import golden_messages
+    late = golden_messages(spark).where("arrival_seq IN (9, 10, 11)")
+    records = as_kafka_records(late)
+    raw = records.select(F.monotonically_increasing_id().alias("arrival_seq"), F.col("value").alias("payload"))
+    back = accepted_messages(raw).select("dev_id", "sensor_id", "metric", "v", "unit", "t")
+    want = late.select("dev_id", "sensor_id", "metric", "v", "unit", "t")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    assert sorted(r["key"] for r in records.collect()) == ["d1", "d6", "d6"]
