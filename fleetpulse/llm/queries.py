@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import exact_dedup, simhash, topk_search
+from fleetpulse.llm import chat_format, exact_dedup, language_id, packing, simhash, topk_search
 from fleetpulse.sources.tables import read_table
 
 
@@ -25,3 +27,27 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = topk_search.integer_weights(
         read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
     return topk_search.top_k(weights.where(F.col("id") % 50 == 0), weights, k=5)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.learn_languages(docs.where(~language_id.held_out(F.col("doc_id"))))
+    return language_id.identify_languages(docs, model).withColumn(
+        "held_out", language_id.held_out(F.col("doc_id")))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of at most 2,048 tokens."""
+    pieces = packing.pack_texts(
+        read_table(spark, tables_dir, "documents"),
+        os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of conversations (conv_id, turn, role, text) read back from their
+    rendered form; each row is one message."""
+    events = conversations.select(
+        "conv_id", "turn", F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text")
+    return chat_format.digests(chat_format.render(chat_format.final_messages(events)))
