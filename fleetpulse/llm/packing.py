@@ -9,6 +9,8 @@ packs its own rows, a bounded pool of pieces at a time.
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 POOL = 4096
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 @dataclass(frozen=True)
@@ -30,30 +32,54 @@ class Limits:
     loss_tokens: int = 2048
 
 
-class WordTokenizer:
-    """Token ids of whole texts, word by word.
+def _byte_characters() -> dict[int, int]:
+    """The printable characters that byte-level vocabularies write bytes as:
+    printable Latin-1 for itself, the other bytes from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
 
-    For tokenizers that never join across white space.  Words recur, so their
-    ids are kept in a bounded dictionary."""
+
+class WordTokenizer(dict):
+    """Token ids of words, learned as words are looked up.
+
+    For byte-level tokenizers that ignore case and never join tokens across white
+    space or between a letter and a full stop or comma.  Plain Latin words go
+    straight to the merge model; all others take the tokenizer's whole path."""
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         from tokenizers import Tokenizer
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words, known = text.encode("utf-8", "surrogatepass").split(), self._known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = self._tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new],
-                                                 add_special_tokens=False)
-            known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(new, found))
-        return b"".join(map(known.__getitem__, words))
+        self._model = self._tokenizer.model
+        self._characters = _byte_characters()
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters
+            ids = array("I", [t.id for t in self._model.tokenize(word.decode())]).tobytes()
+        elif word[-1:] in b".," and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            text = word.decode("utf-8", "replace")
+            if text.isalpha() and max(text) < "\u0250" and "\u0130" not in text:
+                text = text.lower().encode().decode("latin-1").translate(self._characters)
+                found = [t.id for t in self._model.tokenize(text)]
+            else:
+                found = self._tokenizer.encode(text, add_special_tokens=False).ids
+            ids = array("I", found).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """A text's ids as little-endian unsigned 32-bit numbers; null as empty."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        data = (text or "").encode("utf-8", "surrogatepass")
+        # Special tokens are the one thing whose case matters.
+        words = (data if b"<|" in data else data.lower()).split()
+        return b"".join(map(self.__getitem__, words))
 
 
 def cut(tokens: int, prompt: int, limits: Limits) -> list[tuple[int, int, int]]:
@@ -70,23 +96,27 @@ def cut(tokens: int, prompt: int, limits: Limits) -> list[tuple[int, int, int]]:
 def place(lengths: np.ndarray, losses: np.ndarray, limits: Limits) -> list[list[int]]:
     """Sequences of piece numbers, filled one after another by the largest dot
     product of a piece's demands with the remaining room."""
-    room = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
     order = np.argsort(-lengths, kind="stable")
-    demand = np.stack([lengths, np.ones(len(lengths)), losses], axis=1)[order] / room
+    tokens, loss = lengths[order] / limits.tokens, losses[order] / limits.loss_tokens
+    segment, enough = 1 / limits.segments, 1e-9
     sequences = []
     while len(order):
-        left, chosen = np.ones(3), []
-        free = np.ones(len(order), bool)
-        while True:
-            fits = free & (demand <= left + 1e-9).all(axis=1)
-            if not fits.any():
+        left_tokens = left_loss = left_segments = 1.0
+        chosen = []
+        waiting = tokens.copy()
+        while left_segments > segment - enough and left_tokens > enough:
+            match = np.where((waiting <= left_tokens + enough) & (loss <= left_loss + enough),
+                             tokens * left_tokens + loss * left_loss + segment * left_segments, -1)
+            best = int(match.argmax())
+            if match[best] < 0:
                 break
-            best = int(np.where(fits, demand @ left, -1).argmax())
             chosen.append(best)
-            free[best] = False
-            left = left - demand[best]
+            waiting[best] = np.inf
+            left_tokens -= tokens[best]
+            left_loss -= loss[best]
+            left_segments -= segment
         sequences.append(order[chosen].tolist())
-        order, demand = order[free], demand[free]
+        order, tokens, loss = (np.delete(a, chosen) for a in (order, tokens, loss))
     return sequences
 
 
@@ -130,8 +160,8 @@ def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int = 1, limits: Li
             types = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(),
                      pa.int64(), pa.int64(), pa.int64(), pa.int64()]
             for row_id, text, prompt in zip(*batch.columns):
-                before = tokenizer.encode(prompt.as_py() or "")
-                ids = before + tokenizer.encode(text.as_py() or "") + end
+                before = tokenizer.encode(prompt.as_py())
+                ids = before + tokenizer.encode(text.as_py()) + end
                 for start, length, loss in cut(len(ids) // 4, len(before) // 4, limits):
                     pool.append((row_id.as_py(), start, length,
                                  ids[4 * start:4 * (start + length)], loss, len(ids) // 4))

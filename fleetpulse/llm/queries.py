@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import chat_format, exact_dedup, language_id, packing, simhash, topk_search
+from fleetpulse.llm import (
+    chat_format, exact_dedup, katz, language_id, packing, piece_coding, simhash, topk_search)
 from fleetpulse.sources.tables import read_table
 
 
@@ -51,3 +52,18 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     events = conversations.select(
         "conv_id", "turn", F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text")
     return chat_format.digests(chat_format.render(chat_format.final_messages(events)))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return katz.score_texts(read_table(spark, tables_dir, "documents"), ~held_out).select(
+        "*", held_out.alias("held_out"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, with the hash of the text they decode to."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_coding.encode_texts(read_table(spark, tables_dir, "documents"), model_file)
+    return piece_coding.decode_texts(encoded, model_file).select(
+        "doc_id", "n_pieces", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
