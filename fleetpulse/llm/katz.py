@@ -47,17 +47,32 @@ def _hashed(words: list[bytes]) -> np.ndarray:
     return np.array([digest(w) for w in words], np.uint64).view(np.int64) | 1
 
 
-def _common_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words that make up COMMON_SHARE of a batch; each common word does so in one at least."""
-    for batch in batches:
-        counts: Counter = Counter()
-        for text in batch.column(0):
-            counts.update(words_of(text.as_py()))
-        total = sum(counts.values()) + len(batch)
-        found = {w: n for w, n in counts.items() if n >= COMMON_SHARE * total}
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([None, *found], pa.binary()), pa.array([total, *found.values()], pa.int64())],
-            ["word", "n"])
+def _common_in_batch(share: float):
+    """Words that make up ``share`` of a batch; each common word does so in one at least."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter = Counter()
+            for text in batch.column(0):
+                counts.update(words_of(text.as_py()))
+            total = sum(counts.values()) + len(batch)
+            found = {w: n for w, n in counts.items() if n >= share * total}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None, *found], pa.binary()), pa.array([total, *found.values()], pa.int64())],
+                ["word", "n"])
+    return count
+
+
+def common_words(texts: DataFrame, share: float) -> tuple[list, int]:
+    """Rows (word, n) of the words that make up about ``share`` of all tokens or
+    more, most frequent first, and the number of tokens, ends of texts included.
+
+    At most 2 / share words: half the share is asked for in total, since a word's
+    occurrences are counted only in batches where it has its share."""
+    by_word = materialize(texts.mapInArrow(_common_in_batch(share), "word binary, n long")
+                          .groupBy("word").agg(F.sum("n").alias("n")), "common-words")
+    tokens = (by_word.where("word IS NULL").first() or (None, 0))[1]
+    return by_word.where(F.col("word").isNotNull() & (F.col("n") >= share * tokens / 2)) \
+        .orderBy(F.desc("n"), "word").collect(), tokens
 
 
 def discounts(of_count: dict[int, int]) -> list[float]:
@@ -156,12 +171,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
                        training.alias("training"))
     learned = rows.where("training").select("text")
 
-    by_word = learned.mapInArrow(_common_in_batch, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    by_word = materialize(by_word, "common-words")
-    tokens = (by_word.where("word IS NULL").first() or (None, 0))[1]
-    # Half the share, since a word's occurrences in other batches are not counted here.
-    common = by_word.where(F.col("word").isNotNull() & (F.col("n") >= COMMON_SHARE * tokens / 2)) \
-        .orderBy(F.desc("n"), "word").collect()
+    common, tokens = common_words(learned, COMMON_SHARE)
     number = {bytes(r.word): i for i, r in enumerate(common, 1)}
     frequent = 1 + sum(r.n >= FREQUENT_SHARE * tokens for r in common)
     sequences = _Sequences(number, frequent)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
-    chat_format, exact_dedup, katz, language_id, packing, piece_coding, simhash, topk_search)
+    chat_format, exact_dedup, katz, language_id, packing, piece_coding, simhash,
+    topk_search, toxicity)
 from fleetpulse.sources.tables import read_table
 
 
@@ -67,3 +68,19 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = piece_coding.encode_texts(read_table(spark, tables_dir, "documents"), model_file)
     return piece_coding.decode_texts(encoded, model_file).select(
         "doc_id", "n_pieces", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.ClassifierChain:
+    """Low quality first, whose probability then helps to recognise toxic texts."""
+    return toxicity.learn_chain(
+        docs, labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic"),
+        ["low_quality", "toxic"])
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probabilities of low quality and toxicity, and the verdict."""
+    docs = read_table(spark, tables_dir, "documents")
+    chain = toxicity_chain(docs, read_table(spark, tables_dir, "labels"))
+    return toxicity.classify_texts(docs, chain).select(
+        "doc_id", F.col("low_quality").alias("low_quality_score"),
+        F.col("toxic").alias("toxic_score"), (F.col("toxic") >= 0.5).alias("toxic"))
