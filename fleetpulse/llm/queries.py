@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
-    chat_format, exact_dedup, katz, language_id, packing, piece_coding, simhash,
+    chat_format, exact_dedup, katz, language_id, line_dedup, packing,
+    piece_coding, simhash,
     topk_search, toxicity)
 from fleetpulse.sources.tables import read_table
 
@@ -84,3 +85,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.classify_texts(docs, chain).select(
         "doc_id", F.col("low_quality").alias("low_quality_score"),
         F.col("toxic").alias("toxic_score"), (F.col("toxic") >= 0.5).alias("toxic"))
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of a document that nearly repeats an earlier line."""
+    return line_dedup.repeated_lines(read_table(spark, tables_dir, "documents"))
