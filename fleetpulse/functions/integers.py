@@ -7,7 +7,7 @@ optional sign followed by ASCII digits, within signed 64 bits.
 from pyspark.sql import Column, functions as F
 
 # An optional sign followed by ASCII digits, nothing else.
-STRICT_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+STRICT_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strict_long(text: Column) -> Column:

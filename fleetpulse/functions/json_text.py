@@ -18,10 +18,16 @@ from pyspark.sql import Column, functions as F
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
+def top_level(payload: Column) -> Column:
+    """The payload with nested objects emptied, so that a pattern for a member
+    cannot match inside them."""
+    return F.regexp_replace(payload, r"(?<=[:,\[]\s{0,9})\{[^{}]*\}", "{}")
+
+
 def raw_number_text(payload: Column, key: str) -> Column:
     """The literal text of a number held by member ``key`` ('' if none)."""
     pattern = r'"' + re.escape(key) + r'"\s*:\s*(' + JSON_NUMBER + r")"
-    return F.regexp_extract(payload, pattern, 1)
+    return F.regexp_extract(top_level(payload), pattern, 1)
 
 
 def member_text(payload: Column, key: str, parsed: Column) -> Column:

@@ -10,6 +10,8 @@ windows containing them; a device already counted is counted again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetpulse.config import DEFAULT_PARAMS, FleetParams
@@ -27,6 +29,7 @@ from fleetpulse.plans.ingest import ACCEPTED_LINES_SQL
 from fleetpulse.plans.store import STATS_FULL_SCAN_SQL
 from fleetpulse.session import new_run_dir
 from fleetpulse.sources.late_lines import accepted_lines
+from fleetpulse.streaming import fsutil
 from fleetpulse.sources import stats_store as store
 from fleetpulse.sources.device_window_store import (
     DEVICE_WINDOW_COLUMNS, read_device_windows, replace_store)
@@ -193,14 +196,23 @@ def backfill_stats_exact(spark: SparkSession, tables_dir: str, lo: int | None =
     merged = merge_late_into(stored_windows, late, params).where(in_range)
     # The new store: merged windows in range, other stored rows unchanged.
     untouched = stored_windows.select(*DEVICE_WINDOW_COLUMNS).where(~in_range)
-    replace_store(merged.unionByName(untouched), f"{run}/device_windows")
-    repaired_windows = read_device_windows(spark, f"{run}/device_windows").where(in_range)
+    # Each run writes its own version, so a repair can be repeated in one folder.
+    version = f"{run}/device_windows"
+    if fsutil.exists(spark, version):
+        version = f"{version}-{uuid.uuid4().hex}"
+    replace_store(merged.unionByName(untouched), version)
+    repaired_windows = read_device_windows(spark, version).where(in_range)
     repaired = with_rates(fleet_window_counts(repaired_windows, params), params)
-    existing = store.read_stats(spark, inputs.stats_path(tables_dir))
-    revised = store.with_next_revision(repaired, existing)
-    store.append_stats(store.to_stored_rows(revised), f"{run}/window_stats", write_id="backfill")
-    written = store.read_stats(spark, f"{run}/window_stats")
-    return written.select(*STATS_COLUMNS)
+    target = f"{run}/window_stats"
+    revised = store.with_next_revision(repaired, _stored_stats(spark, tables_dir, target))
+    write = store.append_stats(store.to_stored_rows(revised), target)
+    return store.read_write(spark, target, write).select(*STATS_COLUMNS)
+
+
+def _stored_stats(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """The starting statistics and all that earlier repairs wrote to ``target``."""
+    base = inputs.stats_path(tables_dir)
+    return store.read_stats(spark, base, *([target] if fsutil.exists(spark, target) else []))
 
 
 def backfill_stats_additive(spark: SparkSession, tables_dir: str,
@@ -211,8 +223,9 @@ def backfill_stats_additive(spark: SparkSession, tables_dir: str,
     (UTC): stored counts plus the late instants inside each window, rates
     recomputed, appended as the next revision.  No window is created."""
     lo, hi = parse_bound(start), parse_bound(end)
-    stats_path = inputs.stats_path(tables_dir)
-    stored = store.read_stats(spark, stats_path).where(store.range_predicate(lo, hi))
+    run = out_dir or new_run_dir(spark, "backfill_stats_additive")
+    target = f"{run}/window_stats"
+    stored = _stored_stats(spark, tables_dir, target).where(store.range_predicate(lo, hi))
     current = store.newest_revision(stored)
     instants = late_instants(inputs.late_messages(spark, tables_dir), params)
     hits = range_join(instants, "t", current.select("window_start", "window_end"),
@@ -225,10 +238,9 @@ def backfill_stats_additive(spark: SparkSession, tables_dir: str,
              .withColumn("online_rate", online_rate(F.col("online_count"), F.col("fleet_size")))
              .withColumn("fault_rate", fault_rate(F.col("fault_count"), F.col("online_count")))
              .select(*STATS_COLUMNS))
-    run = out_dir or new_run_dir(spark, "backfill_stats_additive")
     revised = store.with_next_revision(added, stored)
-    store.append_stats(store.to_stored_rows(revised), f"{run}/window_stats", write_id="backfill")
-    return store.read_stats(spark, f"{run}/window_stats").select(*STATS_COLUMNS)
+    write = store.append_stats(store.to_stored_rows(revised), target)
+    return store.read_write(spark, target, write).select(*STATS_COLUMNS)
 
 
 def backfill_stats_rounds(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -20,7 +20,7 @@ import re
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetpulse.functions.integers import strict_long
-from fleetpulse.functions.json_text import member_text
+from fleetpulse.functions.json_text import member_text, top_level
 from fleetpulse.schemas import PAYLOAD
 
 # Jackson options that make Spark's JSON reader strict about syntax.
@@ -45,8 +45,12 @@ BAD_TIME = "bad_time"
 
 
 def _looks_like_one_object(payload: Column) -> Column:
-    # from_json stops after the first value, so check the outer braces too.
-    return payload.rlike(r"^\s*\{") & payload.rlike(r"\}\s*$")
+    # from_json stops after the first value, so check the outer braces too, and
+    # where another brace closes earlier, that the text holds a single value.
+    single = ((F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1)
+              & F.json_object_keys(F.concat(F.lit('{"p":'), payload, F.lit("}"))).isNotNull())
+    return (payload.rlike(r"^\s*\{") & payload.rlike(r"\}\s*\z")
+            & F.when(payload.rlike(r"(?s)\}.*\}"), single).otherwise(F.lit(True)))
 
 
 def decode_messages(raw: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -94,7 +98,7 @@ def _prints_like_non_scalar(text: Column) -> Column:
 
 def _holds_string(payload: Column, key: str) -> Column:
     """Whether the payload holds member ``key`` as a quoted string."""
-    return payload.rlike(r'"' + re.escape(key) + r'"\s*:\s*"')
+    return top_level(payload).rlike(r'"' + re.escape(key) + r'"\s*:\s*"')
 
 
 def parse_once(df: DataFrame) -> DataFrame:

@@ -159,38 +159,62 @@ def telemetry_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
                        new_run_dir(spark, "telemetry_stream_archive"))
 
 
-# How far behind the newest event time a message may arrive and still be
-# kept by the streaming deduplication (deliveries run up to 30 min late).
-DEDUP_HORIZON_MS = 1_800_000
+# How long a message is remembered after a copy of it arrived, by receive time.
+DEDUP_HORIZON_MS = 3_600_000
 
 
 def run_message_dedup(spark: SparkSession, messages: DataFrame, work_dir: str,
                       horizon_ms: int = DEDUP_HORIZON_MS) -> DataFrame:
-    """Drop redelivered copies (equal six fields) with Spark's
-    ``dropDuplicatesWithinWatermark``: state for a message is kept until the
-    event-time watermark (newest event time minus ``horizon_ms``) passes it,
-    so state stays bounded.  Spark drops messages arriving further behind
-    than the horizon, so it should cover the delivery lateness."""
-    decoded = decode_messages(messages).where(F.col("reason").isNull())
-    in_range = F.col("t").between(-(1 << 53), 1 << 53)
-    deduped = (decoded.select(*MESSAGE_FIELDS)
-               .withColumn("event_time", F.when(in_range, F.timestamp_millis(F.col("t"))))
-               .where(F.col("event_time").isNotNull())
-               .withWatermark("event_time", f"{horizon_ms} milliseconds")
-               .dropDuplicatesWithinWatermark(MESSAGE_FIELDS[1:]))
-    out = f"{work_dir}/messages"
-    query = (deduped.select(*MESSAGE_FIELDS).writeStream.format("parquet")
-             .option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint")
+    """Drop redelivered copies (equal six fields), and nothing else.
+
+    A batch keeps the first arrival of each message and removes those seen
+    before.  What was seen is stored in folders by receive time, and only those
+    of the last ``horizon_ms`` are read, so the memory needed stays bounded.
+    The event time plays no part: a device clock far ahead expires nothing."""
+    keys = MESSAGE_FIELDS[1:]
+    seen, out = f"{work_dir}/seen", f"{work_dir}/messages"
+    span = F.lit(horizon_ms)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = decode_messages(batch).where(F.col("reason").isNull())
+        arrived = rows.groupBy(*keys).agg(F.min("arrival_seq").alias("arrival_seq"),
+                                          F.max("received_at").alias("_clock"))
+        arrived = arrived.persist()
+        try:
+            clock = arrived.agg(F.floor(F.max(F.unix_millis("_clock")) / span)).first()[0]
+            earlier = [int(n.split("=")[1]) for n in fsutil.list_names(spark, seen)
+                       if n.startswith("span=")] if fsutil.exists(spark, seen) else []
+            newest = max([*earlier, clock if clock is not None else 0])
+            fresh = arrived
+            if earlier:
+                known = (spark.read.parquet(seen)
+                         .where((F.col("span") >= max(earlier) - 1) & (F.col("batch") < batch_id))
+                         .select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct())
+                same = F.lit(True)
+                for k in keys:
+                    same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+                fresh = arrived.join(known, same, "left_anti")
+            (fresh.select(*MESSAGE_FIELDS).write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+            (arrived.select(*keys).withColumn("span", F.lit(newest)).withColumn("batch", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("span", "batch").parquet(seen))
+        finally:
+            arrived.unpersist()
+
+    query = (messages.writeStream.foreachBatch(apply)
+             .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema("arrival_seq bigint, dev_id string, sensor_id string, metric string, "
-                             "v string, unit string, t bigint").parquet(out)
+    schema = ("arrival_seq bigint, dev_id string, sensor_id string, metric string, "
+              "v string, unit string, t bigint")
+    if not fsutil.exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(out)
 
 
 def stream_message_dedup(spark: SparkSession, tables_dir: str,
                          horizon_ms: int = DEDUP_HORIZON_MS) -> DataFrame:
-    """Streaming removal of redelivered messages, state bounded by the
-    watermark."""
+    """Streaming removal of redelivered messages that loses no distinct one."""
     return run_message_dedup(spark, _messages_stream(spark, tables_dir),
                              new_run_dir(spark, "stream_message_dedup"), horizon_ms)
 

@@ -37,6 +37,12 @@ def batch_write_id(batch_id: int) -> str:
     return f"b{int(batch_id):012d}"
 
 
+# Windows too far away for a calendar date share one folder of increments, and
+# Spark's folder for null dates in the statistics.
+NO_DATE = "beyond"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 class IncrementalRepair:
     def __init__(self, spark: SparkSession, base_device_windows: DataFrame, work_dir: str,
                  params: FleetParams = DEFAULT_PARAMS):
@@ -80,7 +86,7 @@ class IncrementalRepair:
         wid = batch_write_id(batch_id)
         late = accepted_lines(late_lines)
         touched = (device_window_status(late, self.params).select(*DEVICE_WINDOW_COLUMNS)
-                   .withColumn("day", utc_date_of_ms(F.col("window_start")).cast("string")))
+                   .withColumn("day", F.coalesce(utc_date_of_ms(F.col("window_start")).cast("string"), F.lit(NO_DATE))))
         (touched.withColumn("write_id", F.lit(wid))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "write_id").parquet(self.increments))
@@ -112,8 +118,8 @@ class IncrementalRepair:
     def _earlier_stats(self, wid: str, days: list[str]) -> DataFrame:
         """Stored statistics of the given days written by other batches (a
         retried batch must not count its own earlier attempt)."""
-        paths = [f"{self.stats}/stat_date={d}" for d in days
-                 if fsutil.exists(self.spark, f"{self.stats}/stat_date={d}")]
+        folders = [f"{self.stats}/stat_date={NULL_PARTITION if d == NO_DATE else d}" for d in days]
+        paths = [f for f in folders if fsutil.exists(self.spark, f)]
         if not paths:
             return self.spark.createDataFrame([], store.STORED_STATS)
         return (self.spark.read.option("basePath", self.stats).parquet(*paths)

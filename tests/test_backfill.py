@@ -130,3 +130,15 @@ def test_bounded_exact_repair_keeps_other_windows(spark, odd_dir, tmp_path):
     cols = ["dev_id", "window_start", "window_end", "is_faulty"]
     assert written.where(outside).exceptAll(stored.where(outside).select(*cols)).count() == 0
     assert stored.where(outside).select(*cols).exceptAll(written.where(outside)).count() == 0
+
+
+def test_repairs_of_one_store_add_up(spark, small_dir, tmp_path):
+    from fleetpulse.plans.backfill import backfill_stats_additive, backfill_stats_exact
+    from fleetpulse.sources import stats_store
+    folder = str(tmp_path / "store")
+    first = backfill_stats_additive(spark, small_dir, "2026-03-02 00:00:00", "2026-03-02 01:00:00", folder).count()
+    second = backfill_stats_additive(spark, small_dir, "2026-03-02 01:00:00", "2026-03-02 02:00:00", folder).count()
+    assert first and stats_store.read_stats(spark, f"{folder}/window_stats").count() == first + second
+    once = backfill_stats_exact(spark, small_dir, out_dir=folder).collect()
+    again = backfill_stats_exact(spark, small_dir, out_dir=folder).collect()
+    assert sorted(once) == sorted(again)

@@ -134,3 +134,17 @@ def test_negative_zero_keeps_its_literal(spark):
                                 "arrival_seq bigint, payload string")
     got = {r["arrival_seq"]: r["v"] for r in decode_messages(raw).collect()}
     assert got == {1: "-0", 2: "0", 3: "-1.50", 4: "1E+2"}
+
+
+def test_odd_payloads_are_judged_as_one_object(spark):
+    from fleetpulse.sources.messages import decode_messages
+    # made-up payloads: text after the object, line breaks in numbers, look-alikes in nested objects
+    cases = [('{"devId":"a","t":1}{"devId":"b","t":2}', "not_json", None),
+             ('{"devId":"a","t":1} x}', "not_json", None),
+             ('{"devId":"a","t":"123\\n"}', "bad_time", None),
+             ('{"fw":{"v":3.30},"v":"3.3","devId":"a","t":1}', None, "3.3"),
+             ('{"fw":{"devId":"q"},"devId":true,"t":1}', "no_device", None)]
+    rows = decode_messages(spark.createDataFrame(
+        [(i, c[0]) for i, c in enumerate(cases)], "arrival_seq bigint, payload string")).orderBy("arrival_seq").collect()
+    assert [r.reason for r in rows] == [c[1] for c in cases]
+    assert rows[3].v == "3.3"

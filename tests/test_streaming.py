@@ -294,7 +294,7 @@ def test_memory_sink_preview(spark, message_parts, tmp_path):
     assert preview.where("fault_count > online_count").count() == 0
 
 
-def test_stream_dedup_keeps_every_distinct_message_within_the_horizon(spark, message_parts, tmp_path):
+def test_stream_dedup_keeps_every_distinct_message_once(spark, message_parts, tmp_path):
     from fleetpulse.operators.dedup import first_arrivals
     from fleetpulse.sources.messages import accepted_messages
     _, paths = message_parts
@@ -303,13 +303,26 @@ def test_stream_dedup_keeps_every_distinct_message_within_the_horizon(spark, mes
     _feed(paths, str(folder), 4)
     out = jobs.run_message_dedup(spark, message_file_stream(spark, str(folder), 1), str(tmp_path / "d"))
     keys = ["dev_id", "sensor_id", "metric", "v", "unit", "t"]
-    distinct = first_arrivals(accepted_messages(spark.read.parquet(str(folder))))
-    # Far-future clocks move the watermark past everything after them, so
-    # compare only messages from before the first such clock.
-    cutoff = distinct.where("t > 1900000000000").agg(F.min("arrival_seq")).first()[0] or (1 << 62)
-    kept = out.where(F.col("arrival_seq") < cutoff).select(*keys)
-    want = distinct.where(F.col("arrival_seq") < cutoff).select(*keys)
-    assert want.exceptAll(kept).count() == 0
+    distinct = first_arrivals(accepted_messages(spark.read.parquet(str(folder)))).select(*keys)
+    assert distinct.exceptAll(out.select(*keys).distinct()).count() == 0
+    assert first_arrivals(out).count() == distinct.count()
+
+
+def test_stream_dedup_is_not_misled_by_a_clock_far_ahead(spark, tmp_path):
+    import datetime as dt
+    folder = tmp_path / "in"
+    folder.mkdir()
+    now = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    far = 9_000_000_000_000_000_000
+    # made-up messages in three batches; the second carries a clock far ahead
+    for batch, times in enumerate([[1000, 2000], [far, 1000], [1500, far, 2500]]):
+        rows = [(10 * batch + i, 0, 10 * batch + i, now + dt.timedelta(minutes=batch), None,
+                 '{"devId":"d","t":%d}' % t) for i, t in enumerate(times)]
+        spark.createDataFrame(rows, "arrival_seq bigint, topic_partition int, partition_offset bigint, "
+                                    "received_at timestamp, message_key string, payload string") \
+            .coalesce(1).write.mode("append").parquet(str(folder))
+    out = jobs.run_message_dedup(spark, message_file_stream(spark, str(folder), 1), str(tmp_path / "d"))
+    assert sorted(r.t for r in out.collect()) == [1000, 1500, 2000, 2500, far]
 
 
 def test_kafka_records_map_to_raw_messages(spark):
