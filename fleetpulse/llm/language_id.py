@@ -95,6 +95,8 @@ def build_model(grams: list[tuple[str, int, int, int]]) -> LanguageModel:
     """The frozen model from (language, order, gram, count), where a gram is a
     context of ``order`` bytes and the byte that followed it."""
     languages = sorted({lang for lang, *_ in grams})
+    if not languages:
+        return LanguageModel([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     seen = sorted({gram & 255 for _, _, gram, _ in grams})
     symbol = np.zeros(256, np.int64)
     symbol[seen] = np.arange(1, len(seen) + 1)
