@@ -353,3 +353,17 @@ def test_late_rows_as_kafka_records_decode_back(spark):
     want = late.select("dev_id", "sensor_id", "metric", "v", "unit", "t")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     assert sorted(r["key"] for r in records.collect()) == ["d1", "d6", "d6"]
+
+
+def test_repair_merges_late_lines_beyond_the_calendar(spark, tmp_path):
+    from fleetpulse.streaming.repair import IncrementalRepair
+    base = spark.createDataFrame([("a", 0, 180000, False)],
+                                 "dev_id string, window_start long, window_end long, is_faulty boolean")
+    repair = IncrementalRepair(spark, base, str(tmp_path / "repair"))
+    repair.start()
+    # made-up lines with a time near the 64-bit limit
+    for batch, device in enumerate(["b", "c"]):
+        repair.apply(spark.createDataFrame([("f", 1, f"{device},s,alive,2,u,9000000000000000000")],
+                                           "file_name string, line_no int, line string"), batch)
+    far = repair.current_stats().where("window_start > 1000000000000000000").collect()
+    assert len(far) == 3 and all((r.online_count, r.fault_count) == (2, 2) for r in far)
