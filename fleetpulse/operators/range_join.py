@@ -1,70 +1,48 @@
 """Joining points in time to the stored windows that contain them.
 
 ``start <= t < end`` is a range (theta) condition, which Spark would run as
-a nested-loop join.  Each range is instead cut into fixed-width time bins
-and the point joins on its single bin, with the range test kept in the join
-condition; a point meets each range at most once, so nothing is duplicated.
-
-Ranges far longer than the bin width would explode into many bins, so
-ranges are split by length: those spanning at most ``max_bins`` fine bins
-use the fine width, and the rest use a coarse width chosen from the longest
-of them (a one-number aggregate over the range table).  Every range belongs
-to exactly one level, so the result stays exact with no cap on partners.
+a nested-loop join.  Each range is instead cut into time bins as wide as the
+power of two that covers its length, so it touches at most two of them, and a
+point is looked up in one bin for each width in use (at most 64).  The range
+test stays in the join condition.  One very long range therefore adds one
+lookup per point and leaves the bins of all other ranges as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
-
-from fleetpulse.functions.integers import floor_to_multiple
-
-
-def _bins(start: str, end: str, width: int):
-    first = floor_to_multiple(F.col(start), width) / F.lit(width)
-    last = floor_to_multiple(F.col(end) - F.lit(1), width) / F.lit(width)
-    return F.sequence(first.cast("bigint"), last.cast("bigint"))
+from pyspark.sql import Column, DataFrame, functions as F
 
 
-def _binned(points: DataFrame, t_col: str, ranges: DataFrame, start: str, end: str,
-            width: int, how: str) -> DataFrame:
-    exploded = (ranges.where(F.col(end) > F.col(start))
-                .withColumn("_bin", F.explode(_bins(start, end, width))))
-    keyed = points.withColumn("_bin", (floor_to_multiple(F.col(t_col), width) / F.lit(width))
-                              .cast("bigint"))
-    cond = ((keyed["_bin"] == exploded["_bin"])
-            & (keyed[t_col] >= exploded[start]) & (keyed[t_col] < exploded[end]))
-    joined = keyed.join(exploded, cond, how)
-    return joined.drop(keyed["_bin"]).drop(exploded["_bin"])
+def _bin(value: Column, level: Column) -> Column:
+    """``value`` divided by 2^level, rounded toward negative infinity."""
+    return F.call_function("shiftright", value, level)
 
 
 def range_join(points: DataFrame, t_col: str, ranges: DataFrame,
                start: str = "window_start", end: str = "window_end",
-               bin_width: int = 60_000, max_bins: int = 16,
-               how: str = "inner", point_key: list[str] | None = None) -> DataFrame:
+               how: str = "inner") -> DataFrame:
     """Join each point to every range with ``start <= t < end``.
 
     ``how`` is ``inner`` or ``left``; a left join keeps points inside no range
     once, with null range columns.  Column names of the two sides must not
-    clash.  ``point_key`` (columns identifying a point) is needed for a left
-    join only when long ranges force the two-level plan.
+    clash.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    span = F.col(end) - F.col(start)
-    fine_limit = bin_width * (max_bins - 1)
-    long_ranges = ranges.where(span > F.lit(fine_limit))
-    stats = long_ranges.agg(F.count(F.lit(1)).alias("n"), F.max(span).alias("longest")).first()
-    if not stats["n"]:
-        return _binned(points, t_col, ranges, start, end, bin_width, how)
-    coarse = max(bin_width, -(-int(stats["longest"]) // (max_bins - 1)))
-    short_ranges = ranges.where(span <= F.lit(fine_limit))
-    matched = (_binned(points, t_col, short_ranges, start, end, bin_width, "inner")
-               .unionByName(_binned(points, t_col, long_ranges, start, end, coarse, "inner")))
+    # A length beyond 64 bits is null and takes the widest bins.
+    length = F.try_subtract(F.col(end), F.col(start))
+    leveled = (ranges.where(F.col(end) > F.col(start))
+               .withColumn("_level", F.coalesce(F.length(F.bin(length - F.lit(1))), F.lit(63))))
+    levels = [row[0] for row in leveled.select("_level").distinct().collect()]
+    binned = leveled.withColumn("_bin", F.explode(F.sequence(
+        _bin(F.col(start), F.col("_level")), _bin(F.col(end) - F.lit(1), F.col("_level")))))
+    # A left join matches the distinct times and then returns to the points by time.
+    sought = points if how == "inner" else points.select(t_col).distinct()
+    keyed = (sought.withColumn("_level", F.explode(F.array(*map(F.lit, levels or [0]))))
+             .withColumn("_bin", _bin(F.col(t_col), F.col("_level"))))
+    matched = (keyed.join(binned, ["_level", "_bin"])
+               .where((F.col(t_col) >= F.col(start)) & (F.col(t_col) < F.col(end)))
+               .drop("_level", "_bin"))
     if how == "inner":
         return matched
-    if not point_key:
-        raise ValueError("a left range join over long ranges needs point_key")
-    unmatched = points.join(matched.select(*point_key).distinct(), point_key, "left_anti")
-    for field in ranges.schema.fields:
-        unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(unmatched)
+    return points.join(matched, t_col, "left").select(*points.columns, *ranges.columns)

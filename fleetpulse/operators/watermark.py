@@ -35,6 +35,8 @@ from fleetpulse.operators.heartbeats import is_heartbeat
 # sequence numbers are spread (gaps, bursts, clock-derived sequences).
 DEFAULT_BUCKET_SPAN = None
 TARGET_BUCKET_ROWS = 1 << 21
+# Smaller inputs are cut into a bucket per core, of at least this many rows.
+LEAST_BUCKET_ROWS = 1 << 14
 MAX_BUCKETS = 1 << 16
 
 
@@ -49,7 +51,8 @@ def with_quantile_buckets(rows: DataFrame, order_col: str = "arrival_seq",
     from pyspark.ml.feature import QuantileDiscretizer
 
     n = rows.agg(F.count(F.lit(1))).first()[0]
-    k = max(1, min(max_buckets, -(-n // target_rows)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    k = max(1, min(max_buckets, max(-(-n // target_rows), min(cores, n // LEAST_BUCKET_ROWS))))
     if k == 1:
         return rows.withColumn("_bucket", F.lit(0.0))
     keyed = rows.withColumn("_seq", F.col(order_col).cast("double"))
@@ -69,14 +72,11 @@ def with_arrival_watermark(rows: DataFrame, params: FleetParams = DEFAULT_PARAMS
     else:
         bucketed = rows.withColumn("_bucket", floor_to_multiple(F.col(order_col), bucket_span))
     in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
-    ranked = (bucketed
-              .withColumn("_before_in_bucket",
-                          F.max(time_col).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)))
-              .withColumn("_bucket_max", F.max(time_col).over(Window.partitionBy("_bucket"))))
-    # One row per bucket; the running maximum over buckets runs on that small
-    # table only.  Taking the bucket maximum from the windowed rows lets both
-    # branches share one shuffle of the input (the scan and parse run once).
-    per_bucket = ranked.groupBy("_bucket").agg(F.max("_bucket_max").alias("_bmax"))
+    ranked = bucketed.withColumn(
+        "_before_in_bucket", F.max(time_col).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+    # One row per bucket, from partial maxima: only ``ranked`` moves and sorts the input.
+    # The running maximum over buckets runs on that small table.
+    per_bucket = bucketed.groupBy("_bucket").agg(F.max(time_col).alias("_bmax"))
     prefix = per_bucket.select(
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket")
@@ -89,7 +89,7 @@ def with_arrival_watermark(rows: DataFrame, params: FleetParams = DEFAULT_PARAMS
     seen = F.greatest(F.lit(0).cast("bigint"), F.col("_before_bucket"),
                       F.col("_before_in_bucket"), carried)
     return (joined.withColumn("watermark", seen - F.lit(params.delay_ms))
-            .drop("_bucket", "_before_in_bucket", "_bucket_max", "_before_bucket"))
+            .drop("_bucket", "_before_in_bucket", "_before_bucket"))
 
 
 def classify_lateness(rows_with_watermark: DataFrame,

@@ -109,6 +109,17 @@ SELECT e.*, CAST(coalesce(rev.revision, 0) AS INTEGER) AS revision
 FROM ({BACKFILL_STATS_EXACT_SQL}) e LEFT JOIN rev USING (window_start)
 """
 
+# Windows whose stored counts are missing or differ from the recount.
+WINDOWS_TO_REPAIR_SQL = f"""
+SELECT window_start,
+       CASE WHEN s.online_count IS NULL THEN 'missing' WHEN e.online_count IS NULL THEN 'no_devices'
+            ELSE 'different' END AS reason,
+       s.online_count AS stored_online, s.fault_count AS stored_fault,
+       e.online_count AS exact_online, e.fault_count AS exact_fault
+FROM ({STATS_FULL_SCAN_SQL}) s FULL JOIN ({BACKFILL_STATS_EXACT_SQL}) e USING (window_start)
+WHERE s.online_count IS DISTINCT FROM e.online_count OR s.fault_count IS DISTINCT FROM e.fault_count
+"""
+
 DEFAULT_ADDITIVE_RANGE = ("2026-03-02 01:00:00", "2026-03-02 03:30:00")
 
 
@@ -144,7 +155,7 @@ def late_counts_stats_join(spark: SparkSession, tables_dir: str,
     current = store.full_scan(spark, inputs.stats_path(tables_dir)).select(
         "window_start", "window_end", "online_count", "fault_count", "online_rate", "fault_rate",
         "fleet_size")
-    joined = range_join(counts, "t", current, bin_width=params.slide_ms, how="left", point_key=["t"])
+    joined = range_join(counts, "t", current, how="left")
     return joined.select("t", "late_online", "late_fault", "window_start", "window_end",
                          "online_count", "fault_count", "online_rate", "fault_rate", "fleet_size")
 
@@ -160,7 +171,7 @@ def late_instants_by_window(spark: SparkSession, tables_dir: str,
     faulty ones, i.e. what an additive repair adds."""
     instants = late_instants(inputs.late_messages(spark, tables_dir), params)
     current = store.full_scan(spark, inputs.stats_path(tables_dir)).select("window_start", "window_end")
-    joined = range_join(instants, "t", current, bin_width=params.slide_ms)
+    joined = range_join(instants, "t", current)
     return (joined.groupBy("window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("late_instants"),
                  F.count_if("is_faulty").alias("late_faulty")))
@@ -209,6 +220,30 @@ def backfill_stats_exact(spark: SparkSession, tables_dir: str, lo: int | None =
     return store.read_write(spark, target, write).select(*STATS_COLUMNS)
 
 
+def windows_to_repair(spark: SparkSession, tables_dir: str,
+                      params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """Windows whose stored counts an exact repair would change, and why.
+
+    ``missing``: only the recount has the window; ``no_devices``: only the
+    store has it; ``different``: the counts differ."""
+    stored = store.full_scan(spark, inputs.stats_path(tables_dir)).select(
+        "window_start", F.lit(True).alias("_stored"),
+        F.col("online_count").alias("stored_online"), F.col("fault_count").alias("stored_fault"))
+    merged = merge_late_into(inputs.device_windows(spark, tables_dir),
+                             inputs.late_messages(spark, tables_dir), params)
+    exact = fleet_window_counts(merged, params).select(
+        "window_start", F.lit(True).alias("_exact"),
+        F.col("online_count").alias("exact_online"), F.col("fault_count").alias("exact_fault"))
+    same = (F.col("stored_online").eqNullSafe(F.col("exact_online"))
+            & F.col("stored_fault").eqNullSafe(F.col("exact_fault")))
+    reason = (F.when(F.col("_stored").isNull(), "missing")
+              .when(F.col("_exact").isNull(), "no_devices")
+              .when(~same, "different"))
+    return (stored.join(exact, "window_start", "full").withColumn("reason", reason)
+            .where("reason IS NOT NULL")
+            .select("window_start", "reason", "stored_online", "stored_fault", "exact_online", "exact_fault"))
+
+
 def _stored_stats(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
     """The starting statistics and all that earlier repairs wrote to ``target``."""
     base = inputs.stats_path(tables_dir)
@@ -228,8 +263,7 @@ def backfill_stats_additive(spark: SparkSession, tables_dir: str,
     stored = _stored_stats(spark, tables_dir, target).where(store.range_predicate(lo, hi))
     current = store.newest_revision(stored)
     instants = late_instants(inputs.late_messages(spark, tables_dir), params)
-    hits = range_join(instants, "t", current.select("window_start", "window_end"),
-                      bin_width=params.slide_ms)
+    hits = range_join(instants, "t", current.select("window_start", "window_end"))
     increments = (hits.groupBy("window_start")
                   .agg(F.count(F.lit(1)).alias("_n"), F.count_if("is_faulty").alias("_nf")))
     added = (current.join(increments, "window_start", "left")

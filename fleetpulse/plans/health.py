@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetpulse.config import DEFAULT_PARAMS, HOURLY_PARAMS, FleetParams
 from fleetpulse.operators.heartbeats import heartbeats
+from fleetpulse.operators.periods import online_periods
 from fleetpulse.operators.windows import (
     approx_fleet_counts, device_fault_window_counts as per_device_counts,
     device_window_status as status_of, faulty_devices_per_window as faulty_totals,
@@ -22,6 +23,22 @@ from fleetpulse.sources.tables import materialize, read_table
 # a heartbeat set ``hb(dev_id, t, v)``.
 FLOOR_MINUTE = "((t - (((t % 60000) + 60000) % 60000)) // 60000)"
 
+# A heartbeat three minutes or more after the device's last one starts a period.
+DEVICE_ONLINE_PERIODS_SQL = f"""
+WITH instants AS (
+    SELECT dev_id, t, bool_or(v IS NOT DISTINCT FROM '2') AS is_faulty
+    FROM (SELECT dev_id, metric, v, t FROM ({ACCEPTED_MESSAGES_SQL})
+          UNION ALL SELECT dev_id, metric, v, t FROM ({ACCEPTED_LINES_SQL}))
+    WHERE metric = 'alive' GROUP BY dev_id, t),
+marked AS (
+    SELECT *, coalesce(t::HUGEINT - lag(t) OVER (PARTITION BY dev_id ORDER BY t) >= 180000, TRUE) AS starts
+    FROM instants),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY dev_id ORDER BY t) AS period FROM marked)
+SELECT dev_id, min(t) AS first_t, max(t) AS last_t, count(*) AS heartbeats, bool_or(is_faulty) AS is_faulty
+FROM numbered GROUP BY dev_id, period
+"""
+
 DEVICE_WINDOWS_OF_HB = f"""
 SELECT dev_id, ({FLOOR_MINUTE} - k) * 60000 AS window_start,
        ({FLOOR_MINUTE} - k) * 60000 + 180000 AS window_end,
@@ -189,6 +206,15 @@ def fleet_counts_fork_join(spark: SparkSession, tables_dir: str,
         (F.col("fault_count") / F.col("online_count").cast("double")).alias("fault_rate"))
 
 
+def device_online_periods(spark: SparkSession, tables_dir: str,
+                          params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each device's unbroken online periods, from the stream and the late
+    files together, for uptime and outage reports."""
+    columns = ["dev_id", "metric", "v", "t"]
+    return online_periods(inputs.messages(spark, tables_dir).select(*columns).unionByName(
+        inputs.late_messages(spark, tables_dir).select(*columns)), params=params)
+
+
 def device_window_status(spark: SparkSession, tables_dir: str,
                          params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
     """Per device and window: online, and whether it reported any fault."""

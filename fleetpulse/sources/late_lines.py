@@ -60,3 +60,13 @@ def read_late_text(spark: SparkSession, path: str) -> DataFrame:
                     F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)))
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
                     F.col("col").alias("line")))
+
+
+def scan_late_text(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, line) of late text files below ``file_name=<name>`` folders.
+
+    Lines end at a line feed, a carriage return or both, and are otherwise
+    unchanged; blank lines are kept.  Large files are split over many tasks, so
+    lines carry no number."""
+    return (spark.read.schema("value string, file_name string").text(folder)
+            .select("file_name", F.col("value").alias("line")))

@@ -31,14 +31,14 @@ def _brute(points, ranges, left):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("max_bins", [4, 1000])
-def test_range_join_matches_brute_force(spark, how, max_bins):
+@pytest.mark.parametrize("longer", [[], [(-2**63, 2**63 - 1), (5, 10**12)]])
+def test_range_join_matches_brute_force(spark, how, longer):
     p = spark.createDataFrame(POINTS, "pid int, t bigint")
-    r = spark.createDataFrame(RANGES, "window_start bigint, window_end bigint")
-    got = range_join(p, "t", r, bin_width=60_000, max_bins=max_bins, how=how, point_key=["pid"])
+    r = spark.createDataFrame(RANGES + longer, "window_start bigint, window_end bigint")
+    got = range_join(p, "t", r, how=how)
     rows = sorted(((x["pid"], x["window_start"], x["window_end"]) for x in got.collect()),
                   key=lambda r: (r[0], -1 if r[1] is None else r[1]))
-    assert rows == _brute(POINTS, RANGES, how == "left")
+    assert rows == _brute(POINTS, RANGES + longer, how == "left")
 
 
 def test_range_join_avoids_nested_loops(spark, odd_dir):
@@ -90,6 +90,7 @@ def test_golden_additive_repair(spark):
     ("backfill_stats_exact", backfill.BACKFILL_STATS_EXACT_SQL),
     ("backfill_stats_additive", backfill.BACKFILL_STATS_ADDITIVE_SQL),
     ("backfill_stats_rounds", backfill.BACKFILL_STATS_ROUNDS_SQL),
+    ("windows_to_repair", backfill.WINDOWS_TO_REPAIR_SQL),
 ])
 def test_against_duckdb(spark, odd_dir, name, sql):
     assert_same_rows(getattr(backfill, name)(spark, odd_dir), duck(odd_dir), sql)
@@ -142,3 +143,16 @@ def test_repairs_of_one_store_add_up(spark, small_dir, tmp_path):
     once = backfill_stats_exact(spark, small_dir, out_dir=folder).collect()
     again = backfill_stats_exact(spark, small_dir, out_dir=folder).collect()
     assert sorted(once) == sorted(again)
+
+
+def test_windows_to_repair_are_those_a_repair_changes(spark, odd_dir):
+    from fleetpulse.sources import stats_store
+    before = {r["window_start"]: r for r in backfill.windows_to_repair(spark, odd_dir).collect()}
+    exact = {r["window_start"]: (r["online_count"], r["fault_count"])
+             for r in backfill.backfill_stats_exact(spark, odd_dir).collect()}
+    stored = {r["window_start"]: (r["online_count"], r["fault_count"])
+              for r in stats_store.full_scan(spark, f"{odd_dir}/window_stats.parquet").collect()}
+    assert set(before) == {w for w in exact.keys() | stored.keys() if exact.get(w) != stored.get(w)}
+    for window, row in before.items():
+        assert row["reason"] == ("missing" if window not in stored else
+                                 "no_devices" if window not in exact else "different")

@@ -32,6 +32,14 @@ def test_first_arrival_and_far_future(spark):
     assert got == {1: -10000, 2: -5000, 3: 4_000_000_000_000 - 10000, 4: 4_000_000_000_000 - 10000}
 
 
+def test_watermark_sorts_its_input_once(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(100_000).selectExpr("id AS arrival_seq", "id * 7 % 1000 AS t").write.parquet(path)
+    marked = with_arrival_watermark(spark.read.parquet(path), bucket_rows=10_000)
+    plan = marked._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert len([line for line in plan if "Sort [" in line and "arrival_seq" in line]) == 1
+
+
 def test_watermark_never_decreases(spark, odd_dir):
     wm = lateness.event_time_watermark(spark, odd_dir, bucket_span=1 << 14)
     prev = F.lag("watermark").over(Window.orderBy("arrival_seq"))

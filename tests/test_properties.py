@@ -76,7 +76,7 @@ def test_range_join_equals_brute_force(spark, points, ranges):
     p = spark.createDataFrame(pts, "pid int, t bigint")
     r = spark.createDataFrame(rng, "window_start bigint, window_end bigint")
     got = sorted((x["pid"], x["window_start"], x["window_end"])
-                 for x in range_join(p, "t", r, max_bins=8).collect())
+                 for x in range_join(p, "t", r).collect())
     want = sorted((i, s, e) for i, t in pts for s, e in rng if s <= t < e)
     assert got == want
 
