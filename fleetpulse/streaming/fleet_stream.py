@@ -54,7 +54,7 @@ from fleetpulse.sources.tables import spread
 from fleetpulse.streaming import fsutil
 
 ALL_OUTPUTS = frozenset({
-    "stats", "device_windows", "late", "capture", "fork_join", "running_totals"})
+    "stats", "device_windows", "late", "capture", "fork_join", "running_totals", "alerts"})
 
 
 @dataclass
@@ -84,8 +84,9 @@ class FleetStreamJob:
     ``outputs`` selects what is written besides the open-window state:
     ``stats`` (revision 0 of the statistics store), ``device_windows``
     (closed per-device windows), ``late`` (side output), ``capture`` (late
-    records and comma-separated files), ``fork_join`` (two-branch rates) and
-    ``running_totals`` (updated totals per touched window and batch).
+    records and comma-separated files), ``fork_join`` (two-branch rates),
+    ``running_totals`` (updated totals per touched window and batch) and
+    ``alerts`` (devices of a closed window that the next one lacks).
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, params: FleetParams = DEFAULT_PARAMS,
@@ -157,7 +158,7 @@ class FleetStreamJob:
         candidates = [m for m in (before.max_t, batch_max) if m is not None]
         max_t = max(candidates) if candidates else None
         watermark = max(0, max_t if max_t is not None else 0) - params.delay_ms
-        state_batch = self._advance_windows(before.state_batch, batch_id, watermark)
+        state_batch = self._advance_windows(before, batch_id, watermark)
         self._record_state(batch_id, CarriedState(max_t, state_batch))
 
     def _side_outputs(self, beats: DataFrame, batch_id: int) -> None:
@@ -179,7 +180,7 @@ class FleetStreamJob:
         return (counting.groupBy("window_start", "dev_id")
                 .agg(F.bool_or("_fault").alias("is_faulty")))
 
-    def _advance_windows(self, state_batch: int | None, batch_id: int, watermark: int) -> int | None:
+    def _advance_windows(self, before: CarriedState, batch_id: int, watermark: int) -> int | None:
         """Merge the batch's rows into the open-window state, emit the windows
         the watermark has passed and write the rest as the new snapshot.
         Returns the batch id of the current snapshot."""
@@ -187,12 +188,21 @@ class FleetStreamJob:
         cols = ["window_start", "dev_id", "is_faulty"]
         new_rows = self._read(f"pending/write_id={batch_id_text(batch_id)}").select(*cols)
         rows = new_rows
-        if state_batch is not None:
-            rows = self._read(f"open/write_id={batch_id_text(state_batch)}").select(*cols).unionByName(rows)
+        if before.state_batch is not None:
+            rows = self._read(f"open/write_id={batch_id_text(before.state_batch)}").select(*cols).unionByName(rows)
         merged = merge_device_windows(rows, params).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            closes = (F.col("window_start") + F.lit(params.window_ms)) <= F.lit(watermark)
-            closing = merged.where(closes)
+            end = F.col("window_start") + F.lit(params.window_ms)
+            passed = None if before.state_batch is None else max(0, before.max_t or 0) - params.delay_ms
+            leaves = end <= F.lit(watermark)
+            closing = merged.where(leaves if passed is None else leaves & (end > F.lit(passed)))
+            if "alerts" in self.outputs:
+                # A closed window stays in the state until the next one has closed too.
+                leaves = F.try_add(end, F.lit(params.slide_ms)) <= F.lit(watermark)
+                following = merged.select("dev_id", (F.col("window_start") - F.lit(params.slide_ms))
+                                          .alias("window_start"))
+                silent = merged.where(leaves).join(following, ["dev_id", "window_start"], "left_anti")
+                self._write(silent.select("dev_id", "window_start", "window_end"), "alerts", batch_id)
             if "device_windows" in self.outputs:
                 self._write(closing, "device_windows", batch_id)
             if "stats" in self.outputs:
@@ -207,7 +217,7 @@ class FleetStreamJob:
                 totals = (fleet_window_counts(merged.join(touched, "window_start", "left_semi"), params)
                           .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")))
                 self._write(totals, "running_totals", batch_id)
-            self._write(merged.where(~closes).select(*cols), "open", batch_id)
+            self._write(merged.where(~F.coalesce(leaves, F.lit(False))).select(*cols), "open", batch_id)
         finally:
             merged.unpersist()
         return batch_id
@@ -286,6 +296,11 @@ class FleetStreamJob:
                                    "window_end bigint, is_faulty boolean").select(
             "dev_id", "window_start", "window_end", "is_faulty")
 
+    def alerts(self) -> DataFrame:
+        """Devices online in a window and absent from the next closed one."""
+        return self._read_or_empty("alerts", "dev_id string, window_start bigint, window_end bigint").select(
+            "dev_id", "window_start", "window_end")
+
     def late(self) -> DataFrame:
         return self._read_or_empty("late", _MESSAGE_SCHEMA).select(*MESSAGE_FIELDS)
 

@@ -74,6 +74,13 @@ def device_window_status_stream(spark: SparkSession, tables_dir: str,
     return job.device_windows()
 
 
+def device_silence_alerts(spark: SparkSession, tables_dir: str,
+                          params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """Maintenance alerts: devices online in one window and absent from the
+    next, each issued once, when that next window closes."""
+    return _fleet_job(spark, tables_dir, "device_silence_alerts", {"alerts"}, params).alerts()
+
+
 def online_fault_join_stream(spark: SparkSession, tables_dir: str,
                              params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
     """Per closed window with a fault: online and faulty totals from two
@@ -273,6 +280,11 @@ def _expected_sql() -> dict[str, str]:
     return {
         "fleet_health_stream": stats.format(rows=closed),
         "device_window_status_stream": closed,
+        "device_silence_alerts": f"""
+          SELECT dev_id, window_start, window_end FROM ({closed}) w
+          WHERE window_end + 60000 <= (SELECT greatest(0, max(t)) - 10000 FROM ({ACCEPTED_MESSAGES_SQL}))
+            AND NOT EXISTS (SELECT 1 FROM ({closed}) n
+                            WHERE n.dev_id = w.dev_id AND n.window_start = w.window_start + 60000)""",
         "online_fault_join_stream": f"""
           SELECT window_start, online_count / 2000.0 AS online_rate,
                  fault_count / CAST(online_count AS DOUBLE) AS fault_rate
@@ -300,6 +312,7 @@ def _expected_sql() -> dict[str, str]:
 STREAM_RESULT_SQL = _expected_sql()
 FLEET_HEALTH_STREAM_SQL = STREAM_RESULT_SQL["fleet_health_stream"]
 DEVICE_WINDOW_STATUS_STREAM_SQL = STREAM_RESULT_SQL["device_window_status_stream"]
+DEVICE_SILENCE_ALERTS_SQL = STREAM_RESULT_SQL["device_silence_alerts"]
 ONLINE_FAULT_JOIN_STREAM_SQL = STREAM_RESULT_SQL["online_fault_join_stream"]
 ONLINE_RUNNING_TOTALS_STREAM_SQL = STREAM_RESULT_SQL["online_running_totals_stream"]
 FAULTY_RUNNING_TOTALS_STREAM_SQL = STREAM_RESULT_SQL["faulty_running_totals_stream"]

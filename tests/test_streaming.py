@@ -81,6 +81,7 @@ def test_fleet_stream_batches_and_restart(spark, request, parts, tmp_path):
     sql = jobs.STREAM_RESULT_SQL
     assert_same_rows(job.stats(), con, sql["fleet_health_stream"])
     assert_same_rows(job.device_windows(), con, sql["device_window_status_stream"])
+    assert_same_rows(job.alerts(), con, sql["device_silence_alerts"])
     assert_same_rows(job.fork_join(), con, sql["online_fault_join_stream"])
     assert_same_rows(job.captured(), con, sql["late_data_capture_stream"])
     totals = job.latest_totals()
