@@ -6,73 +6,78 @@ word before it, which is set so that each context's distribution sums to one.
 Words never seen in training share one class with the mass that discounting
 the word counts freed.
 
-Words are counted exactly, however rare.  Bigrams are kept between frequent
-words; a rare word as context leaves the word probability as it is.  Common
-and frequent words are defined by their share of all tokens, so their number
-is bounded whatever the input and only their statistics travel to every task.
-All other counts stay in a table that is joined by term.
+Words and bigrams are counted exactly, however rare, and known by hashes.  What
+the model says of them is a table that is joined by term.  Only terms above a
+share of all tokens, whose number is bounded whatever the input, also travel to
+every task: they would otherwise gather in a few tasks.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.line_sets import mixed, word_hashes
 from fleetpulse.sources.tables import materialize
 
-#: Shares of all tokens from which on a word is common, or frequent enough for bigrams.
+#: Share of all tokens from which on a term is common.
 COMMON_SHARE = 1e-5
-FREQUENT_SHARE = 1e-4
 #: Counts above this are taken as they are.
 MAX_DISCOUNTED = 5
-
-# Terms: an odd hash for a rare word, (context + 1) << 32 | word << 1 for a
-# bigram, word << 1 for a common word.  Word 0 is the end of a text, context 0 its start.
-_CONTEXT = 1 << 32
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """Runs of anything but white space, A-Z lower-cased; null has none."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
-
-
-def _hashed(words: list[bytes]) -> np.ndarray:
-    digest = xxhash.xxh64_intdigest
-    return np.array([digest(w) for w in words], np.uint64).view(np.int64) | 1
-
-
-def _common_in_batch(share: float):
-    """Words that make up ``share`` of a batch; each common word does so in one at least."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter = Counter()
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-            total = sum(counts.values()) + len(batch)
-            found = {w: n for w, n in counts.items() if n >= share * total}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([None, *found], pa.binary()), pa.array([total, *found.values()], pa.int64())],
-                ["word", "n"])
-    return count
-
-
-def common_words(texts: DataFrame, share: float) -> tuple[list, int]:
-    """Rows (word, n) of the words that make up about ``share`` of all tokens or
-    more, most frequent first, and the number of tokens, ends of texts included.
-
-    At most 2 / share words: half the share is asked for in total, since a word's
-    occurrences are counted only in batches where it has its share."""
-    by_word = materialize(texts.mapInArrow(_common_in_batch(share), "word binary, n long")
-                          .groupBy("word").agg(F.sum("n").alias("n")), "common-words")
-    tokens = (by_word.where("word IS NULL").first() or (None, 0))[1]
-    return by_word.where(F.col("word").isNotNull() & (F.col("n") >= share * tokens / 2)) \
-        .orderBy(F.desc("n"), "word").collect(), tokens
+#: Bytes of text handled at once; a longer text is taken whole.
+TEXT_BYTES = 1 << 23
+
+# The last two bits of a term tell what it is.  Word 0 is the border of a text: the
+# context of its first word, and the token after its last.  A bigram is its context with
+# the bits turned, combined with its word, so that the word need not be stored.
+_WORD, _PAIR, _TEXT = 0, 1, 2
+_KIND = np.uint64(3)
+_TURN, _BACK = 23, 39
+
+
+def _parts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of bounded text size."""
+    for batch in batches:
+        if len(batch):
+            sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+            part = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(batch)]):
+                yield batch.slice(start, end - start)
+
+
+def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """How many tokens each text has, and for every token its word, the word before
+    it, and the bigram of both.
+
+    Words are runs of anything but white space, A-Z lower-cased; null has none."""
+    parts = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+    starts, hashes = word_hashes(b" ".join(parts).lower())
+    ends = np.cumsum([len(p) + 1 for p in parts])
+    sizes = np.diff(np.searchsorted(starts, ends), prepend=0) + 1
+    inside = np.ones(sizes.sum(), bool)
+    inside[np.cumsum(sizes) - 1] = False
+    words = np.zeros(len(inside), np.uint64)
+    words[inside] = hashes & ~_KIND
+    before = np.concatenate([words[-1:], words[:-1]])
+    pairs = (before << np.uint64(_TURN) | before >> np.uint64(_BACK)) & ~_KIND ^ words | np.uint64(_PAIR)
+    return sizes, words, before, pairs
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words, and of bigrams with their contexts."""
+    for part in _parts(batches, 0):
+        _, words, before, pairs = _read(part.column(0))
+        word, n = np.unique(words, return_counts=True)
+        pair, place, pair_n = np.unique(pairs, return_index=True, return_counts=True)
+        columns = (word, pair), (np.zeros_like(word), before[place]), (n.view(np.uint64), pair_n.view(np.uint64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(c).view(np.int64)) for c in columns], ["term", "context", "n"])
 
 
 def discounts(of_count: dict[int, int]) -> list[float]:
@@ -96,145 +101,112 @@ def _discounted(count: Column, factors: list[float]) -> Column:
     return count * factor
 
 
-class _Sequences:
-    """Texts as numbers of common words, -1 for all others."""
-
-    def __init__(self, common: dict[bytes, int], frequent: int):
-        self.common, self.frequent = common, frequent
-
-    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Token numbers, bigram terms, and hashes of the rare words."""
-        words, get = words_of(text), self.common.get
-        tokens = np.array([get(w, -1) for w in words] + [0], np.int64)
-        before = np.concatenate([[0], tokens[:-1]])
-        pair = (tokens >= 0) & (tokens < self.frequent) & (before >= 0) & (before < self.frequent)
-        rare = _hashed([words[i] for i in np.flatnonzero(tokens < 0).tolist()])
-        return tokens, (before[pair] + 1) * _CONTEXT + 2 * tokens[pair], rare
+def _with_word(pairs: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """``pairs`` with what ``words`` says of their word ``key``.  Common words are
+    in too many bigrams to be joined in one task each."""
+    common = F.broadcast(words.where("common").drop("common"))
+    rare = words.where("NOT common").drop("common")
+    return pairs.join(common, key).unionByName(
+        pairs.join(common.select(key), key, "left_anti").join(rare, key))
 
 
-def _count_terms(sequences: _Sequences):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for text in batch.column(0):
-                tokens, pairs, rare = sequences.read(text.as_py())
-                parts += [2 * tokens[tokens >= 0], pairs, rare]
-            terms, counts = np.unique(np.concatenate(parts or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(counts)], ["term", "n"])
-    return count
-
-
-def _ask_terms(sequences: _Sequences, base: np.ndarray, score: np.ndarray, backoff: np.ndarray):
-    """Per text: one row with what its common words give, and one per rare word and bigram."""
+def _ask_terms(common: np.ndarray, values: np.ndarray):
+    """Per text: one row with what its common terms give, and one per other term."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(parts: list[tuple]) -> pa.RecordBatch:
-            ids, sizes, terms, counts, own = zip(*parts)
-            fixed = np.zeros((2, sum(sizes)))
-            fixed[:, np.cumsum((0, *sizes[:-1]))] = np.array(own).T
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array(ids, np.int64), sizes)), pa.array(np.concatenate(terms)),
-                 pa.array(np.concatenate(counts)), pa.array(fixed[0]), pa.array(fixed[1])],
+        for part in _parts(batches, 1):
+            sizes, words, _, pairs = _read(part.column(1))
+            ids = part.column(0).to_numpy(zero_copy_only=False)
+            text = np.repeat(np.arange(len(ids)), sizes)
+            own = np.zeros((3, len(ids)))  # known words, base and score
+            asked = [(mixed(ids.view(np.uint64)) & ~_KIND | np.uint64(_TEXT), np.arange(len(ids)))]
+            for terms in (words, pairs):
+                place = np.minimum(np.searchsorted(common, terms), len(common) - 1)
+                found = common[place] == terms
+                for sums, value in zip(own, values):
+                    sums += np.bincount(text[found], value[place[found]], len(ids))
+                asked.append((terms[~found], text[~found]))
+            terms, text = map(np.concatenate, zip(*asked))
+            order = np.lexsort((terms, text))
+            terms, text = terms[order], text[order]
+            first = np.flatnonzero((np.diff(terms, prepend=~terms[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
+            counts = np.diff(first, append=len(terms))
+            terms, text = terms[first], text[first]
+            whole = terms & _KIND == _TEXT
+            counts[whole] = own[0]
+            fixed = np.zeros((2, len(terms)))
+            fixed[:, whole] = own[1:]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (ids[text], terms.view(np.int64), counts, *fixed)],
                 ["id", "term", "n", "base", "score"])
-
-        parts, waiting = [], 0
-        for batch in batches:
-            for row_id, text in zip(*batch.columns):
-                row_id = row_id.as_py()
-                tokens, pairs, rare = sequences.read(text.as_py())
-                known = tokens[tokens >= 0]
-                before = np.concatenate([[0], tokens[:-1]])
-                terms, counts = np.unique(np.concatenate([pairs, rare]), return_counts=True)
-                # The text's own row has a term that no table holds, another for each text.
-                parts.append((row_id, len(terms) + 1, np.concatenate([[-2 * abs(row_id) - 2], terms]),
-                              np.concatenate([[len(known)], counts]),
-                              (base[known].sum(), score[known].sum() + backoff[before].sum())))
-                waiting += len(terms) + 1
-                if waiting > 1_000_000:
-                    yield rows(parts)
-                    parts, waiting = [], 0
-        if parts:
-            yield rows(parts)
     return ask
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", common_share: float = COMMON_SHARE) -> DataFrame:
     """Score every text with a model of the rows where ``training`` holds.
 
     Tokens are a text's words and one end.  Returns (id, n_tokens, n_known,
     train_tokens, base_score, score): ``base_score`` is the log10 probability
     under word counts smoothed by 0.1, ``score`` under the model.  A null text
     counts as empty.  Without training rows every token is unknown.
-    Ids must be whole numbers."""
-    spark = docs.sparkSession
+    Ids must be whole numbers.  ``common_share`` changes only how the work is
+    dealt out."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        training.alias("training"))
-    learned = rows.where("training").select("text")
-
-    common, tokens = common_words(learned, COMMON_SHARE)
-    number = {bytes(r.word): i for i, r in enumerate(common, 1)}
-    frequent = 1 + sum(r.n >= FREQUENT_SHARE * tokens for r in common)
-    sequences = _Sequences(number, frequent)
-
-    counted = materialize(learned.mapInArrow(_count_terms(sequences), "term long, n long")
-                          .groupBy("term").agg(F.sum("n").alias("n")), "term-counts")
-    is_rare = F.col("term") % 2 != 0
-    is_pair = ~is_rare & (F.col("term") >= _CONTEXT)
-    sizes = counted.groupBy(is_pair.alias("pair"), F.least("n", F.lit(MAX_DISCOUNTED + 1)).alias("least"),
-                            F.when(F.col("n") <= MAX_DISCOUNTED + 1, F.col("n")).alias("r")).count().collect()
-    of_word = {s.r: s["count"] for s in sizes if not s.pair and s.r}
-    of_pair = {s.r: s["count"] for s in sizes if s.pair and s.r}
-    distinct = sum(s["count"] for s in sizes if not s.pair)
+    counted = materialize(
+        rows.where("training").select("text").mapInArrow(_count_terms, "term long, context long, n long")
+        .groupBy("term").agg(F.sum("n").alias("n"), F.max("context").alias("context")),
+        "term-counts")
+    kind = F.col("term").bitwiseAND(int(_KIND))
+    sizes = counted.groupBy(kind.alias("kind"), F.least("n", F.lit(MAX_DISCOUNTED + 1)).alias("least"),
+                            F.when(F.col("n") <= MAX_DISCOUNTED + 1, F.col("n")).alias("r")) \
+        .agg(F.count("n").alias("types"), F.sum("n").alias("tokens")).collect()
+    of_word, of_pair = ({s.r: s.types for s in sizes if s.kind == k and s.r} for k in (_WORD, _PAIR))
+    distinct, tokens = (sum(s[c] for s in sizes if s.kind == _WORD) for c in ("types", "tokens"))
     word_factors, pair_factors = discounts(of_word), discounts(of_pair)
 
     freed = sum((1 - d) * r * of_word.get(r, 0) for r, d in enumerate(word_factors, 1))
-    whole = tokens if freed else tokens + 1  # something must be left for unknown words
-    unknown = (freed or 1) / max(whole, 1)
+    whole = max(tokens if freed else tokens + 1, 1)  # something must be left for unknown words
+    unknown = (freed or 1) / whole
     smoothed = tokens + 0.1 * (distinct + 1)
 
-    counts = np.zeros(len(number) + 1)
-    for term, n in counted.where(~is_rare & ~is_pair).collect():
-        counts[term // 2] = n
-    factor = np.array([1, *word_factors, 1])[np.minimum(counts, MAX_DISCOUNTED + 1).astype(int)]
-    chance = factor * counts / max(whole, 1)
-    with np.errstate(divide="ignore"):  # without training rows even the end is unknown
-        score = np.where(counts > 0, np.log10(chance), np.log10(unknown))
-    base = np.log10((counts + 0.1) / smoothed)
-
-    words = spark.createDataFrame(
-        [(i, float(counts[i]), float(chance[i])) for i in range(frequent)], "word long, own double, chance double")
-    context = F.shiftright("term", 32) - 1
-    pairs = counted.where(is_pair).select(
-        "term", "n", context.alias("context"), (F.col("term") % _CONTEXT / 2).cast("long").alias("word")) \
-        .join(F.broadcast(words.select("word", "chance")), "word") \
-        .join(F.broadcast(words.select(F.col("word").alias("context"), "own")), "context") \
-        .withColumn("share", _discounted(F.col("n"), pair_factors) / F.col("own"))
+    common = F.col("n") >= common_share * tokens
+    words = counted.where(kind == _WORD).select(
+        F.col("term").alias("word"), "n", common.alias("common"), (_discounted(F.col("n"), word_factors) / whole).alias("chance"))
+    turned = F.shiftleft("context", _TURN).bitwiseOR(F.shiftrightunsigned("context", _BACK))
+    word = F.col("term").bitwiseXOR(turned).bitwiseAND(~int(_KIND))
+    pairs = materialize(_with_word(
+        counted.where(kind == _PAIR).withColumn("word", word), words.select("word", "common", "chance"), "word")
+        .select("term", "context", "n", "chance"), "bigrams")
+    # Every occurrence of a context has a token after it.
     contexts = pairs.groupBy("context").agg(
-        F.sum("share").alias("seen"), F.sum("chance").alias("covered"), F.first("own").alias("own"))
-    full = F.col("seen") > 1 - 1e-9  # a context that freed nothing gives up one part in own + 1
-    contexts = contexts.withColumn("scale", F.when(full, F.col("own") / (F.col("own") + 1)).otherwise(1.0)) \
-        .withColumn("backoff", F.log10((1 - F.col("scale") * F.col("seen")) / (1 - F.col("covered"))))
-    weights = contexts.select("context", "scale", "backoff").collect()
-    backoff = np.zeros(len(number) + 2)  # the last, reached by -1, is for rare words
-    for w in weights:
-        backoff[w.context] = w.backoff
-    scales = spark.createDataFrame([tuple(w) for w in weights], "context long, scale double, backoff double")
-    gain = F.log10(F.col("scale") * F.col("share")) - F.col("backoff") - F.log10("chance")
-    table = pairs.join(F.broadcast(scales), "context").select(
-        "term", F.lit(0.0).alias("t_base"), gain.alias("t_score")).union(
-        counted.where(is_rare).select(
-            "term", F.log10((F.col("n") + 0.1) / smoothed),
-            F.log10(_discounted(F.col("n"), word_factors) / max(whole, 1))))
-    table = materialize(table, "katz-terms")
+        F.sum("n").alias("own"), F.sum(_discounted(F.col("n"), pair_factors)).alias("seen"), F.sum("chance").alias("covered"))
+    seen = F.col("seen") / F.col("own")
+    # A context that freed nothing gives up one part in own + 1.
+    scale = F.when(seen > 1 - 1e-9, F.col("own") / (F.col("own") + 1)).otherwise(1.0)
+    backoff = F.log10((1 - scale * seen) / F.greatest(1 - F.col("covered"), F.lit(unknown)))
+    words = materialize(words.join(contexts.select(
+        F.col("context").alias("word"), backoff.alias("backoff"), F.log10(scale / F.col("own")).alias("each")), "word"), "words")
+    gain = F.log10(_discounted(F.col("n"), pair_factors)) + F.col("each") - F.col("backoff") - F.log10("chance")
+    table = materialize(
+        _with_word(pairs, words.select(F.col("word").alias("context"), "common", "backoff", "each"), "context")
+        .select("term", common.alias("common"), F.lit(0.0).alias("t_base"), gain.alias("t_score"))
+        .union(words.select("word", "common", F.log10((F.col("n") + 0.1) / smoothed), F.log10("chance") + F.col("backoff"))),
+        "katz-terms")
+
+    known = table.where("common").toPandas().sort_values("term", key=lambda t: t.to_numpy().view(np.uint64))
+    terms = np.append(known["term"].to_numpy(np.int64).view(np.uint64), ~np.uint64(0))  # the last is no term
+    is_word = (terms & _KIND == _WORD).astype(float)
+    values = np.stack([is_word, *(np.append(known[c].to_numpy(float), 0) for c in ("t_base", "t_score"))])
 
     asked = rows.select("id", "text").mapInArrow(
-        _ask_terms(sequences, base, score, backoff), "id long, term long, n long, base double, score double")
-    unseen = lambda value: F.when(is_rare, F.lit(float(value))).otherwise(0.0)
-    own = F.col("term") < 0
-    word = is_rare | own & ~is_rare
-    answered = asked.join(table, "term", "left").groupBy("id").agg(
-        F.sum(F.when(word, F.col("n")).otherwise(0)).alias("n_tokens"),
-        F.sum(F.when((own & ~is_rare) | is_rare & F.col("t_base").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
+        _ask_terms(terms, values), "id long, term long, n long, base double, score double")
+    found = F.col("t_score").isNotNull()
+    unseen = lambda value: F.when(kind == _WORD, F.lit(float(value))).otherwise(0.0)
+    # A text's own row counts its common words, all of which are known.
+    answered = asked.join(table.where("NOT common").drop("common"), "term", "left").groupBy("id").agg(
+        F.sum(F.when(kind != _PAIR, F.col("n")).otherwise(0)).alias("n_tokens"),
+        F.sum(F.when((kind == _TEXT) | (kind == _WORD) & found, F.col("n")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + F.col("n") * F.coalesce("t_base", unseen(np.log10(0.1 / smoothed)))).alias("base_score"),
         F.sum(F.col("score") + F.col("n") * F.coalesce("t_score", unseen(np.log10(unknown)))).alias("score"))
     return answered.select(F.col("id").alias(id_col), "n_tokens", "n_known",
