@@ -1,17 +1,15 @@
 """SentencePiece encoding and decoding of whole texts.
 
-Encoding finds the segmentation with the highest sum of piece scores.  Spaces
-become the mark U+2581, and pieces never reach over a mark from the left, so a
-text falls into marked words that can be segmented on their own.  The distinct
-words of a batch are visited in sorted order, which walks their trie depth
-first: forward scores of the prefix shared with the word before are kept.
+The ids are those that the model itself gives.  Spaces become the mark U+2581,
+and pieces never reach over a mark from the left or over a line break, so a text
+falls into marked words that can be encoded on their own, each only once.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +20,6 @@ from pyspark.sql import functions as F
 MARK = "▁"
 CACHED_WORDS = 400_000
 TEXTS_AT_ONCE = 2048
-#: What a character outside the vocabulary costs beyond the lowest piece score.
-UNKNOWN_PENALTY = 10.0
 
 _MARKED_WORD = re.compile(f"{MARK}*[^{MARK}\n]+\n?|{MARK}*\n|{MARK}+")
 
@@ -34,55 +30,31 @@ class Pieces:
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        source = SentencePieceProcessor(model_proto=model)
-        self.byte_ids, self.ids, self.scores, self.written = {}, {}, {}, []
+        source = self._source = SentencePieceProcessor(model_proto=model)
+        byte_ids, self.written = {}, []
         for i in range(source.get_piece_size()):
             piece = source.id_to_piece(i)
             if source.is_byte(i):
-                self.byte_ids[int(piece[3:-1], 16)] = i
+                byte_ids[int(piece[3:-1], 16)] = i
                 self.written.append(bytes([int(piece[3:-1], 16)]))
             elif source.is_control(i) or source.is_unknown(i) or source.is_unused(i):
                 self.written.append(b"")
             else:
-                self.ids[piece], self.scores[piece] = i, source.get_score(i)
+                if MARK in piece.lstrip(MARK) or "\n" in piece:
+                    raise ValueError("the model has pieces that reach over a word mark or line break")
                 self.written.append(piece.replace(MARK, " ").encode())
-        if len(self.byte_ids) < 256:
+        if len(byte_ids) < 256:
             raise ValueError("the model has no byte fallback")
-        if any(MARK in p.lstrip(MARK) or "\n" in p for p in self.ids):
-            raise ValueError("the model has pieces that reach over a word mark or line break")
-        self.longest = max(map(len, self.ids), default=1)
-        self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
-
-    def segment(self, words: Iterator[str]) -> dict[str, bytes]:
-        """Each word's piece ids (32-bit), by one walk over the words' trie."""
-        scores, longest, unknown = self.scores, self.longest, self.unknown
-        found, previous, best, origin = {}, "", [0.0], [0]
-        for word in sorted(words):
-            shared = 0
-            for a, b in zip(previous, word):
-                if a != b:
-                    break
-                shared += 1
-            del best[shared + 1:], origin[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                # A character outside the vocabulary is written as its bytes.
-                top, start = (best[-1] + unknown, end - 1)
-                for begin in range(max(0, end - longest), end):
-                    own = scores.get(word[begin:end])
-                    if own is not None and best[begin] + own > top:
-                        top, start = best[begin] + own, begin
-                best.append(top)
-                origin.append(start)
-            ids, end = [], len(word)
-            while end:
-                piece = word[origin[end]:end]
-                own = self.ids.get(piece)
-                ids += [own] if own is not None else [
-                    self.byte_ids[b] for b in reversed(piece.encode("utf-8", "surrogatepass"))]
-                end = origin[end]
-            found[word] = array("i", reversed(ids)).tobytes()
-            previous = word
-        return found
+        # The model puts a mark before what it encodes.  A line break keeps it off the word.
+        self._before = len(source.encode("\n"))
+        if source.encode("\n")[-1:] != [byte_ids[10]]:
+            raise ValueError("the model changes white space")
+
+    def segment(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Each marked word's piece ids (32-bit)."""
+        words = list(words)
+        found = self._source.encode(["\n" + w for w in words], num_threads=1)
+        return {w: array("i", ids[self._before:]).tobytes() for w, ids in zip(words, found)}
 
     def decode(self, ids: bytes) -> str:
         """The text of 32-bit piece ids, without the space put before it."""
