@@ -58,7 +58,7 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if word.isalpha():  # ASCII letters
-            ids = array("I", [t.id for t in self._model.tokenize(word.decode())]).tobytes()
+            ids = array("I", [t.id for t in self._model.tokenize(word.lower().decode())]).tobytes()
         elif word[-1:] in b".," and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
