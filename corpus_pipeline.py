@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from fleetpulse.llm import language_id, line_dedup, packing, queries, simhash, toxicity
 from fleetpulse.sources.tables import materialize, read_table
 
+#: Shorter lines, such as headings and closing brackets, recur by chance in unrelated texts.
+LEAST_LINE_WORDS = 5
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps texts in a language the labelled documents teach."""
@@ -32,8 +35,9 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes out lines that nearly repeat an earlier line of any text."""
-    repeated = line_dedup.repeated_lines(docs)
+    """Takes out lines of at least five distinct words that nearly repeat an earlier
+    line of any text."""
+    repeated = line_dedup.repeated_lines(docs, least_words=LEAST_LINE_WORDS)
     return line_dedup.without_lines(docs, repeated).withColumn("n_chars", F.length("text").cast("long"))
 
 
