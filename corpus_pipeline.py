@@ -20,7 +20,10 @@ LEAST_LINE_WORDS = 5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps texts in a language the labelled documents teach."""
+    """Leaves out texts without letters, and those that no language the labelled
+    documents teach fits better than all others together.
+
+    A text in a language they do not teach goes to the nearest one, and may stay."""
     model = language_id.learn_languages(docs.where(~language_id.held_out(F.col("doc_id"))))
     found = language_id.identify_languages(docs, model)
     rejected = found.where((F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < 0.5))
