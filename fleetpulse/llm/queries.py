@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
-    chat_format, exact_dedup, katz, language_id, line_dedup, packing,
-    piece_coding, simhash,
-    topk_search, toxicity)
+    chat_format, decontamination, exact_dedup, katz, language_id, line_dedup, packing,
+    piece_coding, simhash, topk_search, toxicity, vector_codes, whitening)
 from fleetpulse.sources.tables import read_table
 
 
@@ -90,3 +89,24 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of a document that nearly repeats an earlier line."""
     return line_dedup.repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with how many of its words repeat test items, and which."""
+    found = decontamination.repeated_items(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error."""
+    coded, codebooks = vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+    return coded.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(vector_codes.fingerprint(codebooks)).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitening.whitened_vectors(read_table(spark, tables_dir, "embeddings"))
