@@ -72,7 +72,7 @@ def _intersected(found: DataFrame, lists: DataFrame, postings: DataFrame, first:
     asked = rest.where(F.size("rest") > 0)
     wanted = found.join(asked, "phrase").select("phrase", "text", "start", F.size("rest").alias("lists"), F.explode("rest").alias("list")) \
         .select("phrase", "text", "start", "lists", "list.term", (F.col("start") + F.col("list.place")).alias("position"))
-    terms = asked.select(F.explode("rest.term").alias("term")).distinct()
+    terms = materialize(asked.select(F.explode("rest.term").alias("term")).distinct(), "asked-terms")
     kept = postings.join(terms, "term", "left_semi").join(wanted, ["term", "text", "position"]) \
         .groupBy("phrase", "text", "start").agg(F.count(F.lit(1)).alias("found"), F.first("lists").alias("lists")) \
         .where("found = lists").select("phrase", "text", "start")
