@@ -16,11 +16,6 @@ def strict_long(text: Column) -> Column:
     return F.when(text.rlike(STRICT_INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division rounding toward negative infinity, exact on longs."""
-    return (value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)
-
-
 def floor_to_multiple(value: Column, step: int) -> Column:
     """The largest multiple of ``step`` not above ``value`` (null on overflow)."""
     return F.try_subtract(value, F.pmod(value, F.lit(step).cast("bigint")))

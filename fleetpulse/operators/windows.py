@@ -64,13 +64,15 @@ def fleet_window_counts(device_windows: DataFrame, params: FleetParams = DEFAULT
                     "online_count", "fault_count"))
 
 
-def with_rates(counts: DataFrame, params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
-    """Add fleet_size and the two rates, in the statistics column order."""
+def with_rates(counts: DataFrame, params: FleetParams = DEFAULT_PARAMS,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add fleet_size and the two rates, in the statistics column order, then the
+    ``keep`` columns."""
     return (counts
             .withColumn("fleet_size", F.lit(params.fleet_size).cast("bigint"))
             .withColumn("online_rate", online_rate(F.col("online_count"), F.col("fleet_size")))
             .withColumn("fault_rate", fault_rate(F.col("fault_count"), F.col("online_count")))
-            .select(*STATS_COLUMNS))
+            .select(*STATS_COLUMNS, *keep))
 
 
 def fleet_stats(telemetry: DataFrame, params: FleetParams = DEFAULT_PARAMS) -> DataFrame:

@@ -10,8 +10,6 @@ windows containing them; a device already counted is counted again.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetpulse.config import DEFAULT_PARAMS, FleetParams
@@ -24,15 +22,16 @@ from fleetpulse.operators.range_join import range_join
 from fleetpulse.operators.windows import (
     device_window_status, fleet_window_counts, merge_device_windows, with_rates)
 from fleetpulse.plans import inputs
+from fleetpulse.plans.fleet_store import FleetStore, open_store
 from fleetpulse.plans.health import FLOOR_MINUTE
 from fleetpulse.plans.ingest import ACCEPTED_LINES_SQL
 from fleetpulse.plans.store import STATS_FULL_SCAN_SQL
 from fleetpulse.session import new_run_dir
-from fleetpulse.sources.late_lines import accepted_lines
-from fleetpulse.streaming import fsutil
+from fleetpulse.sources.late_lines import decode_lines
 from fleetpulse.sources import stats_store as store
-from fleetpulse.sources.device_window_store import (
-    DEVICE_WINDOW_COLUMNS, read_device_windows, replace_store)
+from fleetpulse.sources.device_window_store import DEVICE_WINDOW_COLUMNS
+from fleetpulse.sources.tables import table_path
+from fleetpulse.sources.versions import Version
 from fleetpulse.schemas import STATS_COLUMNS
 
 DEDUP_DEVICE_INSTANTS_SQL = f"""
@@ -120,6 +119,9 @@ FROM ({STATS_FULL_SCAN_SQL}) s FULL JOIN ({BACKFILL_STATS_EXACT_SQL}) e USING (w
 WHERE s.online_count IS DISTINCT FROM e.online_count OR s.fault_count IS DISTINCT FROM e.fault_count
 """
 
+# Late files whose rounds are worked out in one pass; their names pass through the driver.
+ROUNDS_AT_ONCE = 64
+
 DEFAULT_ADDITIVE_RANGE = ("2026-03-02 01:00:00", "2026-03-02 03:30:00")
 
 
@@ -177,47 +179,24 @@ def late_instants_by_window(spark: SparkSession, tables_dir: str,
                  F.count_if("is_faulty").alias("late_faulty")))
 
 
-def merged_device_windows(spark: SparkSession, tables_dir: str, target_path: str | None = None,
+def merged_device_windows(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                           params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
-    """Stored device windows merged with late heartbeats as sets, written as
-    the new per-device window store."""
-    merged = merge_late_into(inputs.device_windows(spark, tables_dir),
-                             inputs.late_messages(spark, tables_dir), params)
-    target = target_path or f"{new_run_dir(spark, 'merged_device_windows')}/device_windows"
-    replace_store(merged, target)
-    return read_device_windows(spark, target)
+    """Stored device windows merged with late heartbeats as sets, which then
+    replace the store's rows."""
+    kept = open_store(spark, tables_dir, store_dir, "merged_device_windows", params)
+    kept.replace_devices(lambda stored: merge_late_into(stored, inputs.late_messages(spark, tables_dir), params))
+    return kept.stored_device_windows().select(*DEVICE_WINDOW_COLUMNS)
 
 
 def backfill_stats_exact(spark: SparkSession, tables_dir: str, lo: int | None = None,
-                         hi: int | None = None, out_dir: str | None = None,
+                         hi: int | None = None, store_dir: str | None = None,
                          params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
-    """Exact repair: merge, write the merged device windows, recount and
-    rerate, and append the statistics as the next revision of each window.
-
-    ``lo <= window_start < hi`` restricts the repair (default: all windows);
-    the bound predicates reach the device-window scan."""
-    run = out_dir or new_run_dir(spark, "backfill_stats_exact")
-    stored_windows = inputs.device_windows(spark, tables_dir)
-    late = inputs.late_messages(spark, tables_dir)
-    in_range = F.lit(True)
-    if lo is not None:
-        in_range = in_range & (F.col("window_start") >= F.lit(lo))
-    if hi is not None:
-        in_range = in_range & (F.col("window_start") < F.lit(hi))
-    merged = merge_late_into(stored_windows, late, params).where(in_range)
-    # The new store: merged windows in range, other stored rows unchanged.
-    untouched = stored_windows.select(*DEVICE_WINDOW_COLUMNS).where(~in_range)
-    # Each run writes its own version, so a repair can be repeated in one folder.
-    version = f"{run}/device_windows"
-    if fsutil.exists(spark, version):
-        version = f"{version}-{uuid.uuid4().hex}"
-    replace_store(merged.unionByName(untouched), version)
-    repaired_windows = read_device_windows(spark, version).where(in_range)
-    repaired = with_rates(fleet_window_counts(repaired_windows, params), params)
-    target = f"{run}/window_stats"
-    revised = store.with_next_revision(repaired, _stored_stats(spark, tables_dir, target))
-    write = store.append_stats(store.to_stored_rows(revised), target)
-    return store.read_write(spark, target, write).select(*STATS_COLUMNS)
+    """Exact repair of the windows starting in [lo, hi), all by default: merge late
+    heartbeats into the store's device windows, recount and rerate, and store the
+    next revision of each window.  Earlier repairs of the same store stay."""
+    kept = open_store(spark, tables_dir, store_dir, "backfill_stats_exact", params)
+    late = late_heartbeat_windows(inputs.late_messages(spark, tables_dir), params)
+    return kept.last_upsert(kept.merge(late, lo, hi)).select(*STATS_COLUMNS)
 
 
 def windows_to_repair(spark: SparkSession, tables_dir: str,
@@ -244,111 +223,100 @@ def windows_to_repair(spark: SparkSession, tables_dir: str,
             .select("window_start", "reason", "stored_online", "stored_fault", "exact_online", "exact_fault"))
 
 
-def _stored_stats(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
-    """The starting statistics and all that earlier repairs wrote to ``target``."""
-    base = inputs.stats_path(tables_dir)
-    return store.read_stats(spark, base, *([target] if fsutil.exists(spark, target) else []))
-
-
 def backfill_stats_additive(spark: SparkSession, tables_dir: str,
                             start: str = DEFAULT_ADDITIVE_RANGE[0], end: str = DEFAULT_ADDITIVE_RANGE[1],
-                            out_dir: str | None = None,
+                            store_dir: str | None = None,
                             params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
     """Additive repair of the stored windows starting in ``[start, end)``
     (UTC): stored counts plus the late instants inside each window, rates
-    recomputed, appended as the next revision.  No window is created."""
+    recomputed, stored as the next revision.  No window is created."""
     lo, hi = parse_bound(start), parse_bound(end)
-    run = out_dir or new_run_dir(spark, "backfill_stats_additive")
-    target = f"{run}/window_stats"
-    stored = _stored_stats(spark, tables_dir, target).where(store.range_predicate(lo, hi))
-    current = store.newest_revision(stored)
+    kept = open_store(spark, tables_dir, store_dir, "backfill_stats_additive", params)
     instants = late_instants(inputs.late_messages(spark, tables_dir), params)
-    hits = range_join(instants, "t", current.select("window_start", "window_end"))
-    increments = (hits.groupBy("window_start")
-                  .agg(F.count(F.lit(1)).alias("_n"), F.count_if("is_faulty").alias("_nf")))
-    added = (current.join(increments, "window_start", "left")
-             .withColumn("online_count", F.col("online_count") + F.coalesce("_n", F.lit(0)))
-             .withColumn("fault_count", F.col("fault_count") + F.coalesce("_nf", F.lit(0)))
-             .withColumn("online_rate", online_rate(F.col("online_count"), F.col("fleet_size")))
-             .withColumn("fault_rate", fault_rate(F.col("fault_count"), F.col("online_count")))
-             .select(*STATS_COLUMNS))
-    revised = store.with_next_revision(added, stored)
-    write = store.append_stats(store.to_stored_rows(revised), target)
-    return store.read_write(spark, target, write).select(*STATS_COLUMNS)
-
-
-def backfill_stats_rounds(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
-    """Late files applied one after another (file names ascending) as
-    successive exact repairs, starting from the stored device windows.
-
-    Replayed in one distributed pass rather than one job per file: round k
-    is the k-th file; per (device, window) the first round that put the
-    device online and the first that marked it faulty are found, and a
-    running sum per window over rounds gives the counts after every round
-    that touched it.  The job writes each round's device-window increment
-    (round 0 is the stored table, so the merged state after round k is the
-    union of rounds 0..k) and one statistics revision per touched window
-    and round.  Rerunning rewrites the same partitions.  Returns the final
-    statistics with revision = the number of rounds that touched the window.
-    """
-    run = out_dir or new_run_dir(spark, "backfill_stats_rounds")
-    lines = inputs.late_lines(spark, tables_dir)
-    files = lines.select("file_name").distinct()
-    rounds = files.select("file_name", F.row_number().over(
-        Window.orderBy("file_name")).cast("int").alias("round"))
-    # One row per file; AQE broadcasts it when its measured size allows.
-    late = heartbeats(accepted_lines(lines), params).join(rounds, "file_name")
-    flagged = late.select("round", "dev_id", "t", is_fault(params).alias("_fault"))
-    per_round = (with_windows(flagged, "t", params)
-                 .groupBy("round", "dev_id", "window_start")
-                 .agg(F.bool_or("_fault").alias("is_faulty")))
-    (per_round.withColumn("window_end", F.col("window_start") + F.lit(params.window_ms))
-     .write.mode("overwrite").partitionBy("round").parquet(f"{run}/device_window_increments"))
-    increments = spark.read.parquet(f"{run}/device_window_increments")
-    base = (inputs.device_windows(spark, tables_dir)
-            .select("dev_id", "window_start",
-                    F.coalesce(F.col("is_faulty"), F.lit(False)).alias("is_faulty"))
-            .withColumn("round", F.lit(0)))
-    rows = base.unionByName(increments.select("dev_id", "window_start", "is_faulty", "round"))
+
+    def added(before: Version) -> DataFrame:
+        current = store.newest_revision(kept.stored_stats(before).where(store.range_predicate(lo, hi)))
+        hits = range_join(instants, "t", current.select("window_start", "window_end"))
+        increments = (hits.groupBy("window_start")
+                      .agg(F.count(F.lit(1)).alias("_n"), F.count_if("is_faulty").alias("_nf")))
+        return (current.join(increments, "window_start", "left")
+                .withColumn("online_count", F.col("online_count") + F.coalesce("_n", F.lit(0)))
+                .withColumn("fault_count", F.col("fault_count") + F.coalesce("_nf", F.lit(0)))
+                .withColumn("online_rate", online_rate(F.col("online_count"), F.col("fleet_size")))
+                .withColumn("fault_rate", fault_rate(F.col("fault_count"), F.col("online_count")))
+                .select(*STATS_COLUMNS))
+    return kept.last_upsert(kept.upsert(added)).select(*STATS_COLUMNS)
+
+
+def apply_late_files(kept: FleetStore, lines: DataFrame, rounds_at_once: int = ROUNDS_AT_ONCE) -> Version:
+    """Apply late files (file_name, line_no, line) to the store one after another,
+    by name, each as an exact repair of the windows it touches.
+
+    The store remembers the files it has: a run that was stopped goes on with the
+    next file, and a file that comes again changes nothing.  The rounds of up to
+    ``rounds_at_once`` files are worked out in one pass and published together.
+    The first round that put a device online in a window, and the first that
+    marked it faulty, give the counts after every round as running sums."""
+    params = kept.params
+    names = lines.select("file_name").distinct()
+    while True:
+        def step(before: Version) -> Version | None:
+            finished = kept.tables.read("late_files", before.of("late_files"))
+            waiting = names.join(finished, "file_name", "left_anti").orderBy("file_name").limit(rounds_at_once).collect()
+            if not waiting:
+                return None
+            last = finished.agg(F.max("round")).first()[0] or 0
+            rounds = kept.spark.createDataFrame(
+                [(row.file_name, last + i) for i, row in enumerate(waiting, 1)], "file_name string, round int")
+            late = decode_lines(lines.join(F.broadcast(rounds), "file_name")).where("reason IS NULL")
+            status = (with_windows(heartbeats(late, params).select("round", "dev_id", "t", is_fault(params).alias("_fault")), "t", params)
+                      .groupBy("round", "dev_id", "window_start").agg(F.bool_or("_fault").alias("is_faulty"))
+                      .withColumn("window_end", F.col("window_start") + F.lit(params.window_ms)))
+            merged = before.adding(device_windows=kept.write_devices(status, F.col("round")),
+                                   late_files=kept.tables.write("late_files", rounds))
+            increments = kept.tables.read("device_windows", merged.of("device_windows")[-1:])
+            return merged.adding(window_stats=kept.tables.write(
+                "window_stats", _restated_by_round(kept, before, increments)))
+        before = kept.tables.current()
+        if kept.tables.change(step).number == before.number:
+            return before
+
+
+def _restated_by_round(kept: FleetStore, before: Version, increments: DataFrame) -> DataFrame:
+    """A revision of each window for every round of ``increments`` that touches it."""
+    touched = increments.select("window_start", "round").distinct()
+    earlier = kept.stored_device_windows(before).join(touched.select("window_start").distinct(), "window_start", "left_semi")
+    rows = earlier.withColumn("round", F.lit(0)).unionByName(increments)
     firsts = (rows.groupBy("dev_id", "window_start")
-              .agg(F.min("round").alias("first_online"),
-                   F.min(F.when(F.col("is_faulty"), F.col("round"))).alias("first_fault")))
-    arrivals = (firsts.select("window_start", F.col("first_online").alias("round"),
-                              F.lit(1).alias("_on"), F.lit(0).alias("_f"))
-                .unionByName(firsts.where(F.col("first_fault").isNotNull())
-                             .select("window_start", F.col("first_fault").alias("round"),
-                                     F.lit(0).alias("_on"), F.lit(1).alias("_f"))))
-    touched = (increments.select("window_start", "round").distinct()
-               .unionByName(base.select("window_start", "round").distinct())
-               .withColumn("_touch", F.lit(1)))
-    events = (arrivals.withColumn("_touch", F.lit(0))
-              .unionByName(touched.withColumn("_on", F.lit(0)).withColumn("_f", F.lit(0)))
-              .groupBy("window_start", "round")
-              .agg(F.sum("_on").alias("_on"), F.sum("_f").alias("_f"),
-                   F.max("_touch").alias("_touch")))
-    upto = Window.partitionBy("window_start").orderBy("round").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    restated = (events
-                .withColumn("online_count", F.sum("_on").over(upto).cast("bigint"))
-                .withColumn("fault_count", F.sum("_f").over(upto).cast("bigint"))
-                .withColumn("revision", (F.sum("_touch").over(upto)
-                                         - F.max(F.when(F.col("round") == 0, 1).otherwise(0))
-                                         .over(upto)).cast("int"))
-                .where(F.col("_touch") == 1))
-    written = _rates_per_round(restated, params)
-    stored = (store.to_stored_rows(written, keep=("round",))
-              .withColumn("write_id", F.format_string("r%06d", F.col("round"))).drop("round"))
-    path = f"{run}/window_stats"
-    stored.write.mode("overwrite").partitionBy("stat_date", "write_id").parquet(path)
-    return store.full_scan(spark, path).select(*STATS_COLUMNS, "revision")
-
-
-def _rates_per_round(restated: DataFrame, params: FleetParams) -> DataFrame:
-    """Statistics columns plus revision and round for each restated row."""
-    return (restated
-            .withColumn("fleet_size", F.lit(params.fleet_size).cast("bigint"))
-            .withColumn("online_rate", online_rate(F.col("online_count"), F.col("fleet_size")))
-            .withColumn("fault_rate", fault_rate(F.col("fault_count"), F.col("online_count")))
-            .withColumn("window_end", F.col("window_start") + F.lit(params.window_ms))
-            .select(*STATS_COLUMNS, "revision", "round"))
+              .agg(F.min("round").alias("online"), F.min(F.when(F.col("is_faulty"), F.col("round"))).alias("faulty")))
+    # One row for each first, and one for each round that touches a window.
+    events = firsts.select("window_start", F.inline(F.array(
+        F.struct(F.col("online").alias("round"), F.lit(1).alias("_on"), F.lit(0).alias("_f"), F.lit(0).alias("_touch")),
+        F.struct(F.col("faulty").alias("round"), F.lit(0).alias("_on"), F.lit(1).alias("_f"), F.lit(0).alias("_touch"))))) \
+        .where("round IS NOT NULL") \
+        .union(touched.select("window_start", "round", F.lit(0), F.lit(0), F.lit(1)))
+    per_round = events.groupBy("window_start", "round").agg(*(F.sum(c).alias(c) for c in ("_on", "_f", "_touch")))
+    upto = Window.partitionBy("window_start").orderBy("round")
+    counts = per_round.select(
+        "window_start", (F.col("window_start") + F.lit(kept.params.window_ms)).alias("window_end"), "_touch",
+        F.sum("_on").over(upto).alias("online_count"), F.sum("_f").over(upto).alias("fault_count"),
+        F.sum("_touch").over(upto).alias("_rounds")).where("_touch = 1")
+    latest = kept.stored_stats(before).groupBy("window_start").agg(F.max("revision").alias("_latest"))
+    revised = with_rates(counts, kept.params, keep=("_rounds",)).join(latest, "window_start", "left") \
+        .withColumn("revision", (F.coalesce("_latest", F.lit(0)) + F.col("_rounds")).cast("int"))
+    return store.to_stored_rows(revised)
+
+
+def backfill_stats_rounds(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                          params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """Late files applied one after another (file names ascending) as successive
+    exact repairs of a store that starts from the stored device windows.
+
+    A run with the ``store_dir`` of a stopped one goes on after its last finished
+    files.  Returns the final statistics with revision = the number of rounds that
+    touched the window."""
+    kept = FleetStore(spark, store_dir or new_run_dir(spark, "backfill_stats_rounds"), params,
+                      device_windows=table_path(tables_dir, "device_windows"))
+    kept.state_windows()
+    apply_late_files(kept, inputs.late_lines(spark, tables_dir))
+    return kept.stats().select(*STATS_COLUMNS, "revision")

@@ -14,9 +14,9 @@ from fleetpulse.operators.windows import (
     fleet_stats, fleet_window_counts as counts_of, merge_device_windows,
     online_devices_per_window as online_totals)
 from fleetpulse.plans import inputs
+from fleetpulse.plans.fleet_store import open_store
 from fleetpulse.plans.ingest import ACCEPTED_LINES_SQL, ACCEPTED_MESSAGES_SQL
-from fleetpulse.session import new_run_dir
-from fleetpulse.sources.device_window_store import read_device_windows, replace_store
+from fleetpulse.sources.device_window_store import DEVICE_WINDOW_COLUMNS
 from fleetpulse.sources.tables import materialize, read_table
 
 # DuckDB statement pieces: exact floor division and the device-window status of
@@ -250,13 +250,12 @@ def fleet_window_counts(spark: SparkSession, tables_dir: str,
 
 def device_windows_compaction(spark: SparkSession, tables_dir: str,
                               params: FleetParams = DEFAULT_PARAMS,
-                              target_path: str | None = None) -> DataFrame:
-    """Compact the per-device window store to one row per device and window,
-    written as a complete new store (the old one is never modified)."""
-    merged = merge_device_windows(inputs.device_windows(spark, tables_dir), params)
-    target = target_path or f"{new_run_dir(spark, 'device_windows_compaction')}/device_windows"
-    replace_store(merged, target)
-    return read_device_windows(spark, target)
+                              store_dir: str | None = None) -> DataFrame:
+    """Compact the store's device windows to one row per device and window, in
+    one step.  Every reader and later repair of the store sees the result."""
+    kept = open_store(spark, tables_dir, store_dir, "device_windows_compaction", params)
+    kept.compact(window_stats=False)
+    return kept.stored_device_windows().select(*DEVICE_WINDOW_COLUMNS)
 
 
 def telemetry_events_view(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,13 +4,19 @@ recomputed rates."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetpulse.config import DEFAULT_PARAMS, FleetParams
 from fleetpulse.functions.rates import fault_rate, online_rate, truncated_ratio
+from fleetpulse.functions.time import parse_bound
 from fleetpulse.operators.quality import validate_stats
+from fleetpulse.operators.windows import device_window_status
 from fleetpulse.plans import inputs
+from fleetpulse.plans.fleet_store import open_store
 from fleetpulse.plans.health import fleet_health_batch
+from fleetpulse.schemas import STATS_COLUMNS
 from fleetpulse.session import new_run_dir
 from fleetpulse.sources import stats_store as store
 from fleetpulse.sources.cells import export_cells, import_cells
@@ -91,6 +97,8 @@ FROM (SELECT DISTINCT * FROM window_stats)
 
 # The default report range of ``stats_range_scan``.
 DEFAULT_RANGE = ("2026-03-02 01:00:00", "2026-03-02 02:30:00")
+# Where ``stats_store_cycle`` divides its repairs.
+DEFAULT_CYCLE_BOUND = "2026-03-02 03:00:00"
 
 
 def stats_full_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,34 +113,41 @@ def stats_range_scan(spark: SparkSession, tables_dir: str, start: str = DEFAULT_
     return store.range_scan(spark, [inputs.stats_path(tables_dir)], start, end, time_zone)
 
 
-def stats_store_upsert(spark: SparkSession, tables_dir: str, store_path: str | None = None,
+def stats_store_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                        params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
     """Upsert freshly computed statistics (the batch flagship over the raw
     messages) into the store: each incoming window gets the next revision,
-    appended without rewriting older data.  Returns what readers see."""
-    base = inputs.stats_path(tables_dir)
-    target = store_path or f"{new_run_dir(spark, 'stats_store_upsert')}/window_stats"
-    incoming = fleet_health_batch(spark, tables_dir, params)
-    existing = [base] + ([target] if _exists(spark, target) else [])
-    stored = store.read_stats(spark, *existing)
-    revised = store.with_next_revision(incoming, stored)
-    store.append_stats(store.to_stored_rows(revised), target)
-    current = store.full_scan(spark, base, target)
-    return current.select(*store.STORE_VALUE_COLUMNS[:-1])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def stats_compaction(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
-    """Rewrite the store keeping only the newest revision of each window, as
-    a complete new store partitioned by stat_date."""
-    target = target_path or f"{new_run_dir(spark, 'stats_compaction')}/window_stats"
-    return store.compact(spark, [inputs.stats_path(tables_dir)], target)
+    added without rewriting older data.  Returns what readers see."""
+    kept = open_store(spark, tables_dir, store_dir, "stats_store_upsert", params)
+    kept.upsert(lambda _: fleet_health_batch(spark, tables_dir, params))
+    return kept.stats().select(*STATS_COLUMNS, "revision")
+
+
+def stats_compaction(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Replace the store's statistics by the newest revision of each window, in one
+    step, partitioned by stat_date like any later write."""
+    kept = open_store(spark, tables_dir, store_dir, "stats_compaction")
+    kept.compact(device_windows=False)
+    return kept.stored_stats()
+
+
+def stats_store_cycle(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                      until: str = DEFAULT_CYCLE_BOUND, params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """A store's working day: load the messages' device status, repair the windows
+    starting before ``until`` from late data, then all others, compact the store and
+    repeat the first repair.
+
+    Every run changes the same store.  Running them again, or in another order,
+    changes nothing but revisions.  Returns what readers see."""
+    kept = open_store(spark, tables_dir, store_dir, "stats_store_cycle", params)
+    late = device_window_status(inputs.late_messages(spark, tables_dir), params)
+    split = parse_bound(until)
+    kept.merge(device_window_status(inputs.messages(spark, tables_dir), params))
+    kept.merge(late, hi=split)
+    kept.merge(late, lo=split)
+    kept.compact()
+    kept.merge(late, hi=split)
+    return kept.stats().select(*STATS_COLUMNS, "revision")
 
 
 def stats_revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,11 +176,12 @@ def stats_validation(spark: SparkSession, tables_dir: str, out_dir: str | None =
     stored = store.read_stats(spark, inputs.stats_path(tables_dir))
     checked = validate_stats(stored, params).drop("stat_date")
     run = out_dir or new_run_dir(spark, "stats_validation")
-    checked.where(F.col("reason").isNotNull()).write.parquet(f"{run}/quarantine")
-    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{run}/valid")
-    quarantine = spark.read.parquet(f"{run}/quarantine")
-    valid = spark.read.parquet(f"{run}/valid").withColumn("reason", F.lit(None).cast("string"))
-    return quarantine.unionByName(valid)
+    # Each run adds a folder of its own, so checks can be repeated in one place.
+    quarantine, valid = (f"{run}/{name}/write_id={uuid.uuid4().hex}" for name in ("quarantine", "valid"))
+    checked.where(F.col("reason").isNotNull()).write.parquet(quarantine)
+    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(valid)
+    return spark.read.parquet(quarantine).unionByName(
+        spark.read.parquet(valid).withColumn("reason", F.lit(None).cast("string")))
 
 
 def stats_cells_import(spark: SparkSession, tables_dir: str,
@@ -210,3 +226,31 @@ FROM cur WHERE window_start NOT IN (SELECT window_start FROM inc)
 
 
 STATS_STORE_UPSERT_SQL = _upsert_sql()
+
+
+def _cycle_sql() -> str:
+    from fleetpulse.plans.health import DEVICE_WINDOW_STATUS_SQL, FLOOR_MINUTE
+    from fleetpulse.plans.ingest import ACCEPTED_LINES_SQL
+    return f"""
+WITH live AS (SELECT dev_id, window_start, is_faulty FROM device_windows
+              UNION ALL SELECT dev_id, window_start, is_faulty FROM ({DEVICE_WINDOW_STATUS_SQL})),
+known AS (SELECT * FROM live UNION ALL
+          SELECT dev_id, ({FLOOR_MINUTE} - k) * 60000, v IS NOT DISTINCT FROM '2'
+          FROM ({ACCEPTED_LINES_SQL}), range(3) AS r(k) WHERE metric = 'alive'),
+merged AS (SELECT dev_id, window_start, bool_or(coalesce(is_faulty, FALSE)) AS is_faulty
+           FROM known GROUP BY dev_id, window_start),
+counts AS (SELECT window_start, count(*) AS n, count(*) FILTER (WHERE is_faulty) AS f FROM merged GROUP BY window_start),
+before AS (SELECT window_start, max(revision) AS r FROM window_stats GROUP BY window_start)
+SELECT n / 2000.0 AS online_rate, f / CAST(n AS DOUBLE) AS fault_rate, n AS online_count, f AS fault_count,
+       CAST(2000 AS BIGINT) AS fleet_size, window_start, window_start + 180000 AS window_end,
+       -- One revision for each run that restates the window: the load, and one or two repairs.
+       CAST(coalesce(r, -1) + CAST(window_start IN (SELECT window_start FROM live) AS INTEGER)
+            + CASE WHEN window_start < 1772420400000 THEN 2 ELSE 1 END AS INTEGER) AS revision
+FROM counts LEFT JOIN before USING (window_start)
+UNION ALL
+SELECT online_rate, fault_rate, online_count, fault_count, fleet_size, window_start, window_end, revision
+FROM ({STATS_FULL_SCAN_SQL}) WHERE window_start NOT IN (SELECT window_start FROM counts)
+"""
+
+
+STATS_STORE_CYCLE_SQL = _cycle_sql()

@@ -1,27 +1,6 @@
-"""The per-device window store.
+"""The columns of per-device window status.
 
-Rows ``(dev_id, window_start, window_end, is_faulty)`` say a device was
-online in a window and whether it reported a fault.  Exact repair merges
-late heartbeats into it as sets.  The store may be read from several
-locations (a base table plus folders of merged increments); readers merge
-them with ``merge_device_windows``.
+A row says that a device was online in a window and whether it reported a fault.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
 DEVICE_WINDOW_COLUMNS = ["dev_id", "window_start", "window_end", "is_faulty"]
-
-
-def read_device_windows(spark: SparkSession, *paths: str) -> DataFrame:
-    frames = [spark.read.parquet(p).select(*DEVICE_WINDOW_COLUMNS) for p in paths]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def replace_store(rows: DataFrame, target_path: str) -> None:
-    """Write a complete store to a new location (never over the old one)."""
-    rows.select(*DEVICE_WINDOW_COLUMNS).write.mode("errorifexists").parquet(target_path)

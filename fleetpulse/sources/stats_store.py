@@ -65,11 +65,6 @@ def range_predicate(lo_ms: int, hi_ms: int):
     return pred
 
 
-def read_write(spark: SparkSession, path: str, write_id: str) -> DataFrame:
-    """The rows that one write added to a store."""
-    return spark.read.parquet(path).where(F.col("write_id") == write_id).select(*STORED_STATS_COLUMNS)
-
-
 def full_scan(spark: SparkSession, *paths: str) -> DataFrame:
     """Every window's current statistics, with revision and written_at."""
     return newest_revision(read_stats(spark, *paths)).select(*STORE_VALUE_COLUMNS)
@@ -116,19 +111,3 @@ def append_stats(stored_rows: DataFrame, store_path: str, write_id: str | None =
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("stat_date", "write_id").parquet(store_path))
     return wid
-
-
-def compact(spark: SparkSession, paths: list[str], target_path: str) -> DataFrame:
-    """Write the newest revision of every window, all stored columns, as a
-    new store at ``target_path``, in the layout later writes append to.
-
-    The old store is left untouched and the new one is complete once the
-    write commits, so readers switching to it never see a partial state."""
-    current = newest_revision(read_stats(spark, *paths))
-    (current.withColumn("write_id", F.lit("compacted"))
-     .write.mode("errorifexists").partitionBy("stat_date", "write_id").parquet(target_path))
-    return spark.read.parquet(target_path).select(*STORED_STATS_COLUMNS)
-
-
-def empty_store_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], STORED_STATS)

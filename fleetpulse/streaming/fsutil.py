@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -45,6 +48,31 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, hpath)
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that appears whole, or not at all: False if there
+    is one of that name already."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs_and_path(spark, path)
+    unfinished = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(unfinished, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    # FileContext's rename, unlike FileSystem's, never replaces a file.
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(unfinished, target, options)
+    except Py4JJavaError as failure:
+        fs.delete(unfinished, False)
+        if fs.exists(target):
+            return False
+        raise failure
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)

@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetpulse.config import DEFAULT_PARAMS, FleetParams
 from fleetpulse.functions.time import utc_date_of_ms
 from fleetpulse.operators.watermark import DEFAULT_BUCKET_SPAN
-from fleetpulse.plans import inputs
+from fleetpulse.operators.windows import device_window_status
+from fleetpulse.plans.fleet_store import FleetStore
 from fleetpulse.schemas import STATS_COLUMNS
 from fleetpulse.session import new_run_dir
+from fleetpulse.sources.late_lines import accepted_lines
 from fleetpulse.sources.messages import MESSAGE_FIELDS, REJECT_FIELDS, decode_messages
 from fleetpulse.sources.tables import spread, table_path
 from fleetpulse.streaming import fsutil
 from fleetpulse.streaming.fleet_stream import FleetStreamJob, batch_id_text
-from fleetpulse.streaming.repair import IncrementalRepair
 from fleetpulse.streaming.sources import late_line_file_stream, message_file_stream
 
 RAW_COLUMNS = ["topic_partition", "partition_offset", "received_at", "message_key", "payload"]
@@ -228,26 +229,27 @@ def stream_message_dedup(spark: SparkSession, tables_dir: str,
 
 # -- streaming backfill -------------------------------------------------------
 
-def run_backfill_stream(spark: SparkSession, late_lines: DataFrame, base_device_windows: DataFrame,
-                        work_dir: str, params: FleetParams = DEFAULT_PARAMS) -> IncrementalRepair:
-    """Merge each micro-batch of late lines into the device-window store and
-    restate the windows it touches (see ``IncrementalRepair``)."""
-    repair = IncrementalRepair(spark, base_device_windows, work_dir, params)
-    repair.start()
-    query = (late_lines.writeStream.foreachBatch(lambda df, bid: repair.apply(df, bid))
+def run_backfill_stream(kept: FleetStore, late_lines: DataFrame, work_dir: str) -> FleetStore:
+    """Merge each micro-batch of late lines into the store and restate the windows
+    it touches.  A file delivered twice, a retried batch or a restart changes no count."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        kept.merge_batch(device_window_status(accepted_lines(batch), kept.params), work_dir, batch_id)
+
+    query = (late_lines.writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return repair
+    return kept
 
 
 def backfill_stats_stream(spark: SparkSession, tables_dir: str,
                           params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
     """Late files applied as they arrive; returns the statistics readers see."""
-    stream = late_line_file_stream(spark, table_path(tables_dir, "late_lines"))
-    repair = run_backfill_stream(spark, stream, inputs.device_windows(spark, tables_dir),
-                                 new_run_dir(spark, "backfill_stats_stream"), params)
-    return repair.current_stats().select(*STATS_COLUMNS)
+    work = new_run_dir(spark, "backfill_stats_stream")
+    kept = FleetStore(spark, f"{work}/store", params, device_windows=table_path(tables_dir, "device_windows"))
+    kept.state_windows()
+    run_backfill_stream(kept, late_line_file_stream(spark, table_path(tables_dir, "late_lines")), work)
+    return kept.stats().select(*STATS_COLUMNS)
 
 
 def _expected_sql() -> dict[str, str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.range_join import range_join
 from fleetpulse.operators.dedup import counts_by_instant, device_instants
 from fleetpulse.plans import backfill
+from fleetpulse.plans.fleet_store import FleetStore
 from fleetpulse.plans.lateness import on_time_device_windows
 from fleetpulse.operators.watermark import late_data_split
 from fleetpulse.operators.windows import fleet_window_counts, merge_device_windows
@@ -97,8 +98,8 @@ def test_against_duckdb(spark, odd_dir, name, sql):
 
 
 def test_exact_repair_is_idempotent(spark, odd_dir, tmp_path):
-    first = backfill.backfill_stats_exact(spark, odd_dir, out_dir=str(tmp_path / "a"))
-    merged = spark.read.parquet(str(tmp_path / "a" / "device_windows"))
+    first = backfill.backfill_stats_exact(spark, odd_dir, store_dir=str(tmp_path / "a"))
+    merged = FleetStore(spark, str(tmp_path / "a")).device_windows()
     from fleetpulse.plans import inputs
     again = merge_device_windows(backfill.merge_late_into(merged, inputs.late_messages(spark, odd_dir)))
     assert again.exceptAll(merged.select(*again.columns)).count() == 0
@@ -120,17 +121,17 @@ def test_additive_is_stored_plus_increments(spark, odd_dir):
 def test_bounded_exact_repair_keeps_other_windows(spark, odd_dir, tmp_path):
     lo, hi = 1772413200000, 1772418600000
     out = str(tmp_path / "bounded")
-    stats = backfill.backfill_stats_exact(spark, odd_dir, lo=lo, hi=hi, out_dir=out)
+    stats = backfill.backfill_stats_exact(spark, odd_dir, lo=lo, hi=hi, store_dir=out)
     assert stats.where(f"window_start < {lo} OR window_start >= {hi}").count() == 0
-    full = backfill.backfill_stats_exact(spark, odd_dir, out_dir=str(tmp_path / "full"))
+    full = backfill.backfill_stats_exact(spark, odd_dir, store_dir=str(tmp_path / "full"))
     inside = full.where(f"window_start >= {lo} AND window_start < {hi}")
     assert stats.exceptAll(inside).count() == 0 and inside.exceptAll(stats).count() == 0
     stored = spark.read.parquet(f"{odd_dir}/device_windows.parquet")
-    written = spark.read.parquet(f"{out}/device_windows")
+    written = FleetStore(spark, out).stored_device_windows()
     outside = f"window_start < {lo} OR window_start >= {hi}"
     cols = ["dev_id", "window_start", "window_end", "is_faulty"]
-    assert written.where(outside).exceptAll(stored.where(outside).select(*cols)).count() == 0
-    assert stored.where(outside).select(*cols).exceptAll(written.where(outside)).count() == 0
+    assert written.where(outside).select(*cols).exceptAll(stored.where(outside).select(*cols)).count() == 0
+    assert stored.where(outside).select(*cols).exceptAll(written.where(outside).select(*cols)).count() == 0
 
 
 def test_repairs_of_one_store_add_up(spark, small_dir, tmp_path):
@@ -139,9 +140,10 @@ def test_repairs_of_one_store_add_up(spark, small_dir, tmp_path):
     folder = str(tmp_path / "store")
     first = backfill_stats_additive(spark, small_dir, "2026-03-02 00:00:00", "2026-03-02 01:00:00", folder).count()
     second = backfill_stats_additive(spark, small_dir, "2026-03-02 01:00:00", "2026-03-02 02:00:00", folder).count()
-    assert first and stats_store.read_stats(spark, f"{folder}/window_stats").count() == first + second
-    once = backfill_stats_exact(spark, small_dir, out_dir=folder).collect()
-    again = backfill_stats_exact(spark, small_dir, out_dir=folder).collect()
+    before = stats_store.read_stats(spark, f"{small_dir}/window_stats.parquet").count()
+    assert first and FleetStore(spark, folder).stored_stats().count() == before + first + second
+    once = backfill_stats_exact(spark, small_dir, store_dir=folder).collect()
+    again = backfill_stats_exact(spark, small_dir, store_dir=folder).collect()
     assert sorted(once) == sorted(again)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.time import parse_bound
 from fleetpulse.plans import store
+from fleetpulse.plans.fleet_store import FleetStore
 from fleetpulse.sources import stats_store
 from fleetpulse.sources.cells import export_cells, import_cells
 from fleetpulse.schemas import STATS_CELL
@@ -22,6 +23,7 @@ from tests.compare import assert_same_rows, duck
     ("stats_revision_changes", store.STATS_REVISION_CHANGES_SQL),
     ("stats_validation", store.STATS_VALIDATION_SQL),
     ("stats_store_upsert", store.STATS_STORE_UPSERT_SQL),
+    ("stats_store_cycle", store.STATS_STORE_CYCLE_SQL),
     ("fleet_rates", store.FLEET_RATES_SQL),
     ("fleet_rates_truncated", store.FLEET_RATES_TRUNCATED_SQL),
 ])
@@ -50,23 +52,24 @@ def test_range_scan_prunes_at_the_scan(spark, odd_dir):
 
 def test_upsert_twice_raises_revision(spark, odd_dir, tmp_path):
     path = str(tmp_path / "store")
-    first = {r["window_start"]: r for r in store.stats_store_upsert(spark, odd_dir, store_path=path).collect()}
-    second = {r["window_start"]: r for r in store.stats_store_upsert(spark, odd_dir, store_path=path).collect()}
+    first = {r["window_start"]: r for r in store.stats_store_upsert(spark, odd_dir, store_dir=path).collect()}
+    second = {r["window_start"]: r for r in store.stats_store_upsert(spark, odd_dir, store_dir=path).collect()}
     assert first.keys() == second.keys()
     incoming = {r["window_start"] for r in store.fleet_health_batch(spark, odd_dir).collect()}
     for ws in first:
         a, b = first[ws], second[ws]
         assert (a["online_count"], a["fault_count"]) == (b["online_count"], b["fault_count"])
         assert b["revision"] == a["revision"] + (1 if ws in incoming else 0)
-    partitions = {p.name.split("=")[0] for p in (tmp_path / "store").iterdir() if "=" in p.name}
-    assert partitions == {"stat_date"}
+    writes = list((tmp_path / "store" / "window_stats").iterdir())
+    assert len(writes) == 2
+    assert {p.name.split("=")[0] for w in writes for p in w.iterdir() if "=" in p.name} == {"stat_date"}
 
 
 def test_compaction_keeps_readers_view(spark, odd_dir, tmp_path):
     before = stats_store.full_scan(spark, f"{odd_dir}/window_stats.parquet")
-    compacted_path = str(tmp_path / "compacted")
-    store.stats_compaction(spark, odd_dir, target_path=compacted_path)
-    after = stats_store.full_scan(spark, compacted_path)
+    path = str(tmp_path / "store")
+    store.stats_compaction(spark, odd_dir, store_dir=path)
+    after = FleetStore(spark, path).stats()
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
 
 
@@ -77,6 +80,8 @@ def test_validation_quarantines_failures(spark, odd_dir, tmp_path):
     valid = spark.read.parquet(f"{out}/valid")
     assert quarantine.count() == checked.where("reason IS NOT NULL").count()
     assert valid.count() == checked.where("reason IS NULL").count()
+    again = store.stats_validation(spark, odd_dir, out_dir=out)
+    assert again.exceptAll(checked).count() == 0 and checked.exceptAll(again).count() == 0
     assert quarantine.where("reason IS NULL").count() == 0
 
 

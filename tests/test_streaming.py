@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.windows import device_window_status
 from fleetpulse.plans.backfill import BACKFILL_STATS_EXACT_SQL
+from fleetpulse.plans.fleet_store import FleetStore
 from fleetpulse.sources.late_lines import accepted_lines, read_late_text
 from fleetpulse.streaming import jobs
 from fleetpulse.streaming.fleet_stream import FleetStreamJob
@@ -168,20 +170,22 @@ def test_backfill_stream_with_repeated_file_and_restart(spark, odd_dir, tmp_path
     _feed(paths, str(folder), 2)
     base = spark.read.parquet(f"{odd_dir}/device_windows.parquet")
     work = str(tmp_path / "work")
-    jobs.run_backfill_stream(spark, late_line_file_stream(spark, str(folder), 1), base, work)
+    kept = FleetStore(spark, str(tmp_path / "store"), device_windows=f"{odd_dir}/device_windows.parquet")
+    kept.state_windows()
+    jobs.run_backfill_stream(kept, late_line_file_stream(spark, str(folder), 1), work)
     _feed(paths, str(folder), 3)
     dup = folder / "again.parquet"
     dup.write_bytes(open(paths[0], "rb").read())
-    repair = jobs.run_backfill_stream(spark, late_line_file_stream(spark, str(folder), 1), base, work)
+    jobs.run_backfill_stream(kept, late_line_file_stream(spark, str(folder), 1), work)
     con = _duck_over(str(folder), "late_lines")
     con.execute(f"CREATE VIEW device_windows AS SELECT * FROM read_parquet('{odd_dir}/device_windows.parquet')")
-    assert_same_rows(repair.current_stats().select("online_rate", "fault_rate", "online_count", "fault_count",
-                                                   "fleet_size", "window_start", "window_end"),
+    assert_same_rows(kept.stats().select("online_rate", "fault_rate", "online_count", "fault_count",
+                                         "fleet_size", "window_start", "window_end"),
                      con, BACKFILL_STATS_EXACT_SQL)
     from fleetpulse.plans.backfill import merge_late_into
     lines = spark.read.parquet(f"{odd_dir}/late_lines.parquet")
     expected = merge_late_into(base, accepted_lines(lines))
-    merged = repair.device_windows()
+    merged = kept.device_windows()
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
 
 
@@ -273,9 +277,11 @@ def test_captured_late_files_stream_into_backfill(spark, small_dir, tmp_path):
     fleet = FleetStreamJob(spark, str(tmp_path / "fleet"))
     fleet.run(message_file_stream(spark, str(folder)))
     lines = late_text_stream(spark, fleet.late_files_path() + "/*/")
-    repair = jobs.run_backfill_stream(spark, lines, fleet.device_windows(), str(tmp_path / "repair"))
+    kept = FleetStore(spark, str(tmp_path / "store"), device_windows=str(tmp_path / "fleet" / "device_windows"))
+    kept.state_windows()
+    jobs.run_backfill_stream(kept, lines, str(tmp_path / "repair"))
     cols = ["online_count", "fault_count", "window_start", "window_end"]
-    got = repair.current_stats().select(*cols)
+    got = kept.stats().select(*cols)
     want = fleet_health_batch(spark, small_dir).select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -357,14 +363,11 @@ def test_late_rows_as_kafka_records_decode_back(spark):
 
 
 def test_repair_merges_late_lines_beyond_the_calendar(spark, tmp_path):
-    from fleetpulse.streaming.repair import IncrementalRepair
-    base = spark.createDataFrame([("a", 0, 180000, False)],
-                                 "dev_id string, window_start long, window_end long, is_faulty boolean")
-    repair = IncrementalRepair(spark, base, str(tmp_path / "repair"))
-    repair.start()
+    kept = FleetStore(spark, str(tmp_path / "store"))
     # made-up lines with a time near the 64-bit limit
     for batch, device in enumerate(["b", "c"]):
-        repair.apply(spark.createDataFrame([("f", 1, f"{device},s,alive,2,u,9000000000000000000")],
-                                           "file_name string, line_no int, line string"), batch)
-    far = repair.current_stats().where("window_start > 1000000000000000000").collect()
+        late = spark.createDataFrame([("f", 1, f"{device},s,alive,2,u,9000000000000000000")],
+                                     "file_name string, line_no int, line string")
+        kept.merge_batch(device_window_status(accepted_lines(late)), "lines", batch)
+    far = kept.stats().where("window_start > 1000000000000000000").collect()
     assert len(far) == 3 and all((r.online_count, r.fault_count) == (2, 2) for r in far)
