@@ -65,13 +65,15 @@ def with_arrival_watermark(rows: DataFrame, params: FleetParams = DEFAULT_PARAMS
                            carried_max: Column | int | None = None,
                            order_col: str = "arrival_seq", time_col: str = "t",
                            bucket_span: int | None = DEFAULT_BUCKET_SPAN,
-                           bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
-    """Add ``watermark``: what each row saw on arrival."""
+                           bucket_rows: int = TARGET_BUCKET_ROWS,
+                           then_by: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``watermark``: what each row saw on arrival.  Rows with the same
+    ``order_col`` arrive in the order of the ``then_by`` columns."""
     if bucket_span is None:
         bucketed = with_quantile_buckets(rows, order_col, bucket_rows)
     else:
         bucketed = rows.withColumn("_bucket", floor_to_multiple(F.col(order_col), bucket_span))
-    in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
+    in_bucket = Window.partitionBy("_bucket").orderBy(order_col, *then_by)
     ranked = bucketed.withColumn(
         "_before_in_bucket", F.max(time_col).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)))
     # One row per bucket, from partial maxima: only ``ranked`` moves and sorts the input.

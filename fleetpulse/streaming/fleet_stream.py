@@ -22,12 +22,12 @@ not miss (see ``fleetpulse.operators.watermark``).  It runs as
 
 Arrival order is the order of micro-batches, and within a batch the order
 of arrival_seq; files must therefore be added to a file source in arrival
-order.  (With Kafka, a batch's rows are ordered by the derived arrival_seq,
-see ``streaming.sources.message_kafka_stream``.)
+order.  (With Kafka, arrival_seq comes from a record's time and partition, and
+records that share it are ordered by their offset.)
 
 The state a batch reads is the snapshot of the batch before it, so its size
 is bounded by devices times open windows and no batch lists the folders of
-older batches.  Every write is keyed by the batch id and replaces only what
+older batches.  A run deletes the snapshots it wrote once they are a few batches old.  Every write is keyed by the batch id and replaces only what
 that batch wrote, and the carried maximum of batch N comes from the progress
 record of batch N - 1, so a batch that Spark re-executes after a failure or
 restart produces the same files.
@@ -47,6 +47,7 @@ from fleetpulse.operators.heartbeats import is_fault, is_heartbeat
 from fleetpulse.operators.watermark import (
     DEFAULT_BUCKET_SPAN, classify_lateness, with_arrival_watermark)
 from fleetpulse.operators.windows import fleet_window_counts, merge_device_windows, with_rates
+from fleetpulse.plans.fleet_store import FleetStore
 from fleetpulse.schemas import STATS, STATS_COLUMNS, TELEMETRY_FIELDS
 from fleetpulse.sources import stats_store as store
 from fleetpulse.sources.messages import MESSAGE_FIELDS, REJECT_FIELDS, decode_messages
@@ -57,6 +58,11 @@ ALL_OUTPUTS = frozenset({
     "stats", "device_windows", "late", "capture", "fork_join", "running_totals", "alerts"})
 
 
+# Written for the next steps only; of these, a run keeps its last few batches.
+PASSING = ("pending", "pending_late", "open")
+KEPT_BATCHES = 3
+
+
 @dataclass
 class CarriedState:
     """What a batch needs from the batches before it: the largest accepted
@@ -87,10 +93,14 @@ class FleetStreamJob:
     records and comma-separated files), ``fork_join`` (two-branch rates),
     ``running_totals`` (updated totals per touched window and batch) and
     ``alerts`` (devices of a closed window that the next one lacks).
+
+    With a ``kept`` store, each batch also stores the windows it closes there and
+    sets its late device status aside, for ``FleetStore.repair_late_windows``.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, params: FleetParams = DEFAULT_PARAMS,
-                 outputs: frozenset[str] = ALL_OUTPUTS, bucket_span: int | None = DEFAULT_BUCKET_SPAN):
+                 outputs: frozenset[str] = ALL_OUTPUTS, bucket_span: int | None = DEFAULT_BUCKET_SPAN,
+                 kept: FleetStore | None = None):
         unknown = set(outputs) - ALL_OUTPUTS
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}")
@@ -99,7 +109,10 @@ class FleetStreamJob:
         self.params = params
         self.outputs = frozenset(outputs)
         self.bucket_span = bucket_span
+        self.kept = kept
         self._state: dict[int, CarriedState] = {}
+        # What this run wrote for the next batch only: (batch id, path).
+        self._passing: list[tuple[int, str]] = []
 
     # -- paths -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -126,30 +139,39 @@ class FleetStreamJob:
     def _record_state(self, batch_id: int, state: CarriedState) -> None:
         fsutil.write_text(self.spark, self._progress_file(batch_id), state.to_json())
         self._state = {batch_id: state}
+        self._passing.append((batch_id, self._progress_file(batch_id)))
+        for batch, path in self._passing:
+            if batch <= batch_id - KEPT_BATCHES:
+                fsutil.delete(self.spark, path)
+        self._passing = [(batch, path) for batch, path in self._passing if batch > batch_id - KEPT_BATCHES]
 
     # -- writers -----------------------------------------------------------
     def _write(self, df: DataFrame, name: str, batch_id: int, fmt: str = "parquet") -> None:
         target = self.path(f"{name}/write_id={batch_id_text(batch_id)}")
+        if name in PASSING:
+            self._passing.append((batch_id, target))
         df.write.mode("overwrite").format(fmt).save(target)
 
     # -- one micro-batch ---------------------------------------------------
     def process_batch(self, raw: DataFrame, batch_id: int) -> None:
         params = self.params
         before = self._state_before(batch_id)
-        decoded = decode_messages(spread(raw.select("arrival_seq", "payload"))).persist(
+        decoded = decode_messages(spread(raw.select("arrival_seq", "partition_offset", "payload"))).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
             self._write(decoded.where(F.col("reason").isNotNull()).select(*REJECT_FIELDS),
                         "rejects", batch_id)
-            accepted = decoded.where(F.col("reason").isNull()).select(*MESSAGE_FIELDS)
+            accepted = decoded.where(F.col("reason").isNull()).select(*MESSAGE_FIELDS, "partition_offset")
             batch_max = accepted.agg(F.max("t")).first()[0]
             marked = with_arrival_watermark(accepted, params, carried_max=before.max_t,
-                                            bucket_span=self.bucket_span)
+                                            bucket_span=self.bucket_span, then_by=("partition_offset",))
             beats = classify_lateness(marked.where(is_heartbeat(params)), params).persist(
                 StorageLevel.MEMORY_AND_DISK)
             try:
                 self._side_outputs(beats, batch_id)
-                self._write(self._counting_rows(beats), "pending", batch_id)
+                self._write(self._device_rows(beats, missed=False), "pending", batch_id)
+                if self.kept:
+                    self._write(self._device_rows(beats, missed=True), "pending_late", batch_id)
             finally:
                 beats.unpersist()
         finally:
@@ -169,15 +191,15 @@ class FleetStreamJob:
         if "capture" in self.outputs:
             self._capture(beats.where(F.col("missed_windows") >= 1), batch_id)
 
-    def _counting_rows(self, beats: DataFrame) -> DataFrame:
-        """Per (window, device) of this batch, for the windows the heartbeats
-        did not miss: online, and faulty if any of them reports a fault."""
+    def _device_rows(self, beats: DataFrame, missed: bool) -> DataFrame:
+        """Per (window, device) of this batch, for the windows the heartbeats missed,
+        or did not miss: online, and faulty if any of them reports a fault."""
         params = self.params
         rows = (beats.where(F.col("dev_id").isNotNull())
                 .select("dev_id", "t", "watermark", is_fault(params).alias("_fault")))
-        counting = (with_windows(rows, "t", params)
-                    .where(~window_missed(F.col("window_end"), F.col("watermark"))))
-        return (counting.groupBy("window_start", "dev_id")
+        closed = window_missed(F.col("window_end"), F.col("watermark"))
+        return (with_windows(rows, "t", params).where(closed if missed else ~closed)
+                .groupBy("window_start", "window_end", "dev_id")
                 .agg(F.bool_or("_fault").alias("is_faulty")))
 
     def _advance_windows(self, before: CarriedState, batch_id: int, watermark: int) -> int | None:
@@ -203,6 +225,9 @@ class FleetStreamJob:
                                           .alias("window_start"))
                 silent = merged.where(leaves).join(following, ["dev_id", "window_start"], "left_anti")
                 self._write(silent.select("dev_id", "window_start", "window_end"), "alerts", batch_id)
+            if self.kept:
+                late = self._read(f"pending_late/write_id={batch_id_text(batch_id)}")
+                self.kept.close_windows(closing, late, self.root, batch_id, watermark)
             if "device_windows" in self.outputs:
                 self._write(closing, "device_windows", batch_id)
             if "stats" in self.outputs:

@@ -19,10 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting one that exists)."""
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder.  Callers pass only what they wrote themselves."""
     fs, hpath = _fs_and_path(spark, path)
-    fs.create(hpath, True).close()
+    fs.delete(hpath, True)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

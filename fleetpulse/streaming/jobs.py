@@ -106,6 +106,20 @@ def faulty_running_totals_stream(spark: SparkSession, tables_dir: str,
             .select("window_start", "window_end", "fault_count"))
 
 
+def fleet_health_live_and_repaired(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                                   params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """The whole job on one store: the live stream stores each window it closes and
+    sets late heartbeats aside; the repair merges them and restates their windows.
+
+    Closed windows end up as if no heartbeat had been late.  Run again with the same
+    ``store_dir``, it goes on where it stopped."""
+    root = store_dir or new_run_dir(spark, "fleet_health_live_and_repaired")
+    kept = FleetStore(spark, f"{root}/store", params)
+    FleetStreamJob(spark, f"{root}/stream", params, frozenset(), kept=kept).run(_messages_stream(spark, tables_dir))
+    kept.repair_late_windows()
+    return kept.stats().select(*STATS_COLUMNS)
+
+
 # -- raw stream reading and archiving ----------------------------------------
 
 def run_stream_source(spark: SparkSession, messages: DataFrame, work_dir: str) -> DataFrame:
@@ -180,6 +194,7 @@ def run_message_dedup(spark: SparkSession, messages: DataFrame, work_dir: str,
     of the last ``horizon_ms`` are read, so the memory needed stays bounded.
     The event time plays no part: a device clock far ahead expires nothing."""
     keys = MESSAGE_FIELDS[1:]
+    remembered: list[tuple[int, str]] = []  # what this run wrote: (span, folder)
     seen, out = f"{work_dir}/seen", f"{work_dir}/messages"
     span = F.lit(horizon_ms)
 
@@ -206,6 +221,11 @@ def run_message_dedup(spark: SparkSession, messages: DataFrame, work_dir: str,
             (arrived.select(*keys).withColumn("span", F.lit(newest)).withColumn("batch", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("span", "batch").parquet(seen))
+            remembered.append((newest, f"{seen}/span={newest}/batch={batch_id}"))
+            for span_written, folder in remembered:
+                if span_written < newest - 1:
+                    fsutil.delete(spark, folder)
+            remembered[:] = [r for r in remembered if r[0] >= newest - 1]
         finally:
             arrived.unpersist()
 
@@ -255,7 +275,7 @@ def backfill_stats_stream(spark: SparkSession, tables_dir: str,
 def _expected_sql() -> dict[str, str]:
     """DuckDB statements of the final results, over the raw tables."""
     from fleetpulse.plans.backfill import BACKFILL_STATS_EXACT_SQL
-    from fleetpulse.plans.health import FLOOR_MINUTE
+    from fleetpulse.plans.health import FLEET_HEALTH_BATCH_SQL, FLOOR_MINUTE
     from fleetpulse.plans.ingest import ACCEPTED_MESSAGES_SQL, DECODED_MESSAGES_SQL
 
     marked = f"""
@@ -282,6 +302,9 @@ def _expected_sql() -> dict[str, str]:
     return {
         "fleet_health_stream": stats.format(rows=closed),
         "device_window_status_stream": closed,
+        "fleet_health_live_and_repaired": f"""
+          SELECT * FROM ({FLEET_HEALTH_BATCH_SQL})
+          WHERE window_end <= (SELECT greatest(0, max(t)) - 10000 FROM ({ACCEPTED_MESSAGES_SQL}))""",
         "device_silence_alerts": f"""
           SELECT dev_id, window_start, window_end FROM ({closed}) w
           WHERE window_end + 60000 <= (SELECT greatest(0, max(t)) - 10000 FROM ({ACCEPTED_MESSAGES_SQL}))
@@ -313,6 +336,7 @@ def _expected_sql() -> dict[str, str]:
 
 STREAM_RESULT_SQL = _expected_sql()
 FLEET_HEALTH_STREAM_SQL = STREAM_RESULT_SQL["fleet_health_stream"]
+FLEET_HEALTH_LIVE_AND_REPAIRED_SQL = STREAM_RESULT_SQL["fleet_health_live_and_repaired"]
 DEVICE_WINDOW_STATUS_STREAM_SQL = STREAM_RESULT_SQL["device_window_status_stream"]
 DEVICE_SILENCE_ALERTS_SQL = STREAM_RESULT_SQL["device_silence_alerts"]
 ONLINE_FAULT_JOIN_STREAM_SQL = STREAM_RESULT_SQL["online_fault_join_stream"]

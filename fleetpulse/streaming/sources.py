@@ -13,26 +13,35 @@ from fleetpulse.schemas import LATE_LINE, RAW_MESSAGE
 from fleetpulse.sources.tables import stream_path
 
 
-def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Raw messages from Parquet files, oldest files first.  Files must be
-    added in arrival order for lateness to follow arrival_seq."""
+    added in arrival order for lateness to follow arrival_seq.
+
+    A long backlog arrives in batches of at most so many files, or of about so many
+    bytes (such as ``50g``)."""
     reader = spark.readStream.schema(RAW_MESSAGE).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(stream_path(path))
 
 
 def message_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                         starting_offsets: str = "earliest") -> DataFrame:
-    """Raw messages from a Kafka topic in the raw-message schema.
+                         starting_offsets: str = "earliest",
+                         max_offsets_per_trigger: int = 50_000_000) -> DataFrame:
+    """Raw messages from a Kafka topic in the raw-message schema, at most
+    ``max_offsets_per_trigger`` in a batch.
 
     Kafka gives no order across partitions; arrival_seq is derived from the
-    broker timestamp (microseconds), partition and offset, which orders each
-    partition and interleaves partitions by receive time."""
+    broker timestamp (microseconds) and the partition.  Records that share both
+    share arrival_seq, and the jobs take them in the order of their offsets."""
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
+           .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
            .load())
     return kafka_records_to_messages(raw)
 
