@@ -15,12 +15,10 @@ needs both should persist it (or run inside ``foreachBatch``).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetpulse.functions.integers import strict_long
-from fleetpulse.functions.json_text import member_text, top_level
+from fleetpulse.functions.json_text import holds_string, member_text
 from fleetpulse.schemas import PAYLOAD
 
 # Jackson options that make Spark's JSON reader strict about syntax.
@@ -74,7 +72,7 @@ def decode_messages(raw: DataFrame, payload_col: str = "payload") -> DataFrame:
     is_object = (j.isNotNull() & j["_corrupt_record"].isNull()
                  & _looks_like_one_object(payload))
     has_device = (dev_text.isNotNull() & (dev_text != "")
-                  & F.when(_prints_like_non_scalar(dev_text), _holds_string(payload, "devId"))
+                  & F.when(_prints_like_non_scalar(dev_text), holds_string(payload, "devId"))
                   .otherwise(F.lit(True)))
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
               .when(~F.coalesce(has_device, F.lit(False)), F.lit(NO_DEVICE))
@@ -96,11 +94,6 @@ def _prints_like_non_scalar(text: Column) -> Column:
     return text.isin("true", "false") | text.startswith("{") | text.startswith("[")
 
 
-def _holds_string(payload: Column, key: str) -> Column:
-    """Whether the payload holds member ``key`` as a quoted string."""
-    return top_level(payload).rlike(r'"' + re.escape(key) + r'"\s*:\s*"')
-
-
 def parse_once(df: DataFrame) -> DataFrame:
     """Fence the decoded columns behind a one-row generator.
 

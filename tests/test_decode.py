@@ -143,8 +143,17 @@ def test_odd_payloads_are_judged_as_one_object(spark):
              ('{"devId":"a","t":1} x}', "not_json", None),
              ('{"devId":"a","t":"123\\n"}', "bad_time", None),
              ('{"fw":{"v":3.30},"v":"3.3","devId":"a","t":1}', None, "3.3"),
-             ('{"fw":{"devId":"q"},"devId":true,"t":1}', "no_device", None)]
+             ('{"fw":{"devId":"q"},"devId":true,"t":1}', "no_device", None),
+             ('{"fw":{"v":3.30,"x":{"a":1}},"v":"3.3","devId":"a","t":1}', None, "3.3"),
+             ('{"fw":{"devId":"q","x":{}},"devId":true,"t":1}', "no_device", None),
+             ('{"v":1e400,"devId":"a","t":1}', None, "1e400"),
+             ('{"v":"\\"Infinity\\"","devId":"a","t":1}', None, '"Infinity"'),
+             ('{ "v" : {"x" : [1.10, {"v": -0, "s": "a b\\" ]"}]}, "devId":"a","t":1}', None,
+              '{"x":[1.10,{"v":-0,"s":"a b\\" ]"}]}'),
+             ('{"fw":[[["]"]],{"v":1.0}],"v":2.50,"devId":"a","t":1}', None, "2.50"),
+             ('{"v":1.0,"v":2.50,"devId":"a","t":1}', None, "2.50"),
+             ('{"devId":"' + "\\n" * 20000 + '","fw":{},"v":2.50,"t":1}', None, "2.50")]
     rows = decode_messages(spark.createDataFrame(
         [(i, c[0]) for i, c in enumerate(cases)], "arrival_seq bigint, payload string")).orderBy("arrival_seq").collect()
     assert [r.reason for r in rows] == [c[1] for c in cases]
-    assert rows[3].v == "3.3"
+    assert all(r.v == c[2] for r, c in zip(rows, cases) if c[1] is None)

@@ -17,7 +17,8 @@ NUMBER_LITERALS = ["2", "-7", "0", "-0", "2.0", "3.30", "1e2", "1E+2", "-1.50",
                    "1772409600000", "9223372036854775807", "9223372036854775808", "0.001"]
 STRINGS = ["alive", "Alive", "alive ", "2", " 2", "02", "", "dev-1", "°C", "1772409600000", "+12",
            "-5", "1e3", "12.0", "true", "{x}", "a,b"]
-OTHERS = ["true", "false", "null", '{"a":1}', "[1,2]"]
+OTHERS = ["true", "false", "null", '{"a":1}', "[1,2]", '{"v":3.30,"x":{"devId":"q","t":[{"v":1e2}]}}',
+          '[[{"devId":-0}],"\\"v\\":1.0"]']
 
 value_literal = st.one_of(
     st.sampled_from(NUMBER_LITERALS),
