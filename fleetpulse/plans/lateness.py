@@ -3,18 +3,20 @@ heartbeats missed which windows, and what that cost the on-time figures."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetpulse.config import DEFAULT_PARAMS, FleetParams
 from fleetpulse.functions.windows import window_missed, with_windows
 from fleetpulse.operators.delays import delay_quantiles
 from fleetpulse.operators.heartbeats import heartbeats, is_fault
+from fleetpulse.operators.total_order import with_earlier_max
 from fleetpulse.operators.watermark import (
     DEFAULT_BUCKET_SPAN, late_data_split as classify, with_arrival_watermark)
 from fleetpulse.plans import inputs
 from fleetpulse.plans.health import FLOOR_MINUTE
 from fleetpulse.plans.ingest import ACCEPTED_MESSAGES_SQL
-from fleetpulse.sources.tables import materialize
+from fleetpulse.sources.messages import decode_messages
+from fleetpulse.sources.tables import materialize, spread
 
 EVENT_TIME_WATERMARK_SQL = f"""
 SELECT arrival_seq, t,
@@ -23,6 +25,21 @@ SELECT arrival_seq, t,
 FROM ({ACCEPTED_MESSAGES_SQL})
 """
 
+# A record's clock is the latest receive time in its partition so far.
+TOPIC_REPLAY_WATERMARK_SQL = f"""
+WITH clocked AS (
+  SELECT arrival_seq, topic_partition, partition_offset,
+         max(epoch_us(received_at) // 1000) OVER (PARTITION BY topic_partition ORDER BY partition_offset) AS clock
+  FROM device_messages),
+placed AS (
+  SELECT c.*, m.t, row_number() OVER replay AS position,
+         max(m.t) OVER (replay ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM clocked c LEFT JOIN ({ACCEPTED_MESSAGES_SQL}) m USING (arrival_seq)
+  WINDOW replay AS (ORDER BY clock, topic_partition, partition_offset, arrival_seq))
+SELECT arrival_seq, topic_partition, partition_offset, position, greatest(0, coalesce(earlier, 0)) - 10000 AS watermark
+FROM placed
+"""
+
 LATE_DATA_SPLIT_SQL = f"""
 WITH wm AS (
   SELECT *, greatest(0, coalesce(max(t) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) - 10000
@@ -84,6 +101,28 @@ def event_time_watermark(spark: SparkSession, tables_dir: str,
             .select("arrival_seq", "t", "watermark"))
 
 
+def topic_replay_watermark(spark: SparkSession, tables_dir: str,
+                           params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every record of an archived topic with its place in one fixed order across
+    the partitions, and the watermark it meets there.
+
+    A topic keeps order only within a partition.  A record's clock is the latest
+    receive time, in milliseconds, that its partition has shown up to its offset;
+    records are replayed by clock, partition and offset.  Unusable payloads have a
+    place too, but do not move the watermark."""
+    raw = inputs.raw_messages(spark, tables_dir).select(
+        "arrival_seq", "topic_partition", "partition_offset", "received_at", "payload")
+    same_offset = Window.partitionBy("topic_partition", "partition_offset")
+    records = materialize(decode_messages(spread(raw)).select(
+        "arrival_seq", "topic_partition", "partition_offset", F.when(F.col("reason").isNull(), F.col("t")).alias("t"),
+        F.max(F.unix_millis("received_at")).over(same_offset).alias("received")), "topic-records")
+    clocked = with_earlier_max(records, "received", ["partition_offset", "arrival_seq"], ("topic_partition",)) \
+        .select("arrival_seq", "topic_partition", "partition_offset", "t", F.greatest("received", "earlier").alias("clock"))
+    replayed = with_earlier_max(clocked, "t", ["clock", "topic_partition", "partition_offset", "arrival_seq"])
+    return replayed.select("arrival_seq", "topic_partition", "partition_offset", "position",
+                           (F.greatest(F.lit(0), "earlier") - F.lit(params.delay_ms)).alias("watermark"))
+
+
 def late_data_split(spark: SparkSession, tables_dir: str,
                     params: FleetParams = DEFAULT_PARAMS,
                     bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:

@@ -83,3 +83,31 @@ def test_delay_quantiles_within_rank_error(spark, data_root):
             ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
             assert ranks, (hour, col)
             assert min(abs(rank - target) for rank in ranks) <= allowed, (hour, col)
+
+
+def test_replay_keeps_offsets_in_order(spark, odd_dir):
+    assert_same_rows(lateness.topic_replay_watermark(spark, odd_dir), duck(odd_dir), lateness.TOPIC_REPLAY_WATERMARK_SQL)
+
+
+@pytest.mark.parametrize("group", [(), ("g",)])
+def test_earlier_maximum_over_many_ranges(spark, monkeypatch, group):
+    from fleetpulse.operators import total_order
+    monkeypatch.setattr(total_order, "LEAST_BUCKET_ROWS", 1)
+    # made-up rows, two thirds with the same first sort key, some without a value
+    rows = [(i % 3, 5 if i % 3 else i, i, None if i % 7 == 0 else (i * 37) % 101) for i in range(200)]
+    found = total_order.with_earlier_max(
+        spark.createDataFrame(rows, "g int, a int, b int, v int"), "v", ["a", "b"], group, range_rows=9)
+    want = []
+    for g in ({r[0] for r in rows} if group else {None}):
+        own = sorted((r for r in rows if g is None or r[0] == g), key=lambda r: r[1:3])
+        for i, r in enumerate(own):
+            before = [x[3] for x in own[:i] if x[3] is not None]
+            want.append((*r, max(before, default=None), i + 1))
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[2]) == sorted(want, key=lambda r: r[2])
+
+
+def test_records_of_one_millisecond_follow_their_offsets(spark):
+    # made-up records that share a derived arrival number
+    df = spark.createDataFrame([(1, 3, 1000), (1, 1, 90_000), (1, 2, 50_000)], "arrival_seq bigint, partition_offset bigint, t bigint")
+    marked = with_arrival_watermark(df, then_by=("partition_offset",)).collect()
+    assert {r.partition_offset: r.watermark for r in marked} == {1: -10_000, 2: 80_000, 3: 80_000}
