@@ -6,15 +6,20 @@ word before it, which is set so that each context's distribution sums to one.
 Words never seen in training share one class with the mass that discounting
 the word counts freed.
 
-Words and bigrams are counted exactly, however rare, and known by hashes.  What
-the model says of them is a table that is joined by term.  Only terms above a
-share of all tokens, whose number is bounded whatever the input, also travel to
-every task: they would otherwise gather in a few tasks.
+Words and bigrams are counted exactly, however rare, and known by hashes.  The
+model lies in buckets by word.  A text's bigrams go to the buckets of their words,
+packed in arrays, and meet there all that training has of the same words; so each
+is moved once, for learning and scoring together.  What is left to look up is the
+backoff weight of contexts that some text continues in a new way.
+
+Terms above a share of all tokens, whose number is bounded whatever the input,
+travel to every task instead: they would otherwise gather in a few buckets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +28,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.line_sets import mixed, word_hashes
-from fleetpulse.sources.tables import materialize
+from fleetpulse.sources.tables import materialize, without_shuffle_files
 
 #: Share of all tokens from which on a term is common.
 COMMON_SHARE = 1e-5
 #: Counts above this are taken as they are.
 MAX_DISCOUNTED = 5
+#: Occurrences that every context keeps back for words never seen after it.
+KEPT = 0.1
 #: Bytes of text handled at once; a longer text is taken whole.
 TEXT_BYTES = 1 << 23
-
-# The last two bits of a term tell what it is.  Word 0 is the border of a text: the
-# context of its first word, and the token after its last.  A bigram is its context with
-# the bits turned, combined with its word, so that the word need not be stored.
-_WORD, _PAIR, _TEXT = 0, 1, 2
-_KIND = np.uint64(3)
-_TURN, _BACK = 23, 39
+#: Bytes of text whose bigrams share a bucket.
+BUCKET_BYTES = 1 << 24
 
 
 def _parts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
@@ -51,11 +53,11 @@ def _parts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.Record
                 yield batch.slice(start, end - start)
 
 
-def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """How many tokens each text has, and for every token its word, the word before
-    it, and the bigram of both.
+def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many tokens each text has, and for every token its word and the word before.
 
-    Words are runs of anything but white space, A-Z lower-cased; null has none."""
+    Words are runs of anything but white space, A-Z lower-cased; null has none.  Word 0
+    is the border of a text: the token after its last word, and the context of its first."""
     parts = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
     starts, hashes = word_hashes(b" ".join(parts).lower())
     ends = np.cumsum([len(p) + 1 for p in parts])
@@ -63,21 +65,57 @@ def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     inside = np.ones(sizes.sum(), bool)
     inside[np.cumsum(sizes) - 1] = False
     words = np.zeros(len(inside), np.uint64)
-    words[inside] = hashes & ~_KIND
-    before = np.concatenate([words[-1:], words[:-1]])
-    pairs = (before << np.uint64(_TURN) | before >> np.uint64(_BACK)) & ~_KIND ^ words | np.uint64(_PAIR)
-    return sizes, words, before, pairs
+    words[inside] = hashes
+    return sizes, words, np.concatenate([words[-1:], words[:-1]])
+
+
+def _pairs(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A number for each bigram."""
+    return mixed(contexts * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words, and of bigrams with their contexts."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in _parts(batches, 0):
-        _, words, before, pairs = _read(part.column(0))
-        word, n = np.unique(words, return_counts=True)
-        pair, place, pair_n = np.unique(pairs, return_index=True, return_counts=True)
-        columns = (word, pair), (np.zeros_like(word), before[place]), (n.view(np.uint64), pair_n.view(np.uint64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(c).view(np.int64)) for c in columns], ["term", "context", "n"])
+        words, n = np.unique(_read(part.column(0))[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+
+def _by_bucket(bucket: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[int, list[bytes]]]:
+    """Sorted buckets with their share of each column."""
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(bucket)]):
+        yield int(bucket[start]), [c[start:end].tobytes() for c in columns]
+
+
+def _deal_pairs(buckets: int):
+    """The distinct bigrams of each part of the texts, with their counts."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, 0):
+            _, words, before = _read(part.column(0))
+            pairs, n = np.unique(_pairs(before, words), return_counts=True)
+            bucket = (pairs % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            rows = [(b, *c) for b, c in _by_bucket(bucket[order], [pairs[order], n[order].astype(np.uint32)])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "pairs", "n"])
+    return deal
+
+
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
+def _tally(least_common: float):
+    """How many bigrams have each small count, and the common ones themselves."""
+    def tally(table: pa.Table) -> pa.Table:
+        pairs, place = np.unique(_joined(table, "pairs", np.uint64), return_inverse=True)
+        n = np.bincount(place, _joined(table, "n", np.uint32)).astype(np.int64)
+        types = np.bincount(n[n <= MAX_DISCOUNTED + 1], minlength=MAX_DISCOUNTED + 2)
+        common = n >= least_common
+        return pa.table({
+            "pair": pa.concat_arrays([pa.nulls(len(types), pa.int64()), pa.array(pairs[common].view(np.int64))]),
+            "n": np.concatenate([np.arange(len(types)), n[common]]),
+            "types": np.concatenate([types, np.ones(common.sum(), np.int64)])})
+    return tally
 
 
 def discounts(of_count: dict[int, int]) -> list[float]:
@@ -94,51 +132,153 @@ def discounts(of_count: dict[int, int]) -> list[float]:
     return [(r - 0.5) / r for r in range(1, k + 1)]
 
 
-def _discounted(count: Column, factors: list[float]) -> Column:
-    factor = F.lit(1.0)
-    for r, d in enumerate(factors, 1):
-        factor = F.when(count == r, d).otherwise(factor)
-    return count * factor
-
-
-def _with_word(pairs: DataFrame, words: DataFrame, key: str) -> DataFrame:
-    """``pairs`` with what ``words`` says of their word ``key``.  Common words are
-    in too many bigrams to be joined in one task each."""
-    common = F.broadcast(words.where("common").drop("common"))
-    rare = words.where("NOT common").drop("common")
-    return pairs.join(common, key).unionByName(
-        pairs.join(common.select(key), key, "left_anti").join(rare, key))
-
-
-def _ask_terms(common: np.ndarray, values: np.ndarray):
-    """Per text: one row with what its common terms give, and one per other term."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, 1):
-            sizes, words, _, pairs = _read(part.column(1))
-            ids = part.column(0).to_numpy(zero_copy_only=False)
-            text = np.repeat(np.arange(len(ids)), sizes)
-            own = np.zeros((3, len(ids)))  # known words, base and score
-            asked = [(mixed(ids.view(np.uint64)) & ~_KIND | np.uint64(_TEXT), np.arange(len(ids)))]
-            for terms in (words, pairs):
-                place = np.minimum(np.searchsorted(common, terms), len(common) - 1)
-                found = common[place] == terms
-                for sums, value in zip(own, values):
-                    sums += np.bincount(text[found], value[place[found]], len(ids))
-                asked.append((terms[~found], text[~found]))
-            terms, text = map(np.concatenate, zip(*asked))
-            order = np.lexsort((terms, text))
-            terms, text = terms[order], text[order]
-            first = np.flatnonzero((np.diff(terms, prepend=~terms[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
-            counts = np.diff(first, append=len(terms))
-            terms, text = terms[first], text[first]
-            whole = terms & _KIND == _TEXT
-            counts[whole] = own[0]
-            fixed = np.zeros((2, len(terms)))
-            fixed[:, whole] = own[1:]
+@dataclass(frozen=True)
+class Counts:
+    """What every task knows of the model: how to turn counts into probabilities, and
+    the counts of the common words and bigrams, sorted."""
+    tokens: int
+    distinct: int
+    word_factors: np.ndarray
+    pair_factors: np.ndarray
+    freed: float
+    words: np.ndarray
+    word_n: np.ndarray
+    pairs: np.ndarray
+    pair_n: np.ndarray
+
+    @staticmethod
+    def found(known: np.ndarray, counts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which terms are common, and the counts of those."""
+        if not len(known):
+            return np.zeros(len(terms), bool), np.zeros(len(terms), np.int64)
+        place = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+        return known[place] == terms, counts[place]
+
+    @staticmethod
+    def discounted(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        return n * np.where(n <= MAX_DISCOUNTED, factors[np.minimum(n, MAX_DISCOUNTED)], 1.0)
+
+    def chance(self, n: np.ndarray) -> np.ndarray:
+        """The probability of words that occur ``n`` times in training.  Something is
+        always left for unknown words."""
+        whole = max(self.tokens if self.freed else self.tokens + 1, 1)
+        return np.where(n > 0, self.discounted(n, self.word_factors), self.freed or 1) / whole
+
+    def scores(self, word_n: np.ndarray, pair_n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of tokens: whether the word is known, its base score, and its score but for
+        the context's share.  That of a word as the next token's context is added here,
+        as if the next bigram were a seen one."""
+        base = np.log10((word_n + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
+        own = np.where(pair_n > 0, self.discounted(pair_n, self.pair_factors), self.chance(word_n))
+        return word_n > 0, base, np.log10(own) - np.where(word_n > 0, np.log10(word_n + KEPT), 0)
+
+
+def _deal_texts(counts: Counts, buckets: int):
+    """Each text's bigrams, by the bucket of their word, and what common bigrams give it.
+
+    A common bigram itself goes to its bucket once for each part, without texts."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, 3):
+            sizes, words, before = _read(part.column(3))
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            pairs = _pairs(before, words)
+            often, pair_n = counts.found(counts.pairs, counts.pair_n, pairs)
+            common, word_n = counts.found(counts.words, counts.word_n, words)
+            own = [np.bincount(text[often], v, len(sizes)) for v in counts.scores(word_n[often], pair_n[often])]
+            _, once = np.unique(pairs[often], return_index=True)
+            chosen = np.concatenate([np.flatnonzero(~often), np.flatnonzero(often)[once]])
+            bucket = (mixed(np.where(common, pairs, words)[chosen]) % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((text[chosen], before[chosen], words[chosen], bucket))
+            bucket, chosen = bucket[order], chosen[order]
+            changes = [np.diff(c[chosen], prepend=~c[chosen[:1]]) != 0 for c in (words, before, text)]
+            first = np.flatnonzero(np.logical_or.reduce(changes))
+            n = np.where(often[chosen[first]], 0, np.diff(first, append=len(chosen))).astype(np.uint32)
+            bucket, chosen = bucket[first], chosen[first]
+            learned = part.column(2).to_numpy(zero_copy_only=False).astype(np.uint32)
+            texts = text[chosen].astype(np.uint32) * np.uint32(2) + learned[text[chosen]]
+            start = part.column(0)[0].as_py()
+            rows = [(b, start, *c) for b, c in _by_bucket(bucket, [words[chosen], before[chosen], texts, n])]
+            none = [[]] * (len(rows) - 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (ids[text], terms.view(np.int64), counts, *fixed)],
-                ["id", "term", "n", "base", "score"])
-    return ask
+                [*(pa.array(c) for c in zip(*rows)), pa.array([part.column(1).to_pylist(), *none], pa.list_(pa.int64())),
+                 *(pa.array([v.tolist(), *none], pa.list_(pa.float64())) for v in (sizes, *own))],
+                ["bucket", "start", "words", "contexts", "texts", "n", "ids", "sizes", "known", "base", "score"])
+    return deal
+
+
+_BLOCKS = ("bucket long, start long, words binary, contexts binary, texts binary, n binary, ids array<long>, "
+           "sizes array<double>, known array<double>, base array<double>, score array<double>")
+# Rows with a text alone add to it, those with a context alone add to the context (its
+# occurrences, the discounted ones, and the probability of its words), and those with
+# both are occurrences of a context before a word never seen after it.
+_SUMS = "text long, context long, id long, n double, known double, base double, score double"
+
+
+def _sums(text=None, context=None, **columns) -> pa.Table:
+    size = len(text if text is not None else context)
+    given = {"text": text, "context": context, **columns}
+    return pa.table({f: pa.nulls(size, kind) if given.get(f) is None else pa.array(given[f], kind) for f, kind in (
+        ("text", pa.int64()), ("context", pa.int64()), ("id", pa.int64()),
+        *((f, pa.float64()) for f in ("n", "known", "base", "score")))})
+
+
+def _meet(counts: Counts):
+    """Counts the bigrams of a bucket and scores its texts with them."""
+    def meet(table: pa.Table) -> pa.Table:
+        words, contexts = (_joined(table, c, np.uint64) for c in ("words", "contexts"))
+        texts, n = (_joined(table, c, np.uint32).astype(np.int64) for c in ("texts", "n"))
+        starts, learned = table.column("start").to_numpy(), texts % 2
+        texts = texts // 2 + np.repeat(starts, [len(b) // 4 for b in table.column("n").to_pylist()])
+        pairs, one, pair = np.unique(_pairs(contexts, words), return_index=True, return_inverse=True)
+        often, pair_n = counts.found(counts.pairs, counts.pair_n, pairs)
+        pair_n = np.where(often, pair_n, np.bincount(pair, n * learned).astype(np.int64))
+        own_words, word = np.unique(words[one], return_inverse=True)
+        common, word_n = counts.found(counts.words, counts.word_n, own_words)
+        word_n = np.where(common, word_n, np.bincount(word, pair_n).astype(np.int64))[word]
+
+        text, place = np.unique(texts, return_inverse=True)
+        known, base, score = (np.bincount(place, n * v[pair]) for v in counts.scores(word_n, pair_n))
+        seen = pair_n > 0
+        context, place = np.unique(contexts[one][seen], return_inverse=True)
+        own, mass, covered = (np.bincount(place, v[seen], len(context)) for v in (
+            pair_n, counts.discounted(pair_n, counts.pair_factors), counts.chance(word_n)))
+        new = (n > 0) & ~seen[pair]
+        rows = [_sums(text=text, known=known, base=base, score=score),
+                _sums(context=context.view(np.int64), n=own, base=mass, score=covered),
+                _sums(text=texts[new], context=contexts[new].view(np.int64), n=n[new])]
+        for part in table.select(["start", "ids", "sizes", "known", "base", "score"]).to_pylist():
+            if part["ids"]:
+                rows.append(_sums(text=np.arange(len(part["ids"])) + part["start"], id=part["ids"], n=part["sizes"],
+                                  **{c: part[c] for c in ("known", "base", "score")}))
+        return pa.concat_tables(rows)
+    return meet
+
+
+def _learn_counts(texts: DataFrame, buckets: int, common_share: float) -> Counts:
+    """The counts of all words and bigrams of ``texts`` (text), as far as every task needs them."""
+    words = materialize(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    small = F.when(F.col("n") <= MAX_DISCOUNTED + 1, F.col("n"))
+    sizes = words.groupBy(small.alias("r")).agg(F.count("n").alias("types"), F.sum("n").alias("tokens")).collect()
+    tokens, distinct = (sum(s[c] for s in sizes) for c in ("tokens", "types"))
+    least = max(common_share * tokens, 1)
+    common = words.where(F.col("n") >= least).toPandas()
+    with without_shuffle_files(texts.sparkSession):
+        tallied = texts.mapInArrow(_deal_pairs(buckets), "bucket long, pairs binary, n binary").groupBy("bucket") \
+            .applyInArrow(_tally(least), "pair long, n long, types long") \
+            .groupBy("pair", "n").agg(F.sum("types").alias("types")).toPandas()
+    pairs = tallied[tallied["pair"].notna()]
+    of_word = {s.r: s.types for s in sizes if s.r}
+    of_pair = {int(r.n): int(r.types) for r in tallied[tallied["pair"].isna()].itertuples() if r.n}
+
+    def ordered(terms, n) -> tuple[np.ndarray, np.ndarray]:
+        terms = np.array(terms.tolist(), np.int64).view(np.uint64)
+        order = np.argsort(terms)
+        return terms[order], n.to_numpy(np.int64)[order]
+
+    factors = discounts(of_word)
+    return Counts(tokens, distinct, np.array([0, *factors]), np.array([0, *discounts(of_pair)]),
+                  sum((1 - d) * r * of_word.get(r, 0) for r, d in enumerate(factors, 1)),
+                  *ordered(common["word"], common["n"]), *ordered(pairs["pair"], pairs["n"]))
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
@@ -147,67 +287,36 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
 
     Tokens are a text's words and one end.  Returns (id, n_tokens, n_known,
     train_tokens, base_score, score): ``base_score`` is the log10 probability
-    under word counts smoothed by 0.1, ``score`` under the model.  A null text
+    under word counts smoothed by 0.1, ``score`` under the model.  One row for every
+    row of ``docs``, repeated and missing ids included.  A null text
     counts as empty.  Without training rows every token is unknown.
     Ids must be whole numbers.  ``common_share`` changes only how the work is
     dealt out."""
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                       training.alias("training"))
-    counted = materialize(
-        rows.where("training").select("text").mapInArrow(_count_terms, "term long, context long, n long")
-        .groupBy("term").agg(F.sum("n").alias("n"), F.max("context").alias("context")),
-        "term-counts")
-    kind = F.col("term").bitwiseAND(int(_KIND))
-    sizes = counted.groupBy(kind.alias("kind"), F.least("n", F.lit(MAX_DISCOUNTED + 1)).alias("least"),
-                            F.when(F.col("n") <= MAX_DISCOUNTED + 1, F.col("n")).alias("r")) \
-        .agg(F.count("n").alias("types"), F.sum("n").alias("tokens")).collect()
-    of_word, of_pair = ({s.r: s.types for s in sizes if s.kind == k and s.r} for k in (_WORD, _PAIR))
-    distinct, tokens = (sum(s[c] for s in sizes if s.kind == _WORD) for c in ("types", "tokens"))
-    word_factors, pair_factors = discounts(of_word), discounts(of_pair)
-
-    freed = sum((1 - d) * r * of_word.get(r, 0) for r, d in enumerate(word_factors, 1))
-    whole = max(tokens if freed else tokens + 1, 1)  # something must be left for unknown words
-    unknown = (freed or 1) / whole
-    smoothed = tokens + 0.1 * (distinct + 1)
-
-    common = F.col("n") >= common_share * tokens
-    words = counted.where(kind == _WORD).select(
-        F.col("term").alias("word"), "n", common.alias("common"), (_discounted(F.col("n"), word_factors) / whole).alias("chance"))
-    turned = F.shiftleft("context", _TURN).bitwiseOR(F.shiftrightunsigned("context", _BACK))
-    word = F.col("term").bitwiseXOR(turned).bitwiseAND(~int(_KIND))
-    pairs = materialize(_with_word(
-        counted.where(kind == _PAIR).withColumn("word", word), words.select("word", "common", "chance"), "word")
-        .select("term", "context", "n", "chance"), "bigrams")
-    # Every occurrence of a context has a token after it.
-    contexts = pairs.groupBy("context").agg(
-        F.sum("n").alias("own"), F.sum(_discounted(F.col("n"), pair_factors)).alias("seen"), F.sum("chance").alias("covered"))
-    seen = F.col("seen") / F.col("own")
-    # A context that freed nothing gives up one part in own + 1.
-    scale = F.when(seen > 1 - 1e-9, F.col("own") / (F.col("own") + 1)).otherwise(1.0)
-    backoff = F.log10((1 - scale * seen) / F.greatest(1 - F.col("covered"), F.lit(unknown)))
-    words = materialize(words.join(contexts.select(
-        F.col("context").alias("word"), backoff.alias("backoff"), F.log10(scale / F.col("own")).alias("each")), "word"), "words")
-    gain = F.log10(_discounted(F.col("n"), pair_factors)) + F.col("each") - F.col("backoff") - F.log10("chance")
-    table = materialize(
-        _with_word(pairs, words.select(F.col("word").alias("context"), "common", "backoff", "each"), "context")
-        .select("term", common.alias("common"), F.lit(0.0).alias("t_base"), gain.alias("t_score"))
-        .union(words.select("word", "common", F.log10((F.col("n") + 0.1) / smoothed), F.log10("chance") + F.col("backoff"))),
-        "katz-terms")
-
-    known = table.where("common").toPandas().sort_values("term", key=lambda t: t.to_numpy().view(np.uint64))
-    terms = np.append(known["term"].to_numpy(np.int64).view(np.uint64), ~np.uint64(0))  # the last is no term
-    is_word = (terms & _KIND == _WORD).astype(float)
-    values = np.stack([is_word, *(np.append(known[c].to_numpy(float), 0) for c in ("t_base", "t_score"))])
-
-    asked = rows.select("id", "text").mapInArrow(
-        _ask_terms(terms, values), "id long, term long, n long, base double, score double")
-    found = F.col("t_score").isNotNull()
-    unseen = lambda value: F.when(kind == _WORD, F.lit(float(value))).otherwise(0.0)
-    # A text's own row counts its common words, all of which are known.
-    answered = asked.join(table.where("NOT common").drop("common"), "term", "left").groupBy("id").agg(
-        F.sum(F.when(kind != _PAIR, F.col("n")).otherwise(0)).alias("n_tokens"),
-        F.sum(F.when((kind == _TEXT) | (kind == _WORD) & found, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.col("n") * F.coalesce("t_base", unseen(np.log10(0.1 / smoothed)))).alias("base_score"),
-        F.sum(F.col("score") + F.col("n") * F.coalesce("t_score", unseen(np.log10(unknown)))).alias("score"))
-    return answered.select(F.col("id").alias(id_col), "n_tokens", "n_known",
-                           F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")
+    rows = docs.select(F.monotonically_increasing_id().alias("number"), F.col(id_col).cast("long").alias("id"),
+                       F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+    counts = _learn_counts(rows.where("training").select("text"), buckets, common_share)
+    sums = materialize(rows.mapInArrow(_deal_texts(counts, buckets), _BLOCKS).groupBy("bucket")
+                       .applyInArrow(_meet(counts), _SUMS), "katz-sums")
+
+    contexts = sums.where("text IS NULL").groupBy("context").agg(*(F.sum(c).alias(c) for c in ("n", "base", "score")))
+    own = F.col("n") + KEPT
+    unknown = float(counts.chance(np.zeros(1, np.int64))[0])
+    backoff = (1 - F.col("base") / own) / F.greatest(1 - F.col("score"), F.lit(unknown))
+    # The weight, less the share that a seen bigram would have had.
+    weights = materialize(contexts.select("context", (F.col("n") >= common_share * counts.tokens).alias("common"),
+                                          (F.log10(backoff) + F.log10(own)).alias("weight")), "backoff-weights")
+    new = sums.where("text IS NOT NULL AND context IS NOT NULL").select("text", "context", "n")
+    common, rare = weights.where("common").drop("common"), weights.where("NOT common").drop("common")
+    # Few contexts are common, but they are in most rows.
+    backed = new.join(F.broadcast(common.withColumnRenamed("weight", "often")), "context", "left")
+    backed = backed.where("often IS NOT NULL").select("text", "n", F.col("often").alias("weight")).union(
+        backed.where("often IS NULL").join(rare, "context").select("text", "n", "weight"))
+    parts = sums.where("context IS NULL").drop("context").unionByName(
+        backed.select("text", (F.col("n") * F.col("weight")).alias("score")), allowMissingColumns=True)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    return parts.groupBy("text").agg(
+        F.max("id").alias(id_col), total("n").cast("long").alias("n_tokens"), total("known").cast("long").alias("n_known"),
+        F.lit(int(counts.tokens)).cast("long").alias("train_tokens"), total("base").alias("base_score"),
+        total("score").alias("score")).drop("text")
