@@ -51,9 +51,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 @contextmanager
 def without_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Queries run inside delete their shuffle files as soon as they are done.
-
-    For results that are collected or written: nothing reads the files again."""
+    """Writes made inside delete their shuffle files as soon as they are done, since
+    nothing reads those again."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting, None)
     spark.conf.set(setting, "true")
