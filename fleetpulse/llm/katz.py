@@ -37,17 +37,19 @@ MAX_DISCOUNTED = 5
 #: Occurrences that every context keeps back for words never seen after it.
 KEPT = 0.1
 #: Bytes of text handled at once; a longer text is taken whole.
-TEXT_BYTES = 1 << 23
+TEXT_BYTES = 1 << 21
+#: More for counting alone, which needs less memory and then moves fewer rows.
+COUNTED_BYTES = 1 << 23
 #: Bytes of text whose bigrams share a bucket.
-BUCKET_BYTES = 1 << 24
+BUCKET_BYTES = 1 << 23
 
 
-def _parts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], column: int, most: int) -> Iterator[pa.RecordBatch]:
     """The rows in parts of bounded text size."""
     for batch in batches:
         if len(batch):
             sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-            part = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES
+            part = np.cumsum(sizes, dtype=np.int64) // most
             starts = np.flatnonzero(np.diff(part, prepend=-1))
             for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(batch)]):
                 yield batch.slice(start, end - start)
@@ -75,7 +77,7 @@ def _pairs(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _parts(batches, 0):
+    for part in _parts(batches, 0, COUNTED_BYTES):
         words, n = np.unique(_read(part.column(0))[1], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -90,7 +92,7 @@ def _by_bucket(bucket: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[
 def _deal_pairs(buckets: int):
     """The distinct bigrams of each part of the texts, with their counts."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, 0):
+        for part in _parts(batches, 0, COUNTED_BYTES):
             _, words, before = _read(part.column(0))
             pairs, n = np.unique(_pairs(before, words), return_counts=True)
             bucket = (pairs % np.uint64(buckets)).astype(np.int64)
@@ -178,7 +180,7 @@ def _deal_texts(counts: Counts, buckets: int):
 
     A common bigram itself goes to its bucket once for each part, without texts."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, 3):
+        for part in _parts(batches, 3, TEXT_BYTES):
             sizes, words, before = _read(part.column(3))
             text = np.repeat(np.arange(len(sizes)), sizes)
             pairs = _pairs(before, words)
@@ -263,9 +265,10 @@ def _learn_counts(texts: DataFrame, buckets: int, common_share: float) -> Counts
     least = max(common_share * tokens, 1)
     common = words.where(F.col("n") >= least).toPandas()
     with without_shuffle_files(texts.sparkSession):
-        tallied = texts.mapInArrow(_deal_pairs(buckets), "bucket long, pairs binary, n binary").groupBy("bucket") \
-            .applyInArrow(_tally(least), "pair long, n long, types long") \
-            .groupBy("pair", "n").agg(F.sum("types").alias("types")).toPandas()
+        tallied = materialize(
+            texts.mapInArrow(_deal_pairs(buckets), "bucket long, pairs binary, n binary").groupBy("bucket")
+            .applyInArrow(_tally(least), "pair long, n long, types long"), "bigram-tallies")
+    tallied = tallied.groupBy("pair", "n").agg(F.sum("types").alias("types")).toPandas()
     pairs = tallied[tallied["pair"].notna()]
     of_word = {s.r: s.types for s in sizes if s.r}
     of_pair = {int(r.n): int(r.types) for r in tallied[tallied["pair"].isna()].itertuples() if r.n}
@@ -297,8 +300,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     counts = _learn_counts(rows.where("training").select("text"), buckets, common_share)
-    sums = materialize(rows.mapInArrow(_deal_texts(counts, buckets), _BLOCKS).groupBy("bucket")
-                       .applyInArrow(_meet(counts), _SUMS), "katz-sums")
+    with without_shuffle_files(docs.sparkSession):
+        sums = materialize(rows.mapInArrow(_deal_texts(counts, buckets), _BLOCKS).groupBy("bucket")
+                           .applyInArrow(_meet(counts), _SUMS), "katz-sums")
 
     contexts = sums.where("text IS NULL").groupBy("context").agg(*(F.sum(c).alias(c) for c in ("n", "base", "score")))
     own = F.col("n") + KEPT

@@ -77,10 +77,12 @@ def pieces(ids: list, texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, n
         yield joined()
 
 
-def line_sets(data: bytes, rarity: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def line_sets(data: bytes, rarity: np.ndarray,
+              least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Lines of at least ``least_words`` distinct words: their places among the
     lines of ``data``, their sizes, and all their words as numbers, line after
-    line, each from rare to common by ``rarity`` (a level for each counter)."""
+    line, each from rare to common by ``rarity`` (a level for each counter).  The
+    numbers keep only a part of a word's hash; the last result has it whole."""
     starts, hashes = word_hashes(data)
     breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
     counts = np.diff(np.concatenate([[0], np.searchsorted(starts, breaks), [len(starts)]]))
@@ -89,12 +91,15 @@ def line_sets(data: bytes, rarity: np.ndarray, least_words: int) -> tuple[np.nda
     owner = np.repeat(np.arange(len(lines), dtype=np.uint64), counts[enough])
     words = owner << np.uint64(NUMBER_BITS) | rarity[hashes >> np.uint64(NUMBER_BITS)].astype(np.uint64) \
         << np.uint64(_HASH_BITS) | hashes & np.uint64((1 << _HASH_BITS) - 1)
-    words.sort()
-    words = words[np.diff(words, prepend=~words[:1]) != 0]
+    order = np.argsort(words)
+    words = words[order]
+    distinct = np.diff(words, prepend=~words[:1]) != 0
+    words, hashes = words[distinct], hashes[order[distinct]]
     owner = (words >> np.uint64(NUMBER_BITS)).astype(np.int64)
     sizes = np.bincount(owner, minlength=len(lines))
     enough = sizes >= least_words
-    return lines[enough], sizes[enough], words[enough[owner]] & np.uint64((1 << NUMBER_BITS) - 1)
+    chosen = enough[owner]
+    return lines[enough], sizes[enough], words[chosen] & np.uint64((1 << NUMBER_BITS) - 1), hashes[chosen]
 
 
 def count_words(data: bytes) -> np.ndarray:
