@@ -82,11 +82,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: like bytes compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
 def _by_bucket(bucket: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[int, list[bytes]]]:
-    """Sorted buckets with their share of each column."""
+    """Sorted buckets with their share of each column, packed."""
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(bucket)]):
-        yield int(bucket[start]), [c[start:end].tobytes() for c in columns]
+        yield int(bucket[start]), [_packed(c[start:end]) for c in columns]
 
 
 def _deal_pairs(buckets: int):
@@ -103,7 +108,10 @@ def _deal_pairs(buckets: int):
 
 
 def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+    """The values of all packed blocks."""
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(block.as_buffer(), np.uint8).reshape(size, -1).T)
+                           .view(kind)[:, 0] for block in table.column(column)])
 
 
 def _tally(least_common: float):
