@@ -24,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,8 +84,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on: like bytes compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers compressed, all first bytes before all second ones.  Words, which are
+    long and come often, are listed once and then counted off."""
+    flat = lambda v: v.view(np.uint8).reshape(-1, v.itemsize).T.tobytes()
+    if values.itemsize == 8:
+        distinct, place = np.unique(values, return_inverse=True)
+        return zstandard.compress(len(distinct).to_bytes(4, "little") + flat(distinct) + flat(place.astype(np.uint32)), 1)
+    return zstandard.compress(flat(values), 1)
+
+
+def _unpacked(block: bytes, kind: type) -> np.ndarray:
+    data = zstandard.decompress(block)
+    values = lambda part, kind: np.ascontiguousarray(
+        np.frombuffer(part, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+    if np.dtype(kind).itemsize == 8:
+        end = 4 + 8 * int.from_bytes(data[:4], "little")
+        return values(data[4:end], kind)[values(data[end:], np.uint32)]
+    return values(data, kind)
 
 
 def _by_bucket(bucket: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[int, list[bytes]]]:
@@ -109,9 +125,7 @@ def _deal_pairs(buckets: int):
 
 def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
     """The values of all packed blocks."""
-    size = np.dtype(kind).itemsize
-    return np.concatenate([np.ascontiguousarray(np.frombuffer(block.as_buffer(), np.uint8).reshape(size, -1).T)
-                           .view(kind)[:, 0] for block in table.column(column)])
+    return np.concatenate([_unpacked(block.as_py(), kind) for block in table.column(column)])
 
 
 def _tally(least_common: float):
@@ -238,7 +252,7 @@ def _meet(counts: Counts):
         words, contexts = (_joined(table, c, np.uint64) for c in ("words", "contexts"))
         texts, n = (_joined(table, c, np.uint32).astype(np.int64) for c in ("texts", "n"))
         starts, learned = table.column("start").to_numpy(), texts % 2
-        texts = texts // 2 + np.repeat(starts, [len(b) // 4 for b in table.column("n").to_pylist()])
+        texts = texts // 2 + np.repeat(starts, [len(_unpacked(b, np.uint32)) for b in table.column("n").to_pylist()])
         pairs, one, pair = np.unique(_pairs(contexts, words), return_index=True, return_inverse=True)
         often, pair_n = counts.found(counts.pairs, counts.pair_n, pairs)
         pair_n = np.where(often, pair_n, np.bincount(pair, n * learned).astype(np.int64))
