@@ -42,7 +42,7 @@ TEXT_BYTES = 1 << 21
 #: More for counting alone, which needs less memory and then moves fewer rows.
 COUNTED_BYTES = 1 << 23
 #: Bytes of text whose bigrams share a bucket.
-BUCKET_BYTES = 1 << 24
+BUCKET_BYTES = 20 << 20
 
 
 def _parts(batches: Iterator[pa.RecordBatch], column: int, most: int) -> Iterator[pa.RecordBatch]:
