@@ -280,11 +280,16 @@ def _meet(counts: Counts):
 
 def _learn_counts(texts: DataFrame, buckets: int, common_share: float) -> Counts:
     """The counts of all words and bigrams of ``texts`` (text), as far as every task needs them."""
-    words = materialize(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    # Rare words need not be told apart here: only how many there are of each count.
+    counted = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    own = F.when(F.col("n") > MAX_DISCOUNTED + 1, F.col("word"))
+    with without_shuffle_files(texts.sparkSession):
+        words = materialize(counted.groupBy(own.alias("word"), "n").agg(F.count("*").alias("types")), "word-tallies")
     small = F.when(F.col("n") <= MAX_DISCOUNTED + 1, F.col("n"))
-    sizes = words.groupBy(small.alias("r")).agg(F.count("n").alias("types"), F.sum("n").alias("tokens")).collect()
+    sizes = words.groupBy(small.alias("r")).agg(
+        F.sum("types").alias("types"), F.sum(F.col("n") * F.col("types")).alias("tokens")).collect()
     tokens, distinct = (sum(s[c] for s in sizes) for c in ("tokens", "types"))
-    least = max(common_share * tokens, 1)
+    least = max(common_share * tokens, MAX_DISCOUNTED + 2)
     common = words.where(F.col("n") >= least).toPandas()
     with without_shuffle_files(texts.sparkSession):
         tallied = materialize(
