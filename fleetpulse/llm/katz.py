@@ -43,6 +43,8 @@ TEXT_BYTES = 1 << 21
 COUNTED_BYTES = 1 << 23
 #: Bytes of text whose bigrams share a bucket.
 BUCKET_BYTES = 20 << 20
+#: A bucket is counted and scored in so many slices.
+SLICES = 8
 
 
 def _parts(batches: Iterator[pa.RecordBatch], column: int, most: int) -> Iterator[pa.RecordBatch]:
@@ -247,29 +249,39 @@ def _sums(text=None, context=None, **columns) -> pa.Table:
 
 
 def _meet(counts: Counts):
-    """Counts the bigrams of a bucket and scores its texts with them."""
+    """Counts the bigrams of a bucket and scores its texts with them, one slice of its
+    words after the other, so that memory follows the slice."""
     def meet(table: pa.Table) -> pa.Table:
-        words, contexts = (_joined(table, c, np.uint64) for c in ("words", "contexts"))
-        texts, n = (_joined(table, c, np.uint32).astype(np.int64) for c in ("texts", "n"))
-        starts, learned = table.column("start").to_numpy(), texts % 2
+        texts, starts = _joined(table, "texts", np.uint32), table.column("start").to_numpy()
+        learned = (texts % 2).astype(bool)
         texts = texts // 2 + np.repeat(starts, [len(_unpacked(b, np.uint32)) for b in table.column("n").to_pylist()])
-        pairs, one, pair = np.unique(_pairs(contexts, words), return_index=True, return_inverse=True)
-        often, pair_n = counts.found(counts.pairs, counts.pair_n, pairs)
-        pair_n = np.where(often, pair_n, np.bincount(pair, n * learned).astype(np.int64))
-        own_words, word = np.unique(words[one], return_inverse=True)
-        common, word_n = counts.found(counts.words, counts.word_n, own_words)
-        word_n = np.where(common, word_n, np.bincount(word, pair_n).astype(np.int64))[word]
-
         text, place = np.unique(texts, return_inverse=True)
-        known, base, score = (np.bincount(place, n * v[pair]) for v in counts.scores(word_n, pair_n))
-        seen = pair_n > 0
-        context, place = np.unique(contexts[one][seen], return_inverse=True)
-        own, mass, covered = (np.bincount(place, v[seen], len(context)) for v in (
-            pair_n, counts.discounted(pair_n, counts.pair_factors), counts.chance(word_n)))
-        new = (n > 0) & ~seen[pair]
-        rows = [_sums(text=text, known=known, base=base, score=score),
-                _sums(context=context.view(np.int64), n=own, base=mass, score=covered),
-                _sums(text=texts[new], context=contexts[new].view(np.int64), n=n[new])]
+        place, scores = place.astype(np.uint32), np.zeros((3, len(text)))
+        words, contexts = (_joined(table, c, np.uint64) for c in ("words", "contexts"))
+        n, slices = _joined(table, "n", np.uint32), (mixed(words) >> np.uint64(48)).astype(np.uint8) % SLICES
+        rows, of_contexts = [], []
+        for number in range(SLICES):
+            chosen = np.flatnonzero(slices == number)
+            own_contexts, own_n = contexts[chosen], n[chosen].astype(np.int64)
+            pairs, one, pair = np.unique(_pairs(own_contexts, words[chosen]), return_index=True, return_inverse=True)
+            often, pair_n = counts.found(counts.pairs, counts.pair_n, pairs)
+            pair_n = np.where(often, pair_n, np.bincount(pair, own_n * learned[chosen], len(pairs)).astype(np.int64))
+            own_words, word = np.unique(words[chosen[one]], return_inverse=True)
+            common, word_n = counts.found(counts.words, counts.word_n, own_words)
+            word_n = np.where(common, word_n, np.bincount(word, pair_n, len(own_words)).astype(np.int64))[word]
+            for total, values in zip(scores, counts.scores(word_n, pair_n)):
+                total += np.bincount(place[chosen], own_n * values[pair], len(text))
+            seen = pair_n > 0
+            of_contexts.append([own_contexts[one][seen], *(v[seen] for v in (
+                pair_n, counts.discounted(pair_n, counts.pair_factors), counts.chance(word_n)))])
+            new = (own_n > 0) & ~seen[pair]
+            rows.append(_sums(text=texts[chosen[new]], context=own_contexts[new].view(np.int64), n=own_n[new]))
+        found, *values = (np.concatenate(c) for c in zip(*of_contexts))
+        context, place = np.unique(found, return_inverse=True)
+        own, mass, covered = (np.bincount(place, v, len(context)) for v in values)
+        known, base, score = scores
+        rows += [_sums(text=text, known=known, base=base, score=score),
+                 _sums(context=context.view(np.int64), n=own, base=mass, score=covered)]
         for part in table.select(["start", "ids", "sizes", "known", "base", "score"]).to_pylist():
             if part["ids"]:
                 rows.append(_sums(text=np.arange(len(part["ids"])) + part["start"], id=part["ids"], n=part["sizes"],
