@@ -131,6 +131,12 @@ class FleetStore:
         return self.tables.change(lambda before: None if before.of("window_stats") else before.adding(
             window_stats=self.write_next_revision(self.recounted(before), before)))
 
+    def load_history(self, revisions: DataFrame) -> Version:
+        """Give a store that has no statistics yet a whole history of them, with
+        revisions and write times as they are."""
+        return self.tables.change(lambda before: None if before.of("window_stats") else before.adding(
+            window_stats=self.tables.write("window_stats", revisions)))
+
     def replace_devices(self, merged: Callable[[DataFrame], DataFrame]) -> Version:
         """Replace the device status by what ``merged`` makes of it."""
         return self.tables.change(lambda before: before.replacing(

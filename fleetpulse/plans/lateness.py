@@ -12,9 +12,10 @@ from fleetpulse.operators.heartbeats import heartbeats, is_fault
 from fleetpulse.operators.total_order import with_earlier_max
 from fleetpulse.operators.watermark import (
     DEFAULT_BUCKET_SPAN, late_data_split as classify, with_arrival_watermark)
+from fleetpulse.operators.windows import device_window_status
 from fleetpulse.plans import inputs
 from fleetpulse.plans.health import FLOOR_MINUTE
-from fleetpulse.plans.ingest import ACCEPTED_MESSAGES_SQL
+from fleetpulse.plans.ingest import ACCEPTED_LINES_SQL, ACCEPTED_MESSAGES_SQL
 from fleetpulse.sources.messages import decode_messages
 from fleetpulse.sources.tables import materialize, spread
 
@@ -66,18 +67,30 @@ SELECT dev_id, count(*) AS heartbeats,
 FROM ({LATE_DATA_SPLIT_SQL}) GROUP BY dev_id
 """
 
+# Per device and window: its status over all heartbeats, and over those in time for the window.
+ON_TIME_DEVICE_WINDOWS_SQL = f"""
+SELECT dev_id, window_start,
+       bool_or(v IS NOT DISTINCT FROM '2') AS f_all,
+       bool_or(window_start + 180000 - 1 > watermark) AS on_time,
+       bool_or(window_start + 180000 - 1 > watermark AND v IS NOT DISTINCT FROM '2') AS f_on_time
+FROM (SELECT dev_id, ({FLOOR_MINUTE} - k) * 60000 AS window_start, v, watermark
+      FROM ({LATE_DATA_SPLIT_SQL}), range(3) AS r(k) WHERE dev_id IS NOT NULL)
+GROUP BY ALL
+"""
+
 LATE_IMPACT_BY_WINDOW_SQL = f"""
-WITH s AS ({LATE_DATA_SPLIT_SQL}),
-x AS (SELECT dev_id, ({FLOOR_MINUTE} - k) * 60000 AS window_start, v, watermark FROM s, range(3) AS r(k)
-      WHERE dev_id IS NOT NULL),
-dw AS (SELECT dev_id, window_start,
-              bool_or(v IS NOT DISTINCT FROM '2') AS f_all,
-              bool_or(window_start + 180000 - 1 > watermark) AS on_time,
-              bool_or(window_start + 180000 - 1 > watermark AND v IS NOT DISTINCT FROM '2') AS f_on_time
-       FROM x GROUP BY ALL)
 SELECT window_start, count(*) AS online_all, count(*) FILTER (WHERE on_time) AS online_on_time,
        count(*) FILTER (WHERE f_all) AS fault_all, count(*) FILTER (WHERE f_on_time) AS fault_on_time
-FROM dw GROUP BY window_start
+FROM ({ON_TIME_DEVICE_WINDOWS_SQL}) GROUP BY window_start
+"""
+
+BACKFILL_GAP_AUDIT_SQL = f"""
+WITH files AS (SELECT dev_id, ({FLOOR_MINUTE} - k) * 60000 AS window_start, bool_or(v IS NOT DISTINCT FROM '2') AS is_faulty
+               FROM ({ACCEPTED_LINES_SQL}), range(3) AS r(k) WHERE metric = 'alive' GROUP BY ALL),
+known AS (SELECT w.*, on_time OR f.dev_id IS NOT NULL AS online, f_on_time OR coalesce(f.is_faulty, FALSE) AS is_faulty
+          FROM ({ON_TIME_DEVICE_WINDOWS_SQL}) w LEFT JOIN files f USING (dev_id, window_start))
+SELECT dev_id, window_start, window_start + 180000 AS window_end, CASE WHEN online THEN 'fault' ELSE 'online' END AS lost
+FROM known WHERE NOT online OR (f_all AND NOT is_faulty)
 """
 
 
@@ -184,6 +197,28 @@ def late_impact_by_window(spark: SparkSession, tables_dir: str,
                  F.count_if("fault_on_time").alias("fault_on_time")))
 
 
+def unrestored_windows(on_time: DataFrame, from_files: DataFrame, params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """The device windows that ``on_time_device_windows`` finds incomplete and the
+    device status ``from_files`` does not complete: ``lost`` is "online" if neither
+    shows the device, "fault" if neither shows its fault."""
+    incomplete = on_time.where(~F.col("online_on_time") | (F.col("fault_all") & ~F.col("fault_on_time")))
+    known = incomplete.join(from_files.select("dev_id", "window_start", "is_faulty"), ["dev_id", "window_start"], "left")
+    online = F.col("online_on_time") | F.col("is_faulty").isNotNull()
+    faulty = F.col("fault_on_time") | F.coalesce("is_faulty", F.lit(False))
+    return known.where(~online | (F.col("fault_all") & ~faulty)).select(
+        "dev_id", "window_start", (F.col("window_start") + F.lit(params.window_ms)).alias("window_end"),
+        F.when(online, "fault").otherwise("online").alias("lost"))
+
+
+def backfill_gap_audit(spark: SparkSession, tables_dir: str, params: FleetParams = DEFAULT_PARAMS,
+                       bucket_span: int | None = DEFAULT_BUCKET_SPAN) -> DataFrame:
+    """Device windows that stay wrong even after a backfill, because the late
+    heartbeats that would repair them are in no late file."""
+    msgs = _decoded_for_watermark(spark, tables_dir, ["arrival_seq", "dev_id", "metric", "v", "t"], "backfill_gap_audit")
+    return unrestored_windows(on_time_device_windows(classify(msgs, params, bucket_span), params),
+                              device_window_status(inputs.late_messages(spark, tables_dir), params), params)
+
+
 def late_delay_quantiles(spark: SparkSession, tables_dir: str,
                          params: FleetParams = DEFAULT_PARAMS, accuracy: int = 10_000) -> DataFrame:
     """Per UTC hour of receipt: heartbeat count and approximate delivery

@@ -6,20 +6,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetpulse.config import DEFAULT_PARAMS, FleetParams
 from fleetpulse.functions.rates import fault_rate, online_rate, truncated_ratio
-from fleetpulse.functions.time import parse_bound
+from fleetpulse.functions.time import parse_bound, utc_date_of_ms
 from fleetpulse.operators.quality import validate_stats
 from fleetpulse.operators.windows import device_window_status
 from fleetpulse.plans import inputs
-from fleetpulse.plans.fleet_store import open_store
+from fleetpulse.plans.fleet_store import FleetStore, open_store
 from fleetpulse.plans.health import fleet_health_batch
-from fleetpulse.schemas import STATS_COLUMNS
+from fleetpulse.schemas import STATS_COLUMNS, STORED_STATS_COLUMNS
 from fleetpulse.session import new_run_dir
 from fleetpulse.sources import stats_store as store
-from fleetpulse.sources.cells import export_cells, import_cells
+from fleetpulse.sources.cells import cell_history, export_cells, history_cells, import_cells
 from fleetpulse.sources.tables import read_table
 
 CURRENT_ORDER_SQL = ("revision DESC, written_at DESC, online_rate DESC NULLS LAST, fault_rate DESC NULLS LAST, "
@@ -95,6 +95,33 @@ SELECT online_rate, fault_rate, online_count, fault_count, fleet_size, window_st
 FROM (SELECT DISTINCT * FROM window_stats)
 """
 
+# A count is the 8 bytes of a signed number, most significant first.
+SIGNED = "((('0x' || hex({0}))::UBIGINT::HUGEINT + 9223372036854775808) % 18446744073709551616 - 9223372036854775808)::BIGINT"
+
+STATS_HISTORY_MIGRATION_SQL = f"""
+WITH cells AS (
+  SELECT {SIGNED.format("row_key")} - CASE source_table WHEN 'fleet:stats_by_end' THEN 180000 ELSE 0 END AS window_start,
+         cell_ts, qualifier, {SIGNED.format("value")} AS number,
+         CASE source_table WHEN 'fleet:stats_by_start' THEN 0 ELSE 2 END + CAST(qualifier = 'devamount' AS INTEGER) AS place
+  FROM stats_cells
+  WHERE family = 'f1' AND qualifier IN ('kaijishu', 'guzhangshu', 'amount', 'devamount')
+    AND octet_length(row_key) = 8 AND octet_length(value) = 8),
+history AS (
+  SELECT w.window_start, w.cell_ts,
+         arg_min(number, (-c.cell_ts, place)) FILTER (WHERE qualifier = 'kaijishu') AS online_count,
+         arg_min(number, (-c.cell_ts, place)) FILTER (WHERE qualifier = 'guzhangshu') AS fault_count,
+         coalesce(arg_min(number, (-c.cell_ts, place)) FILTER (WHERE qualifier LIKE '%amount'), 2000) AS fleet_size
+  FROM (SELECT DISTINCT window_start, cell_ts FROM cells) w
+  JOIN cells c ON c.window_start = w.window_start AND c.cell_ts <= w.cell_ts
+  GROUP BY w.window_start, w.cell_ts)
+SELECT CASE WHEN fleet_size <> 0 THEN online_count / CAST(fleet_size AS DOUBLE) END AS online_rate,
+       CASE WHEN online_count <> 0 THEN fault_count / CAST(online_count AS DOUBLE) END AS fault_rate,
+       online_count, fault_count, fleet_size, window_start, window_start + 180000 AS window_end,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY cell_ts) - 1 AS INTEGER) AS revision,
+       make_timestamp(cell_ts * 1000) AS written_at, CAST(make_timestamp(window_start * 1000) AS DATE) AS stat_date
+FROM history WHERE online_count IS NOT NULL AND fault_count IS NOT NULL
+"""
+
 # The default report range of ``stats_range_scan``.
 DEFAULT_RANGE = ("2026-03-02 01:00:00", "2026-03-02 02:30:00")
 # Where ``stats_store_cycle`` divides its repairs.
@@ -195,6 +222,36 @@ def stats_cells_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_cells(stats_full_scan(spark, tables_dir))
 
 
+def stats_history_migration(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                            params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """Move the whole history of both legacy layouts into the store, one row per window
+    and revision, with true rates.
+
+    Cells that cannot be read, and revisions that lack a count, go to the ``quarantine``
+    table beside it.  A store that has statistics already keeps them and takes no
+    history.  Returns every stored revision."""
+    root = store_dir or new_run_dir(spark, "stats_history_migration")
+    cells = history_cells(read_table(spark, tables_dir, "stats_cells"), params)
+    readable = F.col("window_start").isNotNull() & F.col("number").isNotNull()
+    history = cell_history(cells.where(readable))
+    counted = F.col("online_count").isNotNull() & F.col("fault_count").isNotNull()
+    (cells.where(~readable).withColumn("reason", F.lit("unreadable"))
+     .unionByName(history.where(~counted).withColumn("reason", F.lit("no_count")), allowMissingColumns=True)
+     .write.parquet(f"{root}/quarantine/write_id={uuid.uuid4().hex}"))
+
+    number = F.row_number().over(Window.partitionBy("window_start").orderBy("cell_ts")) - 1
+    size = F.coalesce("fleet_size", F.lit(params.fleet_size).cast("long"))
+    revisions = history.where(counted).withColumn("fleet_size", size).select(
+        online_rate(F.col("online_count"), F.col("fleet_size")).alias("online_rate"),
+        fault_rate(F.col("fault_count"), F.col("online_count")).alias("fault_rate"),
+        "online_count", "fault_count", "fleet_size", "window_start",
+        F.try_add("window_start", F.lit(params.window_ms)).alias("window_end"), number.alias("revision"),
+        F.timestamp_millis("cell_ts").alias("written_at"), utc_date_of_ms(F.col("window_start")).alias("stat_date"))
+    kept = FleetStore(spark, root, params)
+    kept.load_history(revisions)
+    return kept.stored_stats().select(*STORED_STATS_COLUMNS)
+
+
 def fleet_rates(spark: SparkSession, tables_dir: str, fleet_size: int = 2000) -> DataFrame:
     """True rates recomputed from stored counts with the given fleet size."""
     cur = stats_full_scan(spark, tables_dir).withColumn("fleet_size", F.lit(fleet_size).cast("bigint"))

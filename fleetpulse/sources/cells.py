@@ -15,7 +15,7 @@ fault rate (doubles); ``kaijishu`` online count, ``guzhangshu`` fault count,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetpulse.config import DEFAULT_PARAMS, FleetParams
 from fleetpulse.functions.binary import (
@@ -37,6 +37,8 @@ QUALIFIER_FIELDS = {
 }
 DOUBLE_FIELDS = ("online_rate", "fault_rate")
 LONG_FIELDS = ("online_count", "fault_count", "fleet_size", "window_start_cell")
+# The counts that rates are worked out from.
+HISTORY_FIELDS = ("online_count", "fault_count", "fleet_size")
 
 # Field -> qualifier written by the start-keyed export.
 EXPORT_QUALIFIERS = [
@@ -77,6 +79,32 @@ def import_cells(cells: DataFrame, params: FleetParams = DEFAULT_PARAMS) -> Data
         .when(by_end, F.col("_key")).alias("window_end"))
 
 
+def history_cells(cells: DataFrame, params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """The cells of both layouts that hold a count, with ``field``, ``window_start`` and
+    ``number``; either of the last two is null if it cannot be read."""
+    fields = F.create_map(*[F.lit(x) for q, f in QUALIFIER_FIELDS.items() if f in HISTORY_FIELDS for x in (q, f)])
+    key = be_bytes_to_long(F.col("row_key"))
+    return (cells.where((F.col("family") == FAMILY) & F.col("source_table").isin(BY_START, BY_END))
+            .withColumn("field", fields[F.col("qualifier")]).where("field IS NOT NULL")
+            .withColumn("window_start", F.when(F.col("source_table") == BY_START, key)
+                        .otherwise(F.try_subtract(key, F.lit(params.window_ms))))
+            .withColumn("number", be_bytes_to_long(F.col("value"))))
+
+
+def cell_history(cells: DataFrame) -> DataFrame:
+    """What the readable ``history_cells`` said of each window each time one of them
+    was written: (window_start, cell_ts) and the counts, null if not yet written.
+
+    A count stays until a newer cell replaces it.  Of equally new cells the start-keyed
+    layout wins, then the ``amount`` spelling."""
+    newest = F.struct(F.col("source_table") == BY_START, F.col("qualifier") != "devamount", "number")
+    written = cells.groupBy("window_start", "cell_ts").agg(
+        *(F.max(F.when(F.col("field") == f, newest)).alias(f) for f in HISTORY_FIELDS))
+    so_far = Window.partitionBy("window_start").orderBy("cell_ts")
+    return written.select("window_start", "cell_ts", *(
+        F.last(f"{f}.number", ignorenulls=True).over(so_far).alias(f) for f in HISTORY_FIELDS))
+
+
 def export_cells(stats: DataFrame) -> DataFrame:
     """Start-keyed cells for current statistics: one cell per non-null field."""
     cells = F.array(*[

@@ -11,9 +11,10 @@ carry the first failing reason: ``too_short``, ``no_device`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetpulse.functions.integers import strict_long
+from fleetpulse.session import new_run_dir
 
 LINE_FIELDS = ["file_name", "line_no", "dev_id", "sensor_id", "metric", "v", "unit", "t"]
 LINE_REJECT_FIELDS = ["file_name", "line_no", "line", "reason"]
@@ -48,18 +49,34 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*LINE_REJECT_FIELDS)
 
 
+def with_line_numbers(lines: DataFrame, folder: str) -> DataFrame:
+    """(file_name, line_no, line) of text lines as a scan gives them, with the ``path``
+    they come from and the ``block`` of it, by first byte.
+
+    A large file is read in blocks by many tasks.  Each counts its own lines, and the
+    counts of a file's earlier blocks are added.  The lines are written to ``folder``
+    in between, since numbers hold only for one and the same scan."""
+    lines.withColumn("_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(folder)
+    scanned = lines.sparkSession.read.parquet(folder)
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (scanned.groupBy("path", "block").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+              .select("path", "block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")))
+    return scanned.join(blocks, ["path", "block"]).select(
+        "file_name", (F.col("_id") + F.col("_shift") + 1).alias("line_no"), "line")
+
+
+def text_lines(files: DataFrame, named_by_folder: bool = False) -> DataFrame:
+    """The lines of text files as ``with_line_numbers`` takes them.  A file is named by
+    its path, or by its ``file_name=<name>`` folder."""
+    path = F.col("_metadata.file_path")
+    return files.select((F.col("file_name") if named_by_folder else path).alias("file_name"), path.alias("path"),
+                        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
 def read_late_text(spark: SparkSession, path: str) -> DataFrame:
     """Late files as written by the capture job: one row per text line with
-    its file name and line number.
-
-    Each file is read whole and split into numbered lines; late files are
-    written one per micro-batch and task, so each stays small."""
-    files = spark.read.option("wholetext", "true").text(path).where(F.col("value") != "")
-    return (files
-            .select(F.col("_metadata.file_path").alias("file_name"),
-                    F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
-                    F.col("col").alias("line")))
+    its file name and line number."""
+    return with_line_numbers(text_lines(spark.read.text(path)), f"{new_run_dir(spark, 'late-text')}/lines")
 
 
 def scan_late_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from fleetpulse.operators.windows import device_window_status
 from fleetpulse.plans.fleet_store import FleetStore
 from fleetpulse.schemas import STATS_COLUMNS
 from fleetpulse.session import new_run_dir
-from fleetpulse.sources.late_lines import accepted_lines
+from fleetpulse.sources.late_lines import decode_lines
 from fleetpulse.sources.messages import MESSAGE_FIELDS, REJECT_FIELDS, decode_messages
 from fleetpulse.sources.tables import spread, table_path
 from fleetpulse.streaming import fsutil
@@ -253,7 +253,7 @@ def run_backfill_stream(kept: FleetStore, late_lines: DataFrame, work_dir: str)
     """Merge each micro-batch of late lines into the store and restate the windows
     it touches.  A file delivered twice, a retried batch or a restart changes no count."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        kept.merge_batch(device_window_status(accepted_lines(batch), kept.params), work_dir, batch_id)
+        kept.merge_batch(device_window_status(decode_lines(batch).where("reason IS NULL"), kept.params), work_dir, batch_id)
 
     query = (late_lines.writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{work_dir}/checkpoint")

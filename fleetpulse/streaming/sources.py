@@ -10,21 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetpulse.schemas import LATE_LINE, RAW_MESSAGE
+from fleetpulse.sources.late_lines import text_lines
 from fleetpulse.sources.tables import stream_path
 
 
 def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                        max_bytes_per_trigger: str | None = None) -> DataFrame:
+                        max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Raw messages from Parquet files, oldest files first.  Files must be
     added in arrival order for lateness to follow arrival_seq.
 
     A long backlog arrives in batches of at most so many files, or of about so many
-    bytes (such as ``50g``)."""
+    bytes."""
     reader = spark.readStream.schema(RAW_MESSAGE).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(stream_path(path))
 
 
@@ -67,14 +68,13 @@ def late_line_file_stream(spark: SparkSession, path: str,
     return reader.parquet(stream_path(path))
 
 
-def late_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Late comma-separated text files as a stream of (file_name, line_no,
-    line); each new file is read whole and numbered."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+def late_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     named_by_folder: bool = False) -> DataFrame:
+    """The lines of late comma-separated text files as a stream of (file_name, path,
+    block, line).  Large files are read by many tasks; ``with_line_numbers`` numbers the
+    lines of a batch.  With ``named_by_folder`` the files lie in ``file_name=<name>``
+    folders below ``path``."""
+    reader = spark.readStream.schema("value string, file_name string" if named_by_folder else "value string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(path).where(F.col("value") != "")
-    return (files.select(F.col("_metadata.file_path").alias("file_name"),
-                         F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
-                    F.col("col").alias("line")))
+    return text_lines(reader.text(path), named_by_folder)

@@ -144,3 +144,26 @@ def test_cells_import_on_table(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/stats_cells.parquet").where("family = 'f1'")
     keys = raw.select("source_table", "row_key").distinct().count()
     assert df.count() == keys
+
+
+def test_history_of_both_layouts_becomes_revisions(spark, odd_dir, tmp_path):
+    key = lambda n: n.to_bytes(8, "big", signed=True)
+    start, end = "fleet:stats_by_start", "fleet:stats_by_end"
+    # made-up cells of the window from 60000 to 240000, and one of a window without fault count
+    cells = [(start, key(60000), "f1", "kaijishu", 10, key(7)), (end, key(240000), "f1", "guzhangshu", 20, key(2)),
+             (end, key(240000), "f1", "kaijishu", 30, key(8)), (start, key(60000), "f1", "kaijishu", 30, key(4)),
+             (start, key(60000), "f1", "devamount", 40, key(100)), (start, key(60000), "f1", "amount", 40, key(40)),
+             (end, key(240000), "f1", "amount", 40, key(50)), (start, key(60000), "f2", "kaijishu", 50, key(1)),
+             (start, key(60000), "f1", "kaijishu", 60, b"text"), (start, key(60000), "f1", "note", 70, key(1)),
+             (start, key(0), "f1", "kaijishu", 5, key(1))]
+    spark.createDataFrame(cells, "source_table string, row_key binary, family string, qualifier string, cell_ts long, value binary") \
+        .write.parquet(str(tmp_path / "tables" / "stats_cells.parquet"))
+    kept = str(tmp_path / "store")
+    for _ in range(2):
+        rows = store.stats_history_migration(spark, str(tmp_path / "tables"), kept).orderBy("revision").collect()
+        assert [(r.window_start, r.window_end, r.revision, r.online_count, r.fault_count, r.fleet_size, r.online_rate, r.fault_rate)
+                for r in rows] == [(60000, 240000, 0, 7, 2, 2000, 7 / 2000, 2 / 7), (60000, 240000, 1, 4, 2, 2000, 4 / 2000, 0.5),
+                                   (60000, 240000, 2, 4, 2, 40, 0.1, 0.5)]
+    aside = spark.read.parquet(f"{kept}/quarantine").select("write_id", "reason", "window_start", "cell_ts").collect()
+    assert sorted(r[1:] for r in aside) == sorted(2 * [("unreadable", 60000, 60), ("no_count", 60000, 10), ("no_count", 0, 5)])
+    assert_same_rows(store.stats_history_migration(spark, odd_dir), duck(odd_dir), store.STATS_HISTORY_MIGRATION_SQL)
