@@ -15,7 +15,7 @@ from fleetpulse.streaming.sources import late_text_stream
 def small_blocks(spark):
     setting = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "64")
+    spark.conf.set(setting, "256")
     yield
     spark.conf.set(setting, before)
 
