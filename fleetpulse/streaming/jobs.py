@@ -149,10 +149,14 @@ def run_archive(spark: SparkSession, messages: DataFrame, work_dir: str) -> Data
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         wid = batch_id_text(batch_id)
-        decoded = decode_messages(spread(batch)).persist()
+        places = ["topic_partition", "partition_offset"]
+        # Only rejects keep their payload, which would be most of what is held between the two writes.
+        decoded = decode_messages(spread(batch.select("arrival_seq", *places, "payload"))).select(
+            *places, *MESSAGE_FIELDS, "reason",
+            F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")).persist()
         try:
             (decoded.where(F.col("reason").isNull())
-             .select("arrival_seq", "topic_partition", "partition_offset", *MESSAGE_FIELDS[1:])
+             .select("arrival_seq", *places, *MESSAGE_FIELDS[1:])
              .withColumn("event_date", utc_date_of_ms(F.col("t")))
              .withColumn("write_id", F.lit(wid))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

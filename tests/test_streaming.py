@@ -206,6 +206,25 @@ def test_archive_and_source_survive_restart(spark, message_parts, tmp_path):
     assert dates
 
 
+def test_archive_holds_payloads_of_rejects_only(spark, message_parts, tmp_path, monkeypatch):
+    _, paths = message_parts
+    folder = tmp_path / "in"
+    folder.mkdir()
+    _feed(paths, str(folder), 1)
+    held, frame = [], type(spark.range(1))
+    persist = frame.persist
+
+    def noted(df, *args):
+        held.append(df.groupBy(F.col("reason").isNull().alias("accepted")).agg(F.count("payload").alias("n")).collect())
+        return persist(df, *args)
+
+    monkeypatch.setattr(frame, "persist", noted)
+    jobs.run_archive(spark, message_file_stream(spark, str(folder)), str(tmp_path / "archive"))
+    assert held and all(r.n == 0 for rows in held for r in rows if r.accepted)
+    rejects = spark.read.parquet(str(tmp_path / "archive" / "rejects"))
+    assert rejects.where("payload IS NOT NULL").count() == sum(r.n for rows in held for r in rows)
+
+
 def test_stream_dedup_removes_copies(spark, message_parts, tmp_path):
     _, paths = message_parts
     folder = tmp_path / "in"
